@@ -110,3 +110,8 @@ def reading_id_temp(records: DataFrame) -> DataFrame:
         temperature_field(fields).alias("temperature"),
     )
     return parsed.where((F.col("__n") >= 3) & F.col("temperature").isNotNull()).drop("__n")
+
+
+def decode_utf8_value(records: DataFrame) -> DataFrame:
+    """Position and value text of each record: topic, partition, offset, text."""
+    return records.select(*POSITION, decode_utf8("value").alias("text"))

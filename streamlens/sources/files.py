@@ -1,20 +1,24 @@
 """Folders of landed files, read in batch or watched as a stream.
 
 Line-oriented jobs need the path and line number of every line. Spark's
-line-by-line text reader does not report line numbers, so text files are
-read whole (``wholetext``) and split at ``\\n``: each file becomes one row
-in one task, then one row per line. This suits landed files of bounded size
+line-by-line text reader reports neither line numbers nor a trailing ``\\r``
+(and its streaming form has no whole-file mode), so files are read with the
+``binaryFile`` source, in batch and streaming alike, and split at ``\\n``:
+each file becomes one row in one task, then one row per line. This suits landed files of bounded size
 (thousands of lines each), which is what a watched landing folder holds.
 Every line keeps its bytes exactly, including a trailing ``\\r``.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LINE_COLUMNS = ("file", "line_no", "value", "file_mtime")
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _relative(path: Column, root: str) -> Column:
@@ -24,19 +28,18 @@ def _relative(path: Column, root: str) -> Column:
 
 
 def _quote(text: str) -> str:
-    import re
-
     return re.escape(text)
 
 
 def _lines_of_files(whole: DataFrame, root: str) -> DataFrame:
+    whole = whole.select("path", "modificationTime", F.col("content").cast("string").alias("value"))
     content = F.col("value")
     # A final newline ends the last line; it does not start an empty one.
     body = F.when(content.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(content)
     return (
         whole.select(
-            _relative(F.col("_metadata.file_path"), root).alias("file"),
-            F.col("_metadata.file_modification_time").alias("file_mtime"),
+            _relative(F.col("path"), root).alias("file"),
+            F.col("modificationTime").alias("file_mtime"),
             F.when(content == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1)).alias("lines"),
         )
         .select("file", F.posexplode("lines").alias("pos", "value"), "file_mtime")
@@ -47,10 +50,10 @@ def _lines_of_files(whole: DataFrame, root: str) -> DataFrame:
 def read_text_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Batch read every text file under ``folder``: file (relative path), line_no, value, file_mtime."""
     whole = (
-        spark.read.option("wholetext", True)
+        spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
-        .text(folder)
+        .load(folder)
     )
     return _lines_of_files(whole, folder)
 
@@ -64,13 +67,14 @@ def watch_text_files(
     file is read once across restarts.
     """
     reader = (
-        spark.readStream.option("wholetext", True)
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _lines_of_files(reader.text(folder), folder)
+    return _lines_of_files(reader.load(folder), folder)
 
 
 def watch_table_files(
@@ -81,7 +85,7 @@ def watch_table_files(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream files of already-typed records (Parquet by default) as they land in ``folder``."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)

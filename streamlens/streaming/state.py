@@ -1,0 +1,145 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each function receives one key's rows of one micro-batch (possibly in several
+pandas chunks), sorts them by the order column, continues from the key's
+state, emits one output row per input row (or per fired window), and stores
+the new state in the query's checkpoint. Output therefore equals the batch
+operator on the same rows, provided later micro-batches carry later order
+values. A key's rows of one micro-batch are processed in one task, so the
+work per task is bounded by the micro-batch size, not by the key's history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+
+def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    frames = [c for c in chunks if len(c)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable", ignore_index=True)
+
+
+def _nullable_long(values) -> pd.Series:
+    return pd.Series(values).astype("Int64")
+
+
+def nan_flag(values) -> np.ndarray:
+    """Arrow turns a pandas NaN into null on the way back to Spark, so NaN travels as a flag."""
+    return np.isnan(np.asarray(values, dtype="float64"))
+
+
+RUNNING_MAX_STATE = "first_ts long, started boolean, max_value double"
+RUNNING_MAX_OUTPUT = "seq long, id string, ts_ms long, temperature double, temperature_nan boolean"
+
+
+def running_max(keep_first_ts: bool):
+    """Running maximum temperature per id, NaN ranking above every number.
+
+    ``keep_first_ts`` keeps the ts_ms of the id's first reading on every row;
+    otherwise each row keeps its own ts_ms.
+    """
+
+    def fn(key, chunks, state):
+        pdf = _rows(chunks, ["seq"])
+        if pdf.empty:
+            return
+        temps = pdf["temperature"].to_numpy(dtype="float64")
+        run = np.maximum.accumulate(temps)
+        if state.exists:
+            first_ts, _, prev_max = state.get
+            run = np.maximum(run, prev_max)
+        else:
+            first_ts = pdf["ts_ms"].iloc[0]
+            first_ts = None if pd.isna(first_ts) else int(first_ts)
+        ts = [first_ts] * len(pdf) if keep_first_ts else pdf["ts_ms"].tolist()
+        state.update((first_ts, True, float(run[-1])))
+        yield pd.DataFrame(
+            {"seq": pdf["seq"].astype("int64"), "id": key[0], "ts_ms": _nullable_long(ts), "temperature": run,
+             "temperature_nan": nan_flag(run)}
+        )
+
+    return fn
+
+
+RUNNING_COUNT_STATE = "n long"
+RUNNING_WORD_OUTPUT = "file string, line_no long, pos int, word string, cnt long"
+
+
+def running_word_count(key, chunks, state):
+    """Number every occurrence of a word in (file_mtime, file, line_no, pos) order, continuing from state."""
+    pdf = _rows(chunks, ["file_mtime", "file", "line_no", "pos"])
+    if pdf.empty:
+        return
+    start = state.get[0] if state.exists else 0
+    cnt = np.arange(start + 1, start + 1 + len(pdf), dtype="int64")
+    state.update((int(cnt[-1]),))
+    yield pd.DataFrame(
+        {"file": pdf["file"], "line_no": pdf["line_no"].astype("int64"), "pos": pdf["pos"].astype("int32"),
+         "word": key[0], "cnt": cnt}
+    )
+
+
+SLIDING_AVG_STATE = "n long, tail array<double>"
+SLIDING_AVG_OUTPUT = (
+    "seq long, id string, n_rows int, avg_temperature double, last_temperature double, "
+    "avg_temperature_nan boolean, last_temperature_nan boolean"
+)
+
+
+def sliding_count_avg(size: int = 10, slide: int = 3):
+    """On every ``slide``-th reading of an id, the mean of its last ``size`` temperatures."""
+
+    def fn(key, chunks, state):
+        pdf = _rows(chunks, ["seq"])
+        if pdf.empty:
+            return
+        n0, tail = (state.get[0], list(state.get[1])) if state.exists else (0, [])
+        values = np.concatenate([np.asarray(tail, dtype="float64"), pdf["temperature"].to_numpy(dtype="float64")])
+        offset = len(tail)
+        ns = n0 + np.arange(1, len(pdf) + 1)
+        fire = np.nonzero(ns % slide == 0)[0]
+        out = []
+        for i in fire:
+            p = offset + i
+            window = values[max(0, p - size + 1): p + 1]
+            out.append((int(pdf["seq"].iloc[i]), key[0], len(window), float(np.mean(window)), float(values[p])))
+        state.update((int(ns[-1]), [float(v) for v in values[-(size - 1):]] if size > 1 else []))
+        if out:
+            res = pd.DataFrame(out, columns=["seq", "id", "n_rows", "avg_temperature", "last_temperature"])
+            res["avg_temperature_nan"] = nan_flag(res["avg_temperature"])
+            res["last_temperature_nan"] = nan_flag(res["last_temperature"])
+            yield res.astype({"n_rows": "int32"})
+
+    return fn
+
+
+COUNT_BLOCK_STATE = "n long, open_first long"
+COUNT_BLOCK_OUTPUT = "id string, block_no long, first_seq long, last_seq long, cnt long"
+
+
+def count_blocks(size: int = 15):
+    """Emit a row each time an id's block of ``size`` consecutive readings fills."""
+
+    def fn(key, chunks, state):
+        pdf = _rows(chunks, ["seq"])
+        if pdf.empty:
+            return
+        n, open_first = state.get if state.exists else (0, None)
+        out = []
+        for seq in pdf["seq"].tolist():
+            if n % size == 0:
+                open_first = int(seq)
+            n += 1
+            if n % size == 0:
+                out.append((key[0], n // size - 1, open_first, int(seq), size))
+                open_first = None
+        state.update((int(n), open_first))
+        if out:
+            yield pd.DataFrame(out, columns=["id", "block_no", "first_seq", "last_seq", "cnt"])
+
+    return fn
