@@ -18,8 +18,8 @@ from streamlens.functions.text import java_split, trim_control
 # Reasons a reading line is rejected, in the order the checks run.
 READING_REJECT_REASONS = ("too_few_fields", "bad_timestamp", "bad_temperature")
 
-TIMESTAMP_PATTERN = r"^[+-]?[0-9]+$"
-TEMPERATURE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+TIMESTAMP_PATTERN = r"\A[+-]?[0-9]+\z"
+TEMPERATURE_PATTERN = r"\A[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 
 def _col(c: Column | str) -> Column:

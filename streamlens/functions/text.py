@@ -26,7 +26,7 @@ def java_split(text: Column | str, sep: str) -> Column:
     """
     s = _col(text)
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(s, f"(?:{quoted})+$", "")
+    stripped = F.regexp_replace(s, f"(?:{quoted})+\\z", "")
     return (
         F.when(s == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
@@ -36,7 +36,7 @@ def java_split(text: Column | str, sep: str) -> Column:
 
 def trim_control(text: Column | str) -> Column:
     """Remove characters at or below U+0020 from both ends (the JVM ``String.trim`` rule)."""
-    return F.regexp_replace(_col(text), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(text), r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def utf16_length(text: Column | str) -> Column:

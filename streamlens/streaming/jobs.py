@@ -360,16 +360,20 @@ def message_upsert_stream(records: DataFrame, table: str, initial: DataFrame, ch
 
 
 def wall_clock_window_count_stream(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
-                                   size: str = "10 seconds") -> StreamingQuery:
+                                   size: str = "10 seconds", redelivery: str = "10 seconds") -> StreamingQuery:
     """Valid readings per id and tumbling window of the processing clock, kept current in a keyed table.
 
     The window time is when the micro-batch runs, so results are not
-    repeatable; their counts add up to the number of valid readings.
+    repeatable; their counts add up to the number of valid readings. A
+    redelivered copy of a position processed within ``redelivery`` of the
+    first is counted once (the one watermark of the query is on processing
+    time, so it serves both the windows and the copy detection).
     """
-    valid = mops.valid_readings(records).withColumn("processed_at", F.current_timestamp())
+    stamped = records.withColumn("processed_at", F.current_timestamp()).withWatermark("processed_at", redelivery)
+    distinct = stamped.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    valid = mops.classify_messages(distinct).where(F.col("outcome") == "valid")
     counts = (
-        valid.withWatermark("processed_at", size)
-        .groupBy("id", F.window("processed_at", size).alias("w"))
+        valid.groupBy("id", F.window("processed_at", size).alias("w"))
         .agg(F.count(F.lit(1)).alias("cnt"))
         .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt")
     )
