@@ -5,15 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.readings import (
-    is_high,
-    reading_fields,
-    reading_record_text,
-    reading_reject_reason,
-    temperature_field,
-    temperature_text,
-    timestamp_field,
-)
+from streamlens.functions.readings import is_high, reading_fields, reading_record_text, temperature_text
+from streamlens.operators.readings import typed_fields
 from streamlens.functions.text import decode_utf8
 
 POSITION = ("topic", "partition", "offset")
@@ -23,26 +16,27 @@ OUTCOMES = ("valid", "null_value", "too_few_fields", "bad_timestamp", "bad_tempe
 def classify_messages(records: DataFrame) -> DataFrame:
     """Decode each record's value and parse it as a reading.
 
-    Adds text, id, ts_ms, temperature and outcome: 'valid', 'null_value' or
-    the first failing check of the reading rule.
+    Adds text, n_fields, id, ts_ms, temperature, reject_reason and outcome:
+    'valid', 'null_value' or the first failing check of the reading rule.
+    Each value is decoded and checked once (see ``classify_lines``).
     """
-    text = decode_utf8("value")
-    with_text = records.withColumn("text", text)
-    fields = reading_fields("text")
-    return with_text.select(
-        "*",
-        F.get(fields, 0).alias("id"),
-        timestamp_field(fields).alias("ts_ms"),
-        temperature_field(fields).alias("temperature"),
-        F.when(F.col("text").isNull(), F.lit("null_value"))
-        .otherwise(F.coalesce(reading_reject_reason(fields), F.lit("valid")))
-        .alias("outcome"),
+    with_text = records.select(*records.columns, decode_utf8("value").alias("text"))
+    typed = typed_fields(with_text, reading_fields("text"))
+    return typed.withColumn(
+        "outcome",
+        F.when(F.col("text").isNull(), F.lit("null_value")).otherwise(F.coalesce("reject_reason", F.lit("valid"))),
     )
 
 
-def parse_error_rate(records: DataFrame) -> DataFrame:
-    """Per topic and partition: records and the count of each outcome (map-side combined)."""
-    classified = classify_messages(records)
+def parse_error_rate(records: DataFrame, distinct=None) -> DataFrame:
+    """Per topic and partition: records and the count of each outcome (map-side combined).
+
+    ``distinct``, when given, removes repeated records from the per-record
+    outcomes before counting (position plus outcome is all that is shuffled).
+    """
+    classified = classify_messages(records).select(*POSITION, "outcome")
+    if distinct is not None:
+        classified = distinct(classified)
     return classified.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         *[F.count_if(F.col("outcome") == F.lit(o)).alias(o) for o in OUTCOMES],
@@ -100,16 +94,11 @@ def encode_messages(rendered: DataFrame, topic: str, text: str = "text", keep=("
 
 def reading_id_temp(records: DataFrame) -> DataFrame:
     """Records with an id and a numeric field 2 (field 1 unchecked): position, timestamp, id, temperature."""
-    text = decode_utf8("value")
-    fields = reading_fields(text)
-    parsed = records.select(
-        *POSITION,
-        "timestamp",
-        F.size(fields).alias("__n"),
-        F.get(fields, 0).alias("id"),
-        temperature_field(fields).alias("temperature"),
+    return (
+        classify_messages(records)
+        .where((F.col("n_fields") >= 3) & F.col("temperature").isNotNull())
+        .select(*POSITION, "timestamp", "id", "temperature")
     )
-    return parsed.where((F.col("__n") >= 3) & F.col("temperature").isNotNull()).drop("__n")
 
 
 def decode_utf8_value(records: DataFrame) -> DataFrame:

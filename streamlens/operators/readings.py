@@ -19,19 +19,44 @@ LINE_KEY = ("file", "line_no")
 
 
 def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add the typed fields and ``reject_reason`` (null for a valid line) to every line.
-
-    One projection serves both the valid readings and the rejects, so a job
-    that writes both scans its input once.
+    """Add the typed fields, the field count ``n_fields`` and ``reject_reason`` (null when valid).
+
+    The split and the pattern checks are costly, so they are computed once
+    per line: a projection holds the split, a second one types the fields,
+    and the results leave through a one-row generator. Catalyst can push a
+    filter through projections (copying the costly expressions into it, and
+    possibly into a coarse scan stage), but not below a generator that
+    produces the filtered columns. One classification serves both the valid
+    readings and the rejects.
     """
-    fields = reading_fields(value)
-    return lines.select(
-        "*",
-        F.get(fields, 0).alias("id"),
-        timestamp_field(fields).alias("ts_ms"),
-        temperature_field(fields).alias("temperature"),
-        reading_reject_reason(fields).alias("reject_reason"),
+    return typed_fields(lines, reading_fields(value))
+
+
+def typed_fields(rows: DataFrame, fields) -> DataFrame:
+    """Classify the split reading ``fields`` of each row (see ``classify_lines``)."""
+    cols = rows.columns
+    split = rows.select(*cols, fields.alias("__f"))
+    f = F.col("__f")
+    typed = split.select(
+        *cols,
+        F.size(f).alias("__n"),
+        F.get(f, 0).alias("__id"),
+        timestamp_field(f).alias("__ts"),
+        temperature_field(f).alias("__t"),
+    )
+    reason = (
+        F.when(F.col("__n") < 3, F.lit("too_few_fields"))
+        .when(F.col("__ts").isNull(), F.lit("bad_timestamp"))
+        .when(F.col("__t").isNull(), F.lit("bad_temperature"))
+    )
+    parsed = F.struct(
+        F.col("__n").alias("n_fields"),
+        F.col("__id").alias("id"),
+        F.col("__ts").alias("ts_ms"),
+        F.col("__t").alias("temperature"),
+        reason.alias("reject_reason"),
     )
+    return typed.select(*cols, F.inline(F.array(parsed)))
 
 
 def parse_readings(lines: DataFrame, value: str = "value", keep: Sequence[str] = LINE_KEY) -> DataFrame:
@@ -57,14 +82,11 @@ def parse_id_temp(lines: DataFrame, value: str = "value", keep: Sequence[str] =
 
     Field 1 is never read, so a malformed timestamp still passes.
     """
-    fields = reading_fields(value)
-    parsed = lines.select(
-        *keep,
-        F.size(fields).alias("__n"),
-        F.get(fields, 0).alias("id"),
-        temperature_field(fields).alias("temperature"),
+    return (
+        classify_lines(lines, value)
+        .where((F.col("n_fields") >= 3) & F.col("temperature").isNotNull())
+        .select(*keep, "id", "temperature")
     )
-    return parsed.where((F.col("__n") >= 3) & F.col("temperature").isNotNull()).select(*keep, "id", "temperature")
 
 
 def format_readings(readings: DataFrame, keep: Sequence[str] = LINE_KEY, name: str = "text") -> DataFrame:

@@ -84,13 +84,14 @@ def _order_value(df: DataFrame, column: str) -> Column:
     return c.cast("double")
 
 
-def _with_blocks(df: DataFrame, column: str, n: int, name: str) -> DataFrame:
+def _with_blocks(df: DataFrame, column: str, n: int, name: str, split_source: DataFrame | None) -> DataFrame:
     """Add ``name``: the index of the quantile range of ``column`` holding each row."""
     x = "__order_x"
     src = df.withColumn(x, _order_value(df, column))
     splits: list[float] = []
     if n > 1:
-        qs = src.approxQuantile(x, [i / n for i in range(1, n)], 1.0 / (4 * n))
+        probe = src if split_source is None else split_source.select(_order_value(split_source, column).alias(x))
+        qs = probe.approxQuantile(x, [i / n for i in range(1, n)], 1.0 / (4 * n))
         splits = sorted({q for q in qs if math.isfinite(q)})
     if not splits:
         return src.drop(x).withColumn(name, F.lit(0))
@@ -106,11 +107,15 @@ def running_aggregates(
     order: Sequence[str],
     specs: Sequence[Running],
     blocks: int | None = None,
+    split_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per spec holding its running value in ``order`` within ``keys``.
 
     Every input row is kept, with its columns unchanged. ``keys`` may be empty
-    for a single global order.
+    for a single global order. The block split points are approximate
+    quantiles of the first order column, taken from ``split_source`` when
+    given (any cheap frame with that column, such as the raw input scan, so
+    that an expensive ``df`` is not computed an extra time), else from ``df``.
     """
     keys = list(keys)
     order = list(order)
@@ -119,7 +124,7 @@ def running_aggregates(
     order_cols = [F.col(c) for c in order]
     order_struct = F.struct(*order_cols)
 
-    staged = _with_blocks(df, order[0], n, blk)
+    staged = _with_blocks(df, order[0], n, blk, split_source)
 
     w = Window.partitionBy(*keys, blk).orderBy(*order_cols)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -190,6 +195,7 @@ def running_aggregates(
     return joined.select(*df.columns, *outputs)
 
 
-def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "n") -> DataFrame:
+def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "n",
+                  split_source: DataFrame | None = None) -> DataFrame:
     """Number each row 1, 2, ... in ``order`` within ``keys`` (a skew-safe ``row_number``)."""
-    return running_aggregates(df, keys, order, [Running(name, "count")])
+    return running_aggregates(df, keys, order, [Running(name, "count")], split_source=split_source)

@@ -43,12 +43,12 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(ranked).cast("int").alias("rank"), "word", "cnt")
 
 
-def running_word_count(tokens: DataFrame, order: Sequence[str]) -> DataFrame:
+def running_word_count(tokens: DataFrame, order: Sequence[str], split_source: DataFrame | None = None) -> DataFrame:
     """Add ``cnt``: how many tokens equal to ``word`` occur up to and including this one in ``order``.
 
     Frequent words are split across tasks by the skew-safe prefix scan.
     """
-    return running_aggregates(tokens, ["word"], list(order), [Running("cnt", "count")])
+    return running_aggregates(tokens, ["word"], list(order), [Running("cnt", "count")], split_source=split_source)
 
 
 def approx_distinct_words(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.operators import text as ops
-from streamlens.sources.tables import text_lines
+from streamlens.sources.tables import once, read_table, text_lines
 
 # DuckDB: every line once, cut at single spaces with trailing empty tokens dropped.
 _TOKENS_SQL = """
@@ -60,7 +60,7 @@ FROM (SELECT DISTINCT ON (file, line_no) file, line_no, value FROM text_lines)
 
 def tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per token of every distinct line: file, line_no, pos, word."""
-    return ops.tokenize(text_lines(spark, folder))
+    return ops.tokenize(text_lines(spark, folder, ("file", "line_no", "value")))
 
 
 def file_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,11 +92,12 @@ def running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running total of every token in file_mtime, file, line_no, pos order (batch form)."""
     lines = text_lines(spark, folder)
     toks = ops.tokenize(lines, keep=("file", "line_no", "file_mtime"))
-    return ops.running_word_count(toks, ["file_mtime", "file", "line_no", "pos"]).select(
+    order = ["file_mtime", "file", "line_no", "pos"]
+    return ops.running_word_count(toks, order, split_source=read_table(spark, folder, "text_lines")).select(
         "file", "line_no", "pos", "word", "cnt"
     )
 
 
 def line_length(spark: SparkSession, folder: str) -> DataFrame:
     """Length of every text line in UTF-16 code units: file, line_no, length."""
-    return ops.line_lengths(text_lines(spark, folder))
+    return once(ops.line_lengths(read_table(spark, folder, "text_lines", ("file", "line_no"))))

@@ -2,6 +2,7 @@
 
 from streamlens.sources.tables import (
     read_table,
+    once,
     distinct_lines,
     distinct_records,
     gateway_readings,
@@ -15,6 +16,7 @@ from streamlens.sources.messages import decode_messages, kafka_stream
 
 __all__ = [
     "read_table",
+    "once",
     "distinct_lines",
     "distinct_records",
     "gateway_readings",

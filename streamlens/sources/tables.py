@@ -12,33 +12,61 @@ LINE_KEY = ("file", "line_no")
 RECORD_KEY = ("topic", "partition", "offset")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, key: tuple[str, ...] = ()) -> DataFrame:
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``, spread over the cluster if coarse."""
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), key)
 
 
-def distinct_lines(df: DataFrame) -> DataFrame:
-    """Keep one row per (file, line_no).
+def spread(df: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
+    """Give a scan at least one task per core.
 
-    A line picked up twice is stored twice as an exact copy; every job counts
-    it once. The copies hash to the same task, so this is a balanced shuffle.
+    A large input arrives in many file splits and is returned as it is. A
+    small one stored as a single row group scans in one task, which would run
+    all row-wise parsing on one core; it is hash-partitioned on ``key`` (or
+    round-robin without one). Hashing on the copy key (file, line_no) or
+    (topic, partition, offset) lets a later copy removal reuse this
+    partitioning instead of shuffling again. Filters and column pruning still
+    reach the scan below the exchange.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, *key) if key else df.repartition(want)
+
+
+def once(df: DataFrame) -> DataFrame:
+    """Remove exact copies.
+
+    A line picked up twice, or a message position delivered twice, is stored
+    as an exact copy of the row, and every job counts it once. Whatever a job
+    derives row by row from a copy is again an exact copy, so jobs remove
+    copies *after* their filters and projections: the shuffle then moves only
+    the rows and columns the job keeps (for example parsed readings instead
+    of raw lines with long junk), and filters still reach the Parquet scan.
+    ``distinct`` is a hash aggregate combined map-side; copies land in the
+    same task, and no key is hot because a line has only a few copies.
     """
-    return df.dropDuplicates(list(LINE_KEY))
+    return df.distinct()
+
+
+def distinct_lines(df: DataFrame) -> DataFrame:
+    """One row per (file, line_no) of a line table (copies are exact)."""
+    return once(df)
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """Keep one row per message position (topic, partition, offset)."""
-    return df.dropDuplicates(list(RECORD_KEY))
+    """One row per message position (topic, partition, offset) (copies are exact)."""
+    return once(df)
 
 
 def reading_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of landed reading files: file, line_no, value, file_mtime (copies removed)."""
-    return distinct_lines(read_table(spark, folder, "reading_lines").select("file", "line_no", "value", "file_mtime"))
+    """Lines of landed reading files: file, line_no, value, file_mtime, copies included (see ``once``)."""
+    return read_table(spark, folder, "reading_lines", LINE_KEY).select("file", "line_no", "value", "file_mtime")
 
 
-def text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of free-text files: file, line_no, value, file_mtime (copies removed)."""
-    return distinct_lines(read_table(spark, folder, "text_lines").select("file", "line_no", "value", "file_mtime"))
+def text_lines(spark: SparkSession, folder: str, columns=("file", "line_no", "value", "file_mtime")) -> DataFrame:
+    """Lines of free-text files with copies removed (only ``columns`` are kept and shuffled)."""
+    return distinct_lines(read_table(spark, folder, "text_lines", LINE_KEY).select(*columns))
 
 
 def gateway_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,11 +75,9 @@ def gateway_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reading_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of the reading topics (copies of one position removed)."""
-    return distinct_records(
-        read_table(spark, folder, "reading_messages").select(
-            "topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value"
-        )
+    """Records of the reading topics, copies of a position included (see ``once``)."""
+    return read_table(spark, folder, "reading_messages", RECORD_KEY).select(
+        "topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value"
     )
 
 
