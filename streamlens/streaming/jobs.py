@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from streamlens.functions.readings import reading_record_text
 from streamlens.operators import messages as mops
 from streamlens.operators.readings import classify_lines
-from streamlens.operators.text import tokenize, labelled_text
+from streamlens.operators.text import labelled_text, running_word_count, tokenize
 from streamlens.operators.windows import DAY_MS
 from streamlens.streaming import state as st
 from streamlens.streaming import tables
@@ -77,15 +77,46 @@ def running_word_count_stream(lines: DataFrame, output: str, checkpoint: str, tr
                               label: str = "", delay: str = "1 hour") -> StreamingQuery:
     """Every token with its running total, in file_mtime, file, line_no, pos order.
 
-    Totals live in checkpointed per-word state and never expire. Output rows:
-    file, line_no, pos, word, cnt and text, the total as a labelled text line.
+    Per micro-batch, the tokens are numbered per word with the skew-safe
+    prefix scan (a frequent word is split over many tasks) and offset by the
+    word's total before the batch. Totals are kept as a versioned table under
+    the checkpoint (``<checkpoint>/word_totals``); batch ``b`` reads the
+    version before ``b`` and writes version ``b``, and its output rows go to
+    partition ``batch_id=b``, so a replayed batch rewrites the same rows and
+    totals. Totals never expire. Output rows: file, line_no, pos, word, cnt
+    and text, the total as a labelled text line.
     """
     toks = tokenize(distinct_lines(lines, delay), keep=("file", "line_no", "file_mtime"))
-    counted = toks.groupBy("word").applyInPandasWithState(
-        st.running_word_count, st.RUNNING_WORD_OUTPUT, st.RUNNING_COUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    text = labelled_text(F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("cnt").cast("string"), F.lit(")")), label)
-    return _start(counted.withColumn("text", text), output, checkpoint, trigger)
+    totals_path = f"{checkpoint.rstrip('/')}/word_totals"
+    order = ["file_mtime", "file", "line_no", "pos"]
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            local = running_word_count(batch, order, split_source=batch.select("file_mtime"))
+            prior = tables.read_version(spark, totals_path, below=batch_id)
+            if prior is not None:
+                local = local.join(prior.select("word", F.col("cnt").alias("__prior")), "word", "left").select(
+                    *[c for c in local.columns if c != "cnt"],
+                    (F.col("cnt") + F.coalesce("__prior", F.lit(0))).alias("cnt"),
+                )
+            text = labelled_text(
+                F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("cnt").cast("string"), F.lit(")")), label
+            )
+            out = local.select("file", "line_no", "pos", "word", "cnt", text.alias("text"),
+                               F.lit(batch_id).cast("long").alias("batch_id"))
+            out = out.persist()
+            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(output))
+            totals = out.groupBy("word").agg(F.max("cnt").alias("cnt"))
+            tables.commit(totals.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, totals_path,
+                          ["word"], "batch_id")
+            out.unpersist()
+        finally:
+            batch.unpersist()
+
+    return _start_batches(toks, commit, checkpoint, trigger)
 
 
 def word_totals_stream(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
