@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from streamlens.functions.readings import (
     reading_fields,
     reading_record_text,
-    reading_reject_reason,
     temperature_field,
     timestamp_field,
 )

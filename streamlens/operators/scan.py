@@ -122,7 +122,9 @@ def running_aggregates(
     n = blocks or _default_blocks(df)
     blk, rn, nprev = "__blk", "__rn", "__nprev"
     order_cols = [F.col(c) for c in order]
-    order_struct = F.struct(*order_cols)
+    # A single order column keeps min_by/max_by on a primitive ordering, which
+    # aggregates in a hash map; several columns need a struct ordering.
+    order_struct = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
 
     staged = _with_blocks(df, order[0], n, blk, split_source)
 
@@ -195,6 +197,17 @@ def running_aggregates(
     return joined.select(*df.columns, *outputs)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the cluster's checkpoint folder, when one is configured.
+
+    Chained scans reuse their input in several branches; a reliable
+    checkpoint computes it once and survives the loss of executors.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "n",
                   split_source: DataFrame | None = None) -> DataFrame:
     """Number each row 1, 2, ... in ``order`` within ``keys`` (a skew-safe ``row_number``)."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.readings import is_high
-from streamlens.operators.scan import Running, running_aggregates, running_count
+from streamlens.operators.scan import Running, cut_lineage, running_aggregates, running_count
 
 DAY_MS = 86_400_000
 
@@ -111,15 +111,22 @@ def session_windows(readings: DataFrame, gap_ms: int, key: str = "id", ts: str =
     Output: key, session_start_ms, session_end_ms (last time + gap, exclusive), cnt.
     Rows are first collapsed to distinct (key, time) with counts; the gaps and
     the session starts are then found with two skew-safe scans, so a hot key
-    with many sessions is spread over many tasks.
+    with many sessions is spread over many tasks. The first scan's result is
+    checkpointed (when the cluster names a checkpoint folder) so the second
+    does not recompute it in each of its branches.
     """
-    times = readings.where(F.col(ts).isNotNull()).groupBy(key, ts).agg(F.count(F.lit(1)).alias("__n"))
-    with_prev = running_aggregates(times, [key], [ts], [Running("__prev", "previous", ts)])
-    starts = with_prev.withColumn(
-        "__start",
-        F.when(F.col("__prev").isNull() | (F.col(ts) - F.col("__prev") > F.lit(gap_ms)), F.col(ts)),
+    timed = readings.where(F.col(ts).isNotNull())
+    times = timed.groupBy(key, ts).agg(F.count(F.lit(1)).alias("__n"))
+    with_prev = running_aggregates(times, [key], [ts], [Running("__prev", "previous", ts)], split_source=timed)
+    starts = cut_lineage(
+        with_prev.withColumn(
+            "__start",
+            F.when(F.col("__prev").isNull() | (F.col(ts) - F.col("__prev") > F.lit(gap_ms)), F.col(ts)),
+        )
+    )
+    assigned = running_aggregates(
+        starts, [key], [ts], [Running("session_start_ms", "max", "__start")], split_source=timed
     )
-    assigned = running_aggregates(starts, [key], [ts], [Running("session_start_ms", "max", "__start")])
     return assigned.groupBy(key, "session_start_ms").agg(
         (F.max(ts) + F.lit(gap_ms)).alias("session_end_ms"), F.sum("__n").alias("cnt")
     )

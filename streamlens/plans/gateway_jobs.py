@@ -143,6 +143,14 @@ FROM {_BATCH} b LEFT JOIN sensor_reading t ON t.id = b.id
 """
 
 
+SILENCES_OVER_10MIN_SQL = """
+SELECT id, prev_ts_ms AS gap_start_ms, ts_ms AS gap_end_ms, ts_ms - prev_ts_ms AS gap_ms FROM (
+  SELECT id, ts_ms, lag(ts_ms) OVER (PARTITION BY id ORDER BY ts_ms) AS prev_ts_ms
+  FROM (SELECT DISTINCT id, ts_ms FROM gateway_readings WHERE ts_ms IS NOT NULL))
+WHERE ts_ms - prev_ts_ms > 600000
+"""
+
+
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     return gateway_readings(spark, folder).drop("received_at")
 
@@ -312,3 +320,22 @@ def jdbc_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """What the merge does to each batch id: id, action, old_temp, new_temp."""
     return upsert.change_report(sensor_table(spark, folder), merge_batch(spark, folder))
+
+
+def sensor_gap_report(spark: SparkSession, folder: str, limit_ms: int = 600_000) -> DataFrame:
+    """Stretches of event time longer than ``limit_ms`` in which a sensor sent nothing.
+
+    Output: id, gap_start_ms, gap_end_ms (the readings on either side), gap_ms.
+    Readings are collapsed to distinct (id, ts_ms) and each one's predecessor
+    in event time is found with the skew-safe scan, so arrival order and late
+    readings do not matter.
+    """
+    timed = readings(spark, folder).where(F.col("ts_ms").isNotNull())
+    times = timed.select("id", "ts_ms").distinct()
+    with_prev = rolling.running_aggregates(
+        times, ["id"], ["ts_ms"], [rolling.Running("gap_start_ms", "previous", "ts_ms")], split_source=timed
+    )
+    gap = F.col("ts_ms") - F.col("gap_start_ms")
+    return with_prev.where(gap > F.lit(limit_ms)).select(
+        "id", "gap_start_ms", F.col("ts_ms").alias("gap_end_ms"), gap.alias("gap_ms")
+    )

@@ -2,7 +2,6 @@ import math
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from streamlens.functions import (
     decode_utf8,
