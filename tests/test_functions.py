@@ -123,9 +123,12 @@ def test_record_text(spark):
 
 def test_decode_utf8(spark):
     # Made-up byte strings: a BOM-like invalid prefix, a valid multi-byte text and a null.
-    df = spark.createDataFrame([(b"\xff\xfeab",), ("é€".encode(),), (None,)], "b binary")
+    data = [b"\xff\xfeab", "é€".encode(), None, b"ab\xe2\x82A", b"\xc3", b"\xed\xa0\x80x", b"\xf0\x9f\x98",
+            b"\xc0\xaf", "a😀".encode(), b"\xf4\x90\x80\x80"]
+    df = spark.createDataFrame([(v,) for v in data], "b binary")
     got = [r.s for r in df.select(decode_utf8("b").alias("s")).collect()]
-    assert got == ["��ab", "é€", None]
+    assert got == ["\ufffd\ufffdab", "é€", None, "ab\ufffd\ufffdA", "\ufffd", "\ufffd\ufffd\ufffdx",
+                   "\ufffd\ufffd\ufffd", "\ufffd\ufffd", "a😀", "\ufffd\ufffd\ufffd\ufffd"]
 
 
 def test_line_terminators_stay_in_fields(spark):
