@@ -219,15 +219,17 @@ def reading_landing_stream(lines: DataFrame, landed: str, quarantine: str, check
 
 
 def event_window_count_stream(readings: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
-                              size: str = "15 seconds", lateness: str = "1 day") -> StreamingQuery:
-    """Readings per id and tumbling event-time window, each emitted once when the watermark closes it.
+                              size: str = "15 seconds", lateness: str = "1 day",
+                              slide: str | None = None) -> StreamingQuery:
+    """Readings per id and event-time window, each emitted once when the watermark closes it.
 
-    Readings later than ``lateness`` behind the largest event time seen are dropped.
+    Windows are tumbling, or sliding every ``slide`` when given. Readings
+    later than ``lateness`` behind the largest event time seen are dropped.
     """
     timed = readings.where(F.col("ts_ms").isNotNull()).withColumn("event_time", F.timestamp_millis("ts_ms"))
     counts = (
         timed.withWatermark("event_time", lateness)
-        .groupBy("id", F.window("event_time", size).alias("w"))
+        .groupBy("id", (F.window("event_time", size, slide) if slide else F.window("event_time", size)).alias("w"))
         .agg(F.count(F.lit(1)).alias("cnt"))
         .select("id", F.unix_millis("w.end").alias("window_end_ms"), "cnt")
     )
@@ -274,6 +276,38 @@ def rolling_max_stream(readings: DataFrame, output: str, checkpoint: str, trigge
     return _start(_restore_nan(out, "temperature"), output, checkpoint, trigger)
 
 
+def rolling_max_by_stream(readings: DataFrame, output: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """One row per reading with its id's best reading so far: max_seq, its ts_ms and temperature."""
+    src = readings.where(F.col("temperature").isNotNull()).select("seq", "id", "ts_ms", "temperature")
+    out = src.groupBy("id").applyInPandasWithState(
+        st.running_best, st.RUNNING_BEST_OUTPUT, st.RUNNING_BEST_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    return _start(_restore_nan(out, "temperature"), output, checkpoint, trigger)
+
+
+def event_window_reduce_stream(readings: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                               size: str = "10 seconds", lateness: str = "1 day") -> StreamingQuery:
+    """Per id and tumbling event-time window: lowest and highest temperature, and the ts_ms of the
+    window's first and last reading by seq, each window emitted once when the watermark closes it."""
+    timed = readings.where(F.col("ts_ms").isNotNull() & F.col("temperature").isNotNull()).withColumn(
+        "event_time", F.timestamp_millis("ts_ms")
+    )
+    out = (
+        timed.withWatermark("event_time", lateness)
+        .groupBy("id", F.window("event_time", size).alias("w"))
+        .agg(
+            F.min("temperature").alias("min_temperature"),
+            F.min_by("ts_ms", "seq").alias("first_ts_ms"),
+            F.max("temperature").alias("max_temperature"),
+            F.max_by("ts_ms", "seq").alias("last_ts_ms"),
+        )
+        .select("id", F.unix_millis("w.end").alias("window_end_ms"), "min_temperature", "first_ts_ms",
+                "max_temperature", "last_ts_ms")
+    )
+    return _start(out, output, checkpoint, trigger)
+
+
 def sliding_count_avg_stream(readings: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                              size: int = 10, slide: int = 3) -> StreamingQuery:
     """On every ``slide``-th reading of an id, the mean of its last ``size`` temperatures."""

@@ -66,6 +66,38 @@ def running_max(keep_first_ts: bool):
     return fn
 
 
+RUNNING_BEST_STATE = "best_seq long, best_ts long, best_value double"
+RUNNING_BEST_OUTPUT = "seq long, id string, max_seq long, ts_ms long, temperature double, temperature_nan boolean"
+
+
+def running_best(key, chunks, state):
+    """The running best reading per id: largest temperature (NaN above all), earliest seq on a tie."""
+    pdf = _rows(chunks, ["seq"])
+    if pdf.empty:
+        return
+    best = state.get if state.exists else None
+    out_seq, out_ts, out_val = [], [], []
+    for seq, ts, t in zip(pdf["seq"].tolist(), pdf["ts_ms"].tolist(), pdf["temperature"].tolist()):
+        ts = None if pd.isna(ts) else int(ts)
+        if best is None or _beats(t, best[2]):
+            best = (int(seq), ts, float(t))
+        out_seq.append(best[0])
+        out_ts.append(best[1])
+        out_val.append(best[2])
+    state.update(best)
+    yield pd.DataFrame(
+        {"seq": pdf["seq"].astype("int64"), "id": key[0], "max_seq": out_seq, "ts_ms": _nullable_long(out_ts),
+         "temperature": out_val, "temperature_nan": nan_flag(out_val)}
+    )
+
+
+def _beats(value: float, best: float) -> bool:
+    """Strictly greater in an order where NaN ranks above every number (and equals NaN)."""
+    if np.isnan(best):
+        return False
+    return bool(np.isnan(value) or value > best)
+
+
 RUNNING_COUNT_STATE = "n long"
 RUNNING_WORD_OUTPUT = "file string, line_no long, pos int, word string, cnt long"
 

@@ -140,3 +140,28 @@ def test_running_word_count_stream_equals_batch(spark, scratch):
     exp = text.running_word_count(toks, ["file_mtime", "file", "line_no", "pos"])
     assert rows(got, "file", "line_no", "pos", "word", "cnt") == rows(exp, "file", "line_no", "pos", "word", "cnt")
     assert sorted(r.text for r in got.where(F.col("word") == "b").collect()) == ["wc> (b,1)", "wc> (b,2)", "wc> (b,3)"]
+
+
+def test_best_reading_and_window_reduce_streams_equal_batch(spark, scratch):
+    data = _mixed_readings() + [(300, "tie", 1, 5.0), (301, "tie", 2, 5.0), (302, "tie", 3, 4.0)]
+    df = _gateway_rows(spark, data)
+    batch_df = spark.createDataFrame(data, READINGS_SCHEMA)
+    folder = f"{scratch}/best"
+    _run_in_steps(spark, df, "seq", 3, folder, lambda s: jobs.rolling_max_by_stream(s, f"{folder}/out", f"{folder}/chk"))
+    norm = lambda rs: [tuple("NaN" if isinstance(x, float) and math.isnan(x) else x for x in r) for r in rs]
+    cols = ("seq", "id", "max_seq", "ts_ms", "temperature")
+    assert norm(rows(spark.read.parquet(f"{folder}/out"), *cols)) == norm(rows(rolling.rolling_max_by(batch_df), *cols))
+
+    small = _gateway_rows(spark, list(READINGS_SMALL) + [(100, "late", 1_000_000, 1.0)])
+    folder = f"{scratch}/wreduce"
+    _run_in_steps(spark, small, "seq", 2, folder,
+                  lambda s: jobs.event_window_reduce_stream(s, f"{folder}/out", f"{folder}/chk", lateness="60 seconds"))
+    got = rows(spark.read.parquet(f"{folder}/out").where(F.col("id") == "sensor_1"),
+               "window_end_ms", "first_ts_ms", "min_temperature", "last_ts_ms", "max_temperature")
+    assert got == [(10000, 1000, 15.0, 5000, 70.0), (20000, 10000, 30.0, 15000, 70.0)]
+    folder = f"{scratch}/sliding"
+    _run_in_steps(spark, small, "seq", 2, folder,
+                  lambda s: jobs.event_window_count_stream(s, f"{folder}/out", f"{folder}/chk", size="10 seconds",
+                                                           slide="5 seconds", lateness="60 seconds"))
+    got = rows(spark.read.parquet(f"{folder}/out").where(F.col("id") == "sensor_1"), "window_end_ms", "cnt")
+    assert got == [(5000, 1), (10000, 3), (15000, 3), (20000, 2), (25000, 1)]
