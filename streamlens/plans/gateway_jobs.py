@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.readings import is_high, reading_record_text
 from streamlens.operators import messages, rolling, routing, sketches, upsert, windows
-from streamlens.sources.tables import gateway_readings, sensor_table
+from streamlens.sources.tables import gateway_readings, scan, sensor_table
 
 THRESHOLD = 50.0
 
@@ -333,7 +333,8 @@ def sensor_gap_report(spark: SparkSession, folder: str, limit_ms: int = 600_000)
     timed = readings(spark, folder).where(F.col("ts_ms").isNotNull())
     times = timed.select("id", "ts_ms").distinct()
     with_prev = rolling.running_aggregates(
-        times, ["id"], ["ts_ms"], [rolling.Running("gap_start_ms", "previous", "ts_ms")], split_source=timed
+        times, ["id"], ["ts_ms"], [rolling.Running("gap_start_ms", "previous", "ts_ms")],
+        split_source=scan(spark, folder, "gateway_readings").where(F.col("ts_ms").isNotNull()),
     )
     gap = F.col("ts_ms") - F.col("gap_start_ms")
     return with_prev.where(gap > F.lit(limit_ms)).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.operators import text as ops
-from streamlens.sources.tables import once, read_table, text_lines
+from streamlens.sources.tables import once, read_table, scan, text_lines
 
 # DuckDB: every line once, cut at single spaces with trailing empty tokens dropped.
 _TOKENS_SQL = """
@@ -93,7 +93,7 @@ def running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     lines = text_lines(spark, folder)
     toks = ops.tokenize(lines, keep=("file", "line_no", "file_mtime"))
     order = ["file_mtime", "file", "line_no", "pos"]
-    return ops.running_word_count(toks, order, split_source=read_table(spark, folder, "text_lines")).select(
+    return ops.running_word_count(toks, order, split_source=scan(spark, folder, "text_lines")).select(
         "file", "line_no", "pos", "word", "cnt"
     )
 

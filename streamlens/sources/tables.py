@@ -12,6 +12,11 @@ LINE_KEY = ("file", "line_no")
 RECORD_KEY = ("topic", "partition", "offset")
 
 
+def scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table's Parquet scan as stored, for cheap side passes such as block split points."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str, key: tuple[str, ...] = ()) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``, spread over the cluster if coarse."""
     return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), key)
