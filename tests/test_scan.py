@@ -77,3 +77,15 @@ def test_nan_ranks_above_numbers(spark):
     df = spark.createDataFrame(rows, "k string, o long, v double, ts long")
     got = {r.o: r.m for r in running_aggregates(df, ["k"], ["o"], [Running("m", "max", "v")], blocks=3).collect()}
     assert got[1] == 1.0 and math.isnan(got[2]) and math.isnan(got[3])
+
+
+def test_result_does_not_depend_on_input_order(spark):
+    rnd = random.Random(11)
+    rows = [("hot" if rnd.random() < 0.4 else f"k{rnd.randrange(9)}", o, float(rnd.randrange(100)), o % 7)
+            for o in rnd.sample(range(10_000), 1500)]
+    df = spark.createDataFrame(rows, "k string, o long, v double, ts long")
+    specs = [Running("c", "count"), Running("m", "max", "v"), Running("f", "first", "ts"), Running("p", "previous", "v")]
+    a = sorted(tuple(r) for r in running_aggregates(df, ["k"], ["o"], specs, blocks=4).collect())
+    shuffled = df.repartition(13).sortWithinPartitions("v")
+    b = sorted(tuple(r) for r in running_aggregates(shuffled, ["k"], ["o"], specs, blocks=6).collect())
+    assert a == b
