@@ -12,6 +12,11 @@ file sinks commit each micro-batch exactly once, and ``foreachBatch`` sinks
 write per-batch outputs that a replayed batch overwrites. A job stopped at
 any point and started again with the same checkpoint neither loses nor
 repeats output.
+
+Per-key Python state (``applyInPandasWithState``) handles one key's rows of
+one micro-batch in one call, so bound micro-batches at the source
+(``maxFilesPerTrigger`` for folders, ``maxOffsetsPerTrigger`` for topics)
+when one key can carry a large share of the stream.
 """
 
 from __future__ import annotations

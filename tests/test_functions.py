@@ -17,7 +17,7 @@ from tests.fixtures import LINES_EDGE
 
 
 def java_double_text(x: float) -> str:
-    """Reference rendering: shortest round-trip digits, one fraction digit, E-notation outside [1e-3, 1e7)."""
+    """Expected rendering: shortest round-trip digits, one fraction digit, E-notation outside [1e-3, 1e7)."""
     if math.isnan(x):
         return "NaN"
     if math.isinf(x):

@@ -89,3 +89,21 @@ def test_result_does_not_depend_on_input_order(spark):
     shuffled = df.repartition(13).sortWithinPartitions("v")
     b = sorted(tuple(r) for r in running_aggregates(shuffled, ["k"], ["o"], specs, blocks=6).collect())
     assert a == b
+
+
+def test_hot_key_is_spread_over_blocks(spark):
+    from pyspark.sql import functions as F
+
+    from streamlens.operators.scan import _with_blocks
+
+    n_rows, blocks = 60_000, 12
+    # Made-up rows: one key holds half of them, the rest spread over 500 keys.
+    df = spark.range(n_rows).select(
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise((F.col("id") % 500).cast("string")).alias("k"),
+        (F.col("id") * 7 % n_rows).alias("o"),
+    )
+    sizes = _with_blocks(df, "o", blocks, "__blk", None).groupBy("k", "__blk").count()
+    largest = sizes.agg(F.max("count")).first()[0]
+    hot_blocks = sizes.where(F.col("k") == "hot").count()
+    assert hot_blocks >= blocks - 1
+    assert largest <= 2 * (n_rows / 2) / blocks
