@@ -75,29 +75,36 @@ def running_best(key, chunks, state):
     pdf = _rows(chunks, ["seq"])
     if pdf.empty:
         return
-    best = state.get if state.exists else None
-    out_seq, out_ts, out_val = [], [], []
-    for seq, ts, t in zip(pdf["seq"].tolist(), pdf["ts_ms"].tolist(), pdf["temperature"].tolist()):
-        ts = None if pd.isna(ts) else int(ts)
-        if best is None or _beats(t, best[2]):
-            best = (int(seq), ts, float(t))
-        out_seq.append(best[0])
-        out_ts.append(best[1])
-        out_val.append(best[2])
-    state.update(best)
+    seqs = pdf["seq"].to_numpy(dtype="int64")
+    temps = pdf["temperature"].to_numpy(dtype="float64")
+    ts = pdf["ts_ms"].astype("Int64")
+    if state.exists:
+        b_seq, b_ts, b_val = state.get
+        seqs_all = np.concatenate([[b_seq], seqs])
+        temps_all = np.concatenate([[b_val], temps])
+        ts_all = pd.concat([pd.Series([b_ts], dtype="Int64"), ts], ignore_index=True)
+    else:
+        seqs_all, temps_all, ts_all = seqs, temps, ts.reset_index(drop=True)
+    # Rank every value in the order where NaN ranks above every number (NaN ties NaN).
+    nan = np.isnan(temps_all)
+    rank = np.unique(np.where(nan, 0.0, temps_all), return_inverse=True)[1]
+    rank = np.where(nan, rank.max() + 1, rank)
+    run = np.maximum.accumulate(rank)
+    rises = np.concatenate([[True], run[1:] > run[:-1]])
+    best = np.maximum.accumulate(np.where(rises, np.arange(len(run)), 0))
+    if state.exists:
+        best = best[1:]
+    best_ts = ts_all.iloc[best].reset_index(drop=True)
+    last = best[-1]
+    state.update((int(seqs_all[last]), None if pd.isna(ts_all.iloc[last]) else int(ts_all.iloc[last]),
+                  float(temps_all[last])))
+    values = temps_all[best]
     yield pd.DataFrame(
-        {"seq": pdf["seq"].astype("int64"), "id": key[0], "max_seq": out_seq, "ts_ms": _nullable_long(out_ts),
-         "temperature": out_val, "temperature_nan": nan_flag(out_val)}
+        {"seq": seqs, "id": key[0], "max_seq": seqs_all[best], "ts_ms": best_ts, "temperature": values,
+         "temperature_nan": nan_flag(values)}
     )
 
 
-def _beats(value: float, best: float) -> bool:
-    """Strictly greater in an order where NaN ranks above every number (and equals NaN)."""
-    if np.isnan(best):
-        return False
-    return bool(np.isnan(value) or value > best)
-
-
 RUNNING_COUNT_STATE = "n long"
 RUNNING_WORD_OUTPUT = "file string, line_no long, pos int, word string, cnt long"
 
@@ -131,21 +138,26 @@ def sliding_count_avg(size: int = 10, slide: int = 3):
         if pdf.empty:
             return
         n0, tail = (state.get[0], list(state.get[1])) if state.exists else (0, [])
-        values = np.concatenate([np.asarray(tail, dtype="float64"), pdf["temperature"].to_numpy(dtype="float64")])
-        offset = len(tail)
+        temps = pdf["temperature"].to_numpy(dtype="float64")
+        values = np.concatenate([np.asarray(tail, dtype="float64"), temps])
         ns = n0 + np.arange(1, len(pdf) + 1)
         fire = np.nonzero(ns % slide == 0)[0]
-        out = []
-        for i in fire:
-            p = offset + i
-            window = values[max(0, p - size + 1): p + 1]
-            out.append((int(pdf["seq"].iloc[i]), key[0], len(window), float(np.mean(window)), float(values[p])))
         state.update((int(ns[-1]), [float(v) for v in values[-(size - 1):]] if size > 1 else []))
-        if out:
-            res = pd.DataFrame(out, columns=["seq", "id", "n_rows", "avg_temperature", "last_temperature"])
-            res["avg_temperature_nan"] = nan_flag(res["avg_temperature"])
-            res["last_temperature_nan"] = nan_flag(res["last_temperature"])
-            yield res.astype({"n_rows": "int32"})
+        if not len(fire):
+            return
+        # Windows of ``size`` values ending at each firing row; zeros before the
+        # first value pad early windows, which hold only min(n, size) values.
+        padded = np.concatenate([np.zeros(size - 1), values])
+        ends = len(tail) + fire
+        windows = np.lib.stride_tricks.sliding_window_view(padded, size)[ends]
+        n_rows = np.minimum(ns[fire], size)
+        avg = windows.sum(axis=1) / n_rows
+        last = temps[fire]
+        yield pd.DataFrame(
+            {"seq": pdf["seq"].to_numpy(dtype="int64")[fire], "id": key[0], "n_rows": n_rows.astype("int32"),
+             "avg_temperature": avg, "last_temperature": last,
+             "avg_temperature_nan": nan_flag(avg), "last_temperature_nan": nan_flag(last)}
+        )
 
     return fn
 
@@ -161,17 +173,26 @@ def count_blocks(size: int = 15):
         pdf = _rows(chunks, ["seq"])
         if pdf.empty:
             return
-        n, open_first = state.get if state.exists else (0, None)
-        out = []
-        for seq in pdf["seq"].tolist():
-            if n % size == 0:
-                open_first = int(seq)
-            n += 1
-            if n % size == 0:
-                out.append((key[0], n // size - 1, open_first, int(seq), size))
-                open_first = None
-        state.update((int(n), open_first))
-        if out:
-            yield pd.DataFrame(out, columns=["id", "block_no", "first_seq", "last_seq", "cnt"])
+        n0, open_first = state.get if state.exists else (0, None)
+        seqs = pdf["seq"].to_numpy(dtype="int64")
+        ns = n0 + np.arange(1, len(seqs) + 1)
+        starts = np.nonzero(ns % size == 1 % size)[0]
+        ends = np.nonzero(ns % size == 0)[0]
+        # The first seq of each completed block: from this batch, or carried in state.
+        firsts = [seqs[i] for i in starts]
+        if len(ends) and (not len(starts) or starts[0] > ends[0]):
+            firsts = [open_first] + firsts
+        last_start = starts[-1] if len(starts) else None
+        if ns[-1] % size == 0:
+            open_first = None
+        elif last_start is not None:
+            open_first = int(seqs[last_start])
+        state.update((int(ns[-1]), open_first))
+        if len(ends):
+            yield pd.DataFrame(
+                {"id": key[0], "block_no": (ns[ends] // size - 1).astype("int64"),
+                 "first_seq": np.asarray(firsts[: len(ends)], dtype="int64"), "last_seq": seqs[ends],
+                 "cnt": np.full(len(ends), size, dtype="int64")}
+            )
 
     return fn
