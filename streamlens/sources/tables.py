@@ -30,8 +30,9 @@ def spread(df: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     all row-wise parsing on one core; it is hash-partitioned on ``key`` (or
     round-robin without one). Hashing on the copy key (file, line_no) or
     (topic, partition, offset) lets a later copy removal reuse this
-    partitioning instead of shuffling again. Filters and column pruning still
-    reach the scan below the exchange.
+    partitioning instead of shuffling again; a unique key (such as seq) avoids
+    the local sort that makes round-robin spreading repeatable. Filters and
+    column pruning still reach the scan below the exchange.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
@@ -76,7 +77,9 @@ def text_lines(spark: SparkSession, folder: str, columns=("file", "line_no", "va
 
 def gateway_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed readings from device gateways: seq, id, ts_ms, temperature, received_at."""
-    return read_table(spark, folder, "gateway_readings").select("seq", "id", "ts_ms", "temperature", "received_at")
+    return read_table(spark, folder, "gateway_readings", ("seq",)).select(
+        "seq", "id", "ts_ms", "temperature", "received_at"
+    )
 
 
 def reading_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,4 +91,4 @@ def reading_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_table(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed sensor table (id, temp) as it stands before a merge."""
-    return read_table(spark, folder, "sensor_reading").select("id", "temp")
+    return read_table(spark, folder, "sensor_reading", ("id",)).select("id", "temp")
