@@ -70,7 +70,8 @@ class Running:
 
 
 def _default_blocks(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """One block range per core of the cluster: more blocks add no parallelism, fewer leave cores idle."""
+    return max(1, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def _order_value(df: DataFrame, column: str) -> Column:

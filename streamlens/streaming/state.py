@@ -11,10 +11,16 @@ work per task is bounded by the micro-batch size, not by the key's history.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
+
+# Ship these functions to the Python workers by value, so a job runs even
+# where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
