@@ -51,6 +51,8 @@ def once(df: DataFrame) -> DataFrame:
     of raw lines with long junk), and filters still reach the Parquet scan.
     ``distinct`` is a hash aggregate combined map-side; copies land in the
     same task, and no key is hot because a line has only a few copies.
+    Grouping normalizes floating-point keys, so a -0.0 comes out as 0.0 (equal
+    in every comparison); text rendered before this step keeps its sign.
     """
     return df.distinct()
 
