@@ -16,17 +16,21 @@ from streamlens.plans import reading_jobs, text_jobs
 from streamlens.sources.tables import once
 
 
-def write_text(df: DataFrame, text: str, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write column ``text`` as a text folder, one line per row (overwriting ``path``)."""
-    writer = df.select(*partition_by, F.col(text).alias("value")).write.mode("overwrite")
+def write_text(df: DataFrame, text: str, path: str, partition_by: tuple[str, ...] = (),
+               mode: str = "errorifexists") -> None:
+    """Write column ``text`` as a text folder, one line per row.
+
+    By default an existing ``path`` is an error; pass ``mode="overwrite"`` to replace it.
+    """
+    writer = df.select(*partition_by, F.col(text).alias("value")).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write ``df`` as a Parquet table (overwriting ``path``)."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
+    """Write ``df`` as a Parquet table; an existing ``path`` is an error unless ``mode`` says otherwise."""
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -9,7 +9,8 @@ to drain what has landed and stop, or ``{"processingTime": "10 seconds"}``).
 Recovery: the file sources record the files they took and the message source
 its offsets in the checkpoint; stateful operators keep their state there;
 file sinks commit each micro-batch exactly once, and ``foreachBatch`` sinks
-write per-batch outputs that a replayed batch overwrites. A job stopped at
+write each micro-batch to its own folder, skipped when a replay finds it
+committed. A job stopped at
 any point and started again with the same checkpoint neither loses nor
 repeats output.
 
@@ -87,8 +88,8 @@ def running_word_count_stream(lines: DataFrame, output: str, checkpoint: str, tr
     word's total before the batch. Totals are kept as a versioned table under
     the checkpoint (``<checkpoint>/word_totals``); batch ``b`` reads the
     version before ``b`` and writes version ``b``, and its output rows go to
-    partition ``batch_id=b``, so a replayed batch rewrites the same rows and
-    totals. Totals never expire. Output rows: file, line_no, pos, word, cnt
+    ``output/batch_id=<b>``; a replayed batch that already committed writes
+    nothing. Totals never expire. Output rows: file, line_no, pos, word, cnt
     and text, the total as a labelled text line.
     """
     toks = tokenize(distinct_lines(lines, delay), keep=("file", "line_no", "file_mtime"))
@@ -109,11 +110,9 @@ def running_word_count_stream(lines: DataFrame, output: str, checkpoint: str, tr
             text = labelled_text(
                 F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("cnt").cast("string"), F.lit(")")), label
             )
-            out = local.select("file", "line_no", "pos", "word", "cnt", text.alias("text"),
-                               F.lit(batch_id).cast("long").alias("batch_id"))
+            out = local.select("file", "line_no", "pos", "word", "cnt", text.alias("text"))
             out = out.persist()
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(output))
+            tables.write_batch_output(out, f"{output.rstrip('/')}/batch_id={batch_id}")
             totals = out.groupBy("word").agg(F.max("cnt").alias("cnt"))
             tables.commit(totals.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, totals_path,
                           ["word"], "batch_id")
@@ -191,9 +190,10 @@ def reading_landing_stream(lines: DataFrame, landed: str, quarantine: str, check
     """Land valid reading lines into a table partitioned by event_date; quarantine the rest.
 
     One scan feeds both outputs: each micro-batch is persisted, then written
-    to ``landed`` (partitions event_date, batch_id) and ``quarantine``
-    (partition batch_id) with dynamic partition overwrite, so a replayed
-    micro-batch rewrites exactly its own partitions.
+    to ``landed/batch_id=<b>`` (partitioned by event_date) and
+    ``quarantine/batch_id=<b>``; a replayed micro-batch that already
+    committed writes nothing. Readers of ``landed`` see the partition columns
+    batch_id and event_date, and filters on event_date prune folders.
     """
     classified = classify_lines(distinct_lines(lines, delay))
 
@@ -204,16 +204,12 @@ def reading_landing_stream(lines: DataFrame, landed: str, quarantine: str, check
             good = batch.where(F.col("reject_reason").isNull()).select(
                 "file", "line_no", "id", "ts_ms", "temperature",
                 F.date_from_unix_date(day_no.cast("int")).alias("event_date"),
-                F.lit(batch_id).cast("long").alias("batch_id"),
             )
             bad = batch.where(F.col("reject_reason").isNotNull()).select(
-                "file", "line_no", "value", F.col("reject_reason").alias("reason"),
-                F.lit(batch_id).cast("long").alias("batch_id"),
+                "file", "line_no", "value", F.col("reject_reason").alias("reason")
             )
-            (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("event_date", "batch_id").parquet(landed))
-            (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(quarantine))
+            tables.write_batch_output(good, f"{landed.rstrip('/')}/batch_id={batch_id}", ["event_date"])
+            tables.write_batch_output(bad, f"{quarantine.rstrip('/')}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -375,25 +371,22 @@ def message_landing_stream(records: DataFrame, landed: str, quarantine: str, che
     """Land valid reading records into a typed table and quarantine the rest, once per record.
 
     Landed: topic, partition, offset, record_time, id, ts_ms, temperature
-    (partition batch_id); quarantine: position, text and outcome. Each
-    micro-batch overwrites only its own partitions, so a replay repeats nothing.
+    (folder batch_id=<b>); quarantine: position, text and outcome. A replayed
+    micro-batch that already committed writes nothing, so nothing repeats.
     """
     classified = mops.classify_messages(distinct_records(records, delay))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            tag = F.lit(batch_id).cast("long").alias("batch_id")
             good = batch.where(F.col("outcome") == "valid").select(
-                "topic", "partition", "offset", F.col("timestamp").alias("record_time"),
-                "id", "ts_ms", "temperature", tag,
+                "topic", "partition", "offset", F.col("timestamp").alias("record_time"), "id", "ts_ms", "temperature"
             )
             bad = batch.where(F.col("outcome") != "valid").select(
-                "topic", "partition", "offset", "text", F.col("outcome").alias("reason"), tag
+                "topic", "partition", "offset", "text", F.col("outcome").alias("reason")
             )
             for df, path in ((good, landed), (bad, quarantine)):
-                (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(path))
+                tables.write_batch_output(df, f"{path.rstrip('/')}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 

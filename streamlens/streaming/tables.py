@@ -3,10 +3,11 @@
 The table lives under ``path`` as one Parquet folder per committed
 micro-batch, ``path/version=<batch_id>``; the current table is the highest
 version. Committing batch ``b`` reads the highest version below ``b``,
-merges the batch into it and overwrites ``version=b``, so a micro-batch that
-is replayed after a failure rewrites the same version from the same base and
-leaves the table unchanged. Versions are never deleted by this code; older
-versions are the table's history.
+merges the batch into it and writes ``version=b``. A micro-batch replayed
+after its version was committed writes nothing, and one replayed after an
+interrupted write replaces only that batch's own unfinished folder, so the
+table ends up the same either way. Committed versions are never deleted;
+older versions are the table's history.
 
 This serves the upsert sinks (latest value per key, word totals) when no
 transactional table format or database is at hand; with a database, use
@@ -57,6 +58,29 @@ def merge_by_priority(old: DataFrame, new: DataFrame, keys: Sequence[str], prior
     return both.groupBy(*keys).agg(best.alias("__b")).select(*keys, *[F.col(f"__b.{c}").alias(c) for c in value_cols])
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """True when a write to ``folder`` finished (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.text(f"{folder.rstrip('/')}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_batch_output(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's output to its own ``folder`` exactly once.
+
+    A committed folder is left as it is; otherwise the folder can only hold
+    an interrupted attempt of this same batch, which the write replaces.
+    """
+    if is_committed(df.sparkSession, folder):
+        return
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+
+
 def commit(
     batch: DataFrame,
     batch_id: int,
@@ -67,8 +91,11 @@ def commit(
 ) -> None:
     """Merge ``batch`` into the table at ``path`` as version ``batch_id`` (idempotent)."""
     spark = batch.sparkSession
+    target = f"{path.rstrip('/')}/{VERSION}={batch_id}"
+    if is_committed(spark, target):
+        return
     base = read_version(spark, path, below=batch_id)
     if base is None:
         base = initial
     merged = batch if base is None else merge_by_priority(base.select(*batch.columns), batch, keys, priority)
-    merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{VERSION}={batch_id}")
+    write_batch_output(merged, target)

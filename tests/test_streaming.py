@@ -165,3 +165,14 @@ def test_best_reading_and_window_reduce_streams_equal_batch(spark, scratch):
                                                            slide="5 seconds", lateness="60 seconds"))
     got = rows(spark.read.parquet(f"{folder}/out").where(F.col("id") == "sensor_1"), "window_end_ms", "cnt")
     assert got == [(5000, 1), (10000, 3), (15000, 3), (20000, 2), (25000, 1)]
+
+
+def test_committed_batch_output_is_written_once(spark, scratch):
+    first = spark.createDataFrame([(1, "a")], "n int, s string")
+    replay = spark.createDataFrame([(2, "b")], "n int, s string")
+    folder = f"{scratch}/out/batch_id=0"
+    assert not tables.is_committed(spark, folder)
+    tables.write_batch_output(first, folder)
+    assert tables.is_committed(spark, folder)
+    tables.write_batch_output(replay, folder)
+    assert rows(spark.read.parquet(f"{scratch}/out"), "n", "s", "batch_id") == [(1, "a", 0)]
