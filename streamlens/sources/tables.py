@@ -30,14 +30,17 @@ def spread(df: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     all row-wise parsing on one core; it is hash-partitioned on ``key`` (or
     round-robin without one). Hashing on the copy key (file, line_no) or
     (topic, partition, offset) lets a later copy removal reuse this
-    partitioning instead of shuffling again; a unique key (such as seq) avoids
-    the local sort that makes round-robin spreading repeatable. Filters and
-    column pruning still reach the scan below the exchange.
+    partitioning instead of shuffling again, and a unique key (such as seq)
+    avoids the local sort that makes round-robin spreading repeatable. With a
+    key the partition count is left to adaptive execution, which keeps
+    partitions small enough to use the cores without making thousands of
+    empty tasks on a large cluster. Filters and column pruning still reach
+    the scan below the exchange.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
         return df
-    return df.repartition(want, *key) if key else df.repartition(want)
+    return df.repartition(*key) if key else df.repartition(want)
 
 
 def once(df: DataFrame) -> DataFrame:
