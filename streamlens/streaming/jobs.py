@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from streamlens.functions.readings import reading_record_text
 from streamlens.operators import messages as mops
 from streamlens.operators.readings import classify_lines
 from streamlens.operators.text import labelled_text, running_word_count, tokenize
@@ -447,7 +446,3 @@ def wall_clock_window_count_stream(records: DataFrame, table: str, checkpoint: s
 
     return _start_batches(counts, commit, checkpoint, trigger, mode="update")
 
-
-def record_text(readings: DataFrame) -> DataFrame:
-    """Readings rendered as record text (seq, text)."""
-    return readings.select("seq", reading_record_text("id", "ts_ms", "temperature").alias("text"))
