@@ -5,12 +5,14 @@ one task, so a sensor or word holding a third of the rows becomes a single
 straggler task. ``running_aggregates`` computes the same values as a
 two-level parallel prefix scan:
 
-1. The first order column is cut into ``n`` ranges at approximate quantiles
-   (``approxQuantile``; only the ``n - 1`` split points reach the driver),
-   and ``Bucketizer`` assigns every row its range. A block is a (key, range)
-   pair, so a hot key is spread over up to ``n`` blocks of bounded size. The
-   assignment is a pure function of the row, so every branch of the plan and
-   every retried task sees the same blocks.
+1. The order is cut into ``n`` ranges at approximate quantiles (of the
+   first order column with ``approxQuantile`` and ``Bucketizer``, or of the
+   leading order columns as tuples, from a bounded sample, with a balanced
+   tree of comparisons); only the ``n - 1`` boundaries are kept on the
+   driver. A block is a (key, range) pair, so a hot key is spread over up to
+   ``n`` blocks of bounded size. The assignment is a pure function of the
+   row, so every branch of the plan and every retried task sees the same
+   blocks.
 2. Each block runs its local window in its own task.
 3. A per-block summary (one row per block) is scanned across the key's
    blocks to give each block its carry-in.
@@ -85,23 +87,73 @@ def _order_value(df: DataFrame, column: str) -> Column:
     return c.cast("double")
 
 
-def _with_blocks(df: DataFrame, column: str, n: int, name: str, split_source: DataFrame | None) -> DataFrame:
-    """Add ``name``: the index of the quantile range of ``column`` holding each row."""
+SAMPLE_ROWS_PER_BLOCK = 64
+
+
+def _with_blocks(df: DataFrame, order: Sequence[str], n: int, name: str, split_source: DataFrame | None) -> DataFrame:
+    """Add ``name``: the index of the range of the order holding each row.
+
+    Ranges are cut at approximate quantiles of the order: of its first column
+    when that is the only one (``approxQuantile`` and ``Bucketizer``), else of
+    the leading order columns that ``split_source`` has, as whole tuples (a
+    bounded sample, about 64 rows per block, reaches the driver). Ties of a
+    boundary tuple go right, so every range is contiguous in the full order.
+    """
+    source = df if split_source is None else split_source
+    leading = []
+    for c in order:
+        if c not in source.columns:
+            break
+        leading.append(c)
+    if n <= 1 or not leading:
+        return df.withColumn(name, F.lit(0))
+    if len(leading) == 1:
+        return _bucketize(df, leading[0], n, name, source)
+    return _tuple_ranges(df, leading, n, name, source)
+
+
+def _bucketize(df: DataFrame, column: str, n: int, name: str, source: DataFrame) -> DataFrame:
     x = "__order_x"
-    src = df.withColumn(x, _order_value(df, column))
-    splits: list[float] = []
-    if n > 1:
-        probe = src if split_source is None else split_source.select(_order_value(split_source, column).alias(x))
-        qs = probe.approxQuantile(x, [i / n for i in range(1, n)], 1.0 / (4 * n))
-        splits = sorted({q for q in qs if math.isfinite(q)})
-    if not splits:
-        return src.drop(x).withColumn(name, F.lit(0))
-    bucketizer = Bucketizer(
-        splits=[-math.inf, *splits, math.inf], inputCol=x, outputCol=name, handleInvalid="keep"
+    qs = source.select(_order_value(source, column).alias(x)).approxQuantile(
+        x, [i / n for i in range(1, n)], 1.0 / (4 * n)
     )
+    splits = sorted({q for q in qs if math.isfinite(q)})
+    if not splits:
+        return df.withColumn(name, F.lit(0))
+    bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol=x, outputCol=name, handleInvalid="keep")
+    src = df.withColumn(x, _order_value(df, column))
     return bucketizer.transform(src).withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(-1))).drop(x)
 
 
+def _tuple_ranges(df: DataFrame, columns: list[str], n: int, name: str, source: DataFrame) -> DataFrame:
+    not_null = F.lit(True)
+    for c in columns:
+        not_null = not_null & F.col(c).isNotNull()
+    picked = source.select(*columns).where(not_null)
+    total = picked.count()
+    if total == 0:
+        return df.withColumn(name, F.lit(0))
+    fraction = min(1.0, SAMPLE_ROWS_PER_BLOCK * n / total)
+    sample = sorted(tuple(r) for r in picked.sample(fraction=fraction, seed=17).collect())
+    if not sample:
+        return df.withColumn(name, F.lit(0))
+    bounds = sorted({sample[(i * len(sample)) // n] for i in range(1, n)})
+    types = {f.name: f.dataType for f in df.schema.fields}
+    key = F.struct(*[F.col(c) for c in columns])
+
+    def literal(t):
+        return F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(columns, t)])
+
+    def tree(lo: int, hi: int):
+        # Blocks lo..hi; bounds[i] is the first tuple of block i + 1.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(key < literal(bounds[mid - 1]), tree(lo, mid - 1)).otherwise(tree(mid, hi))
+
+    return df.withColumn(name, tree(0, len(bounds)))
+
+
 def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
@@ -113,10 +165,10 @@ def running_aggregates(
     """Add one column per spec holding its running value in ``order`` within ``keys``.
 
     Every input row is kept, with its columns unchanged. ``keys`` may be empty
-    for a single global order. The block split points are approximate
-    quantiles of the first order column, taken from ``split_source`` when
-    given (any cheap frame with that column, such as the raw input scan, so
-    that an expensive ``df`` is not computed an extra time), else from ``df``.
+    for a single global order. The block boundaries are approximate
+    quantiles of the order, taken from ``split_source`` when given (any cheap
+    frame with the leading order columns, such as the raw input scan, so that
+    an expensive ``df`` is not computed an extra time), else from ``df``.
     """
     keys = list(keys)
     order = list(order)
@@ -127,7 +179,7 @@ def running_aggregates(
     # aggregates in a hash map; several columns need a struct ordering.
     order_struct = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
 
-    staged = _with_blocks(df, order[0], n, blk, split_source)
+    staged = _with_blocks(df, order, n, blk, split_source)
 
     w = Window.partitionBy(*keys, blk).orderBy(*order_cols)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -107,3 +107,28 @@ def test_hot_key_is_spread_over_blocks(spark):
     hot_blocks = sizes.where(F.col("k") == "hot").count()
     assert hot_blocks >= blocks - 1
     assert largest <= 2 * (n_rows / 2) / blocks
+
+
+def test_hot_key_is_spread_when_the_first_order_column_is_constant(spark):
+    from pyspark.sql import functions as F
+
+    from streamlens.operators.scan import _with_blocks
+
+    n_rows, blocks = 40_000, 8
+    # Made-up rows: every row shares the first order column, and one key holds half the rows.
+    df = spark.range(n_rows).select(
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise((F.col("id") % 300).cast("string")).alias("k"),
+        F.lit("same-file").alias("f"),
+        (F.col("id") * 13 % n_rows).alias("line"),
+    )
+    sizes = _with_blocks(df, ["f", "line"], blocks, "__blk", None).groupBy("k", "__blk").count()
+    assert sizes.where(F.col("k") == "hot").count() >= blocks - 1
+    assert sizes.agg(F.max("count")).first()[0] <= 2 * (n_rows / 2) / blocks
+    specs = [Running("c", "count"), Running("p", "previous", "line")]
+    got = {(r.k, r.line): (r.c, r.p) for r in running_aggregates(df, ["k"], ["f", "line"], specs, blocks=blocks).collect()}
+    by_key = {}
+    for r in df.collect():
+        by_key.setdefault(r.k, []).append(r.line)
+    for k, lines in by_key.items():
+        for i, line in enumerate(sorted(lines)):
+            assert got[(k, line)] == (i + 1, sorted(lines)[i - 1] if i else None)
