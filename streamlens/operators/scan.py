@@ -88,16 +88,21 @@ def _order_value(df: DataFrame, column: str) -> Column:
 
 
 SAMPLE_ROWS_PER_BLOCK = 64
+# Order column types that map to a double without losing their order.
+_NUMERIC_ORDER_TYPES = {
+    "byte", "short", "integer", "long", "float", "double", "decimal", "timestamp", "timestamp_ntz", "date"
+}
 
 
 def _with_blocks(df: DataFrame, order: Sequence[str], n: int, name: str, split_source: DataFrame | None) -> DataFrame:
     """Add ``name``: the index of the range of the order holding each row.
 
-    Ranges are cut at approximate quantiles of the order: of its first column
-    when that is the only one (``approxQuantile`` and ``Bucketizer``), else of
-    the leading order columns that ``split_source`` has, as whole tuples (a
+    Ranges are cut at approximate quantiles of the order's first column
+    (``approxQuantile`` and ``Bucketizer``). When that column has too few
+    distinct quantiles and the order has more columns, the leading order
+    columns that ``split_source`` has are cut as whole tuples instead (a
     bounded sample, about 64 rows per block, reaches the driver). Ties of a
-    boundary tuple go right, so every range is contiguous in the full order.
+    boundary go right, so every range is contiguous in the full order.
     """
     source = df if split_source is None else split_source
     leading = []
@@ -107,19 +112,27 @@ def _with_blocks(df: DataFrame, order: Sequence[str], n: int, name: str, split_s
         leading.append(c)
     if n <= 1 or not leading:
         return df.withColumn(name, F.lit(0))
-    if len(leading) == 1:
-        return _bucketize(df, leading[0], n, name, source)
+    numeric = source.schema[leading[0]].dataType.typeName() in _NUMERIC_ORDER_TYPES
+    if numeric:
+        splits = _first_column_splits(source, leading[0], n)
+        if len(leading) == 1 or len(splits) >= (n - 1) // 2:
+            return _bucketize(df, leading[0], splits, name)
+    # The first column barely varies (for example one large file): cut whole order tuples instead.
     return _tuple_ranges(df, leading, n, name, source)
 
 
-def _bucketize(df: DataFrame, column: str, n: int, name: str, source: DataFrame) -> DataFrame:
+def _first_column_splits(source: DataFrame, column: str, n: int) -> list[float]:
     x = "__order_x"
     qs = source.select(_order_value(source, column).alias(x)).approxQuantile(
         x, [i / n for i in range(1, n)], 1.0 / (4 * n)
     )
-    splits = sorted({q for q in qs if math.isfinite(q)})
+    return sorted({q for q in qs if math.isfinite(q)})
+
+
+def _bucketize(df: DataFrame, column: str, splits: list[float], name: str) -> DataFrame:
     if not splits:
         return df.withColumn(name, F.lit(0))
+    x = "__order_x"
     bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol=x, outputCol=name, handleInvalid="keep")
     src = df.withColumn(x, _order_value(df, column))
     return bucketizer.transform(src).withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(-1))).drop(x)
