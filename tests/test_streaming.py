@@ -176,3 +176,23 @@ def test_committed_batch_output_is_written_once(spark, scratch):
     assert tables.is_committed(spark, folder)
     tables.write_batch_output(replay, folder)
     assert rows(spark.read.parquet(f"{scratch}/out"), "n", "s", "batch_id") == [(1, "a", 0)]
+
+
+def test_text_watcher_takes_new_files_after_a_restart(spark, scratch):
+    root = f"{scratch}/landing"
+    os.makedirs(root, exist_ok=True)
+    with open(f"{root}/a.txt", "w", newline="") as f:
+        f.write("one two\ntwo\n")
+
+    def run():
+        q = (watch_text_files(spark, root).writeStream.format("parquet")
+             .option("checkpointLocation", f"{scratch}/chk").trigger(availableNow=True).start(f"{scratch}/lines"))
+        q.awaitTermination()
+        assert q.exception() is None
+
+    run()
+    with open(f"{root}/b.txt", "w", newline="") as f:
+        f.write("three\r\n\n")
+    run()
+    got = rows(spark.read.parquet(f"{scratch}/lines"), "file", "line_no", "value")
+    assert got == [("a.txt", 1, "one two"), ("a.txt", 2, "two"), ("b.txt", 1, "three\r"), ("b.txt", 2, "")]
