@@ -196,3 +196,18 @@ def test_text_watcher_takes_new_files_after_a_restart(spark, scratch):
     run()
     got = rows(spark.read.parquet(f"{scratch}/lines"), "file", "line_no", "value")
     assert got == [("a.txt", 1, "one two"), ("a.txt", 2, "two"), ("b.txt", 1, "three\r"), ("b.txt", 2, "")]
+
+
+def test_stateful_jobs_run_on_the_rocksdb_state_store(spark, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        data = _mixed_readings()
+        folder = f"{scratch}/rocks"
+        _run_in_steps(spark, _gateway_rows(spark, data), "seq", 2, folder,
+                      lambda s: jobs.count_blocks_stream(s, f"{folder}/out", f"{folder}/chk", size=3))
+    finally:
+        spark.conf.set(key, before)
+    expected = windows.count_blocks(spark.createDataFrame(data, READINGS_SCHEMA), 3)
+    assert rows(spark.read.parquet(f"{folder}/out")) == rows(expected)
