@@ -50,6 +50,16 @@ def powers(base: int, n: int) -> np.ndarray:
     return _POWERS[base][:n]
 
 
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A rolling 64-bit hash of every run of ``size`` bytes."""
+    n = len(data)
+    if n < size:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_BYTE[data] * powers(_BASE, n), out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * powers(pow(_BASE, -1, 2**64), n)[: n - size + 1])
+
+
 @dataclass
 class Words:
     """Words of consecutive texts of a batch: text ``i`` owns words ``first[i]`` to ``first[i + 1]``."""
