@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm.frames import read
+from streamlens.llm import toxicity
 from streamlens.llm.bpe import encode_and_decode
+from streamlens.llm.frames import read
 from streamlens.llm.mixing import mix_sources
 from streamlens.llm.sharding import shard_by_size
 
@@ -48,3 +49,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources by the weights 5, 2, 1, ... takes from each document."""
     mixed = mix_sources(read(spark, folder, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def held_out(key: str = "doc_id"):
+    """One row in five, by the checksum of its id: no model learns from its label."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is toxic, learned from labels outside the held-out fifth."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read(spark, folder, "labels").where(~held_out()))
+    scored = toxicity.score(docs, model)
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        F.size("toxic_passages").alias("n_passages"),
+    )

@@ -16,8 +16,10 @@ import pyarrow as pa
 PIECE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 3
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes between words: ASCII white space, or with it all ASCII punctuation and control characters.
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -71,16 +73,17 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
 
-    def hashes(self, lower: bool = False) -> np.ndarray:
-        """A 64-bit hash of each word; ``lower`` takes A-Z as a-z."""
+    def hashes(self, lower: bool = False, most: int = 0) -> np.ndarray:
+        """A 64-bit hash of each word; ``lower`` takes A-Z as a-z, ``most`` only so many bytes of it."""
         if not len(self.starts):
             return np.zeros(0, np.uint64)
         n = len(self.data)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum((_BYTE_LOWER if lower else _BYTE)[self.data] * powers(_BASE, n), out=sums[1:])
         inverse = powers(pow(_BASE, -1, 2**64), n)
-        size = (self.ends - self.starts).astype(np.uint64)
-        return mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts] + size)
+        ends = np.minimum(self.ends, self.starts + most) if most else self.ends
+        size = (ends - self.starts).astype(np.uint64)
+        return mix((sums[ends] - sums[self.starts]) * inverse[self.starts] + size)
 
 
 def text_pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -101,10 +104,10 @@ def text_pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = end
 
 
-def words(column: pa.Array) -> Iterator[Words]:
-    """Words of every text of a string column, piece by piece."""
+def words(column: pa.Array, between: np.ndarray = SPACE) -> Iterator[Words]:
+    """Words of every text of a string column, piece by piece; ``between`` marks the bytes that part them."""
     for row, data, offsets in text_pieces(column):
-        inside = ~_SPACE[data]
+        inside = ~between[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = True
         start = inside.copy()
