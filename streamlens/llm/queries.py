@@ -11,6 +11,8 @@ from streamlens.llm import toxicity
 from streamlens.llm.bpe import encode_and_decode
 from streamlens.llm.frames import read
 from streamlens.llm.mixing import mix_sources
+from streamlens.llm.pivot_search import top_k
+from streamlens.llm.quality import score_quality
 from streamlens.llm.sharding import shard_by_size
 
 
@@ -68,3 +70,23 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
         F.size("toxic_passages").alias("n_passages"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten other vectors with the highest inner product, for every vector whose id is divisible by 100."""
+    return top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, 10)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is of good quality, learned from labels outside the held-out fifth."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "source", "lang", "n_chars")
+    size_class = F.floor(F.log2(F.col("n_chars") + 1))
+    scored = score_quality(docs, read(spark, folder, "labels").where(~held_out()), [F.col("source"), F.col("lang"), size_class])
+    return scored.select(
+        F.col("id").alias("doc_id"),
+        held_out("id").alias("held_out"),
+        F.col("quality").alias("score"),
+        (F.col("quality") >= 0.5).cast("int").alias("predicted"),
+        "text_view",
+        "metadata_view",
+    )
