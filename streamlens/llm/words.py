@@ -137,3 +137,13 @@ def shingle_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np
             word = np.where(left > k, word, np.uint64(0))
         out = out * np.uint64(_BASE) + word
     return mix(out), begin
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` consecutive words, whichever text they belong to."""
+    n = len(hashes)
+    if n < size:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(hashes * powers(_BASE, n), out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * powers(pow(_BASE, -1, 2**64), n)[: n - size + 1])
