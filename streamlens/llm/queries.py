@@ -11,6 +11,7 @@ from streamlens.llm import toxicity
 from streamlens.llm.bpe import encode_and_decode
 from streamlens.llm.frames import read
 from streamlens.llm.mixing import mix_sources
+from streamlens.llm.near_copies import near_copy_classes
 from streamlens.llm.passages import without_repeats
 from streamlens.llm.pivot_search import top_k
 from streamlens.llm.quality import score_quality
@@ -97,3 +98,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Words left in each document when passages of 20 and more words that occur earlier are removed."""
     rest = without_repeats(read(spark, folder, "documents").select("doc_id", "text"))
     return rest.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are near copies of each other, directly or over others."""
+    classes = near_copy_classes(read(spark, folder, "documents").select("doc_id", "text"))
+    return classes.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
