@@ -4,9 +4,10 @@ A document with ``n`` shingles needs ``T = ceil(0.75 n)`` of them in common with
 lists can be left aside (DivideSkip): the near copy must be on one of the short lists. These are merged to find candidates, and the long
 lists are probed only for those.
 
-1. Documents that share too few shingles with any other are dropped. Of each document only the shingles of smallest hash are compared:
-   two documents with ``T`` common ones have a known number of them among these.
-2. Equal sets of shingles are one from here on. Each short list names as its hub the document whose shingles are the most
+1. Documents that share too few shingles with any other are dropped. At first only the shingles of smallest hash are compared:
+   two documents with ``T`` common ones have a known number of them among these. Equal sets of shingles are one from
+   here on, and for those left all shingles are compared.
+2. Each short list names as its hub the document whose shingles are the most
    common ones, which among edited copies is the one nearest to the original. Every document is compared with the hubs of its lists.
 3. Documents that aren't a near copy of the hub are searched for among all others that share the hub, in blocks of bounded size.
 4. Links join into components.
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +26,12 @@ from pyspark.sql import functions as F
 from streamlens.llm.components import components
 from streamlens.llm.frames import checkpointed, partitions
 from streamlens.llm.packed import GATHERED, pack, schema, unpack
-from streamlens.llm.words import shingle_hashes, words
+from streamlens.llm.words import mix, shingle_hashes, words
 
 #: Words of a shingle; near copies share PERCENT of the union of their shingles.
 SHINGLE, PERCENT = 5, 75
+#: The bit map that preselects documents has 2 ** MAP_BITS words of 64 bits, 8 MB whatever the number of documents.
+MAP_BITS = 20
 #: Shingles that the documents, and the searching ones, of one block hold together.
 BLOCK = 1 << 18
 
@@ -50,13 +54,14 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(hashes[a:b])
 
 
-def shared_counts(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``id, n, shared``: shingles of each document, and how many of its compared ones another document compares too."""
+def shared_counts(docs: DataFrame, key: str, text: str, whole: bool = False) -> DataFrame:
+    """``id, n, mark, shared``: shingles of each document, a hash of their set, and how many of its compared shingles another
+    document compares too. ``whole`` compares all shingles."""
     buckets = partitions(docs)
-    names = ["hash", "doc", "counted", "own", "size", "met"]
+    names = ["hash", "doc", "counted", "own", "size", "mark", "met"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, ids, sizes, total = [], [], [], 0
+        held, ids, sizes, marks, total = [], [], [], [], 0
 
         def sent() -> list[pa.RecordBatch]:
             own = np.concatenate(ids)
@@ -67,9 +72,9 @@ def shared_counts(docs: DataFrame, key: str, text: str) -> DataFrame:
             met = np.bincount(doc[several], minlength=len(own))
             first.sort()
             items = pack((hashes[first] % np.uint64(buckets)).astype(np.int64), {"hash": hashes[first], "doc": own[doc[first]], "counted": several[first].astype(np.uint8)})
-            rows = pack(own % buckets, {"own": own, "size": np.array(sizes, np.int64), "met": met.astype(np.int64)})
+            rows = pack(own % buckets, {"own": own, "size": np.array(sizes, np.int64), "mark": np.array(marks, np.uint64), "met": met.astype(np.int64)})
             return [
-                pa.RecordBatch.from_arrays([*items.columns, *[pa.nulls(len(items), pa.binary())] * 3], ["bucket", *names]),
+                pa.RecordBatch.from_arrays([*items.columns, *[pa.nulls(len(items), pa.binary())] * 4], ["bucket", *names]),
                 pa.RecordBatch.from_arrays([rows.column(0), *[pa.nulls(len(rows), pa.binary())] * 3, *rows.columns[1:]], ["bucket", *names]),
             ]
 
@@ -77,12 +82,13 @@ def shared_counts(docs: DataFrame, key: str, text: str) -> DataFrame:
             ids.append(batch.column(0).to_numpy())
             for found in shingle_sets(batch.column(1)):
                 n = len(found)
-                held.append(found[: n - needed(n) + _depth(n)] if n else found)
+                held.append(found if whole or not n else found[: n - needed(n) + _depth(n)])
                 sizes.append(n)
+                marks.append(mix(found).sum(dtype=np.uint64))
                 total += len(held[-1])
             if total >= GATHERED:
                 yield from sent()
-                held, ids, sizes, total = [], [], [], 0
+                held, ids, sizes, marks, total = [], [], [], [], 0
         if held:
             yield from sent()
 
@@ -90,15 +96,38 @@ def shared_counts(docs: DataFrame, key: str, text: str) -> DataFrame:
         hashes, doc, counted = (unpack(table, f, k) for f, k in zip(names, ("u8", "i8", "u1")))
         _, which, count = np.unique(hashes, return_inverse=True, return_counts=True)
         found, times = np.unique(doc[(count[which] > 1) & (counted == 0)], return_counts=True)
-        own, size, met = (unpack(table, f, "i8") for f in names[3:])
-        return pa.table({"id": np.concatenate((own, found)), "n": np.concatenate((size, np.zeros(len(found), np.int64))), "shared": np.concatenate((met, times))})
+        own, size, mark, met = (unpack(table, f, "i8") for f in names[3:])
+        none = pa.nulls(len(found), pa.int64())
+        return pa.table(
+            {"id": np.concatenate((own, found)), "n": pa.chunked_array([size, none]), "mark": pa.chunked_array([mark, none]), "shared": np.concatenate((met, times))}
+        )
 
     read = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text)
-    parts = read.mapInArrow(cut, schema(names)).groupBy("bucket").applyInArrow(meet, "id long, n long, shared long")
-    return parts.groupBy("id").agg(F.max("n").alias("n"), F.sum("shared").alias("shared"))
+    parts = read.mapInArrow(cut, schema(names)).groupBy("bucket").applyInArrow(meet, "id long, n long, mark long, shared long")
+    return parts.groupBy("id").agg(F.max("n").alias("n"), F.max("mark").alias("mark"), F.sum("shared").alias("shared"))
 
 
-def _sets(docs: DataFrame, key: str, text: str) -> DataFrame:
+def texts_of(docs: DataFrame, key: str, text: str, ids: DataFrame) -> DataFrame:
+    """``id, text`` of the documents that ``ids`` lists, once each.
+
+    A bit map of fixed size over hashed ids stops most other texts before they are shuffled; the join decides.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(64 << MAP_BITS))
+    words = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {64 << MAP_BITS}) & 63 as int))")).alias("bits")).toPandas()
+    table = np.zeros(1 << MAP_BITS, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def may_be(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    read = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    return read.where(may_be(place)).join(ids, "id", "left_semi").dropDuplicates(["id"])
+
+
+def _sets(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shingle_sets(batch.column(1)))
@@ -106,7 +135,7 @@ def _sets(docs: DataFrame, key: str, text: str) -> DataFrame:
             items = pa.array(np.concatenate(found).view(np.int64)) if found else pa.array([], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items)], ["id", "shingles"])
 
-    return docs.select(F.col(key).cast("long"), text).mapInArrow(run, "id long, shingles array<long>")
+    return texts.mapInArrow(run, "id long, shingles array<long>")
 
 
 def _near(common: Column, a: Column, b: Column) -> Column:
@@ -200,12 +229,13 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     counts = checkpointed(shared_counts(docs, key, text))
     # A near copy of n shingles may have as few as PERCENT of them, and then as few in common among the compared ones.
-    passed = counts.where((F.col("n") > 0) & (F.col("shared") >= 1 + F.floor(F.ceil(PERCENT * F.col("n") / 100) / 10))).select("id")
-    left = docs.join(passed, F.col(key).cast("long") == F.col("id"), "left_semi")
-    sets = checkpointed(_sets(left, key, text).dropDuplicates(["id"]).withColumn("mark", F.struct(F.size("shingles"), F.xxhash64("shingles"), F.hash("shingles"))))
-    alike = sets.groupBy("mark").agg(F.min("id").alias("first"))
-    member = checkpointed(sets.select("id", "mark").join(alike, "mark").select("id", "first"))
-    distinct = sets.select("id", "shingles").join(member.where("id = first").select("id"), "id")
-    joined = components(near_copy_links(distinct))
+    enough = 1 + F.floor(F.ceil(PERCENT * F.col("n") / 100) / 10)
+    passed = counts.where((F.col("n") > 0) & (F.col("shared") >= enough)).select("id", "n", "mark")
+    alike = passed.groupBy("n", "mark").agg(F.min("id").alias("first"))
+    member = checkpointed(passed.join(alike, ["n", "mark"]).select("id", "first"))
+    distinct = texts_of(docs, key, text, member.where("id = first").select("id"))
+    left = checkpointed(shared_counts(distinct, "id", "text", whole=True).where(F.col("shared") >= F.ceil(PERCENT * F.col("n") / 100)).select("id"))
+    sets = checkpointed(_sets(texts_of(docs, key, text, left)))
+    joined = components(near_copy_links(sets))
     found = member.join(joined, F.col("first") == F.col("node"), "left").select("id", F.coalesce("component", "first").alias("component"))
     return counts.join(found, "id", "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"))
