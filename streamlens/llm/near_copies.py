@@ -96,15 +96,23 @@ def shared_counts(docs: DataFrame, key: str, text: str, whole: bool = False) ->
         hashes, doc, counted = (unpack(table, f, k) for f, k in zip(names, ("u8", "i8", "u1")))
         _, which, count = np.unique(hashes, return_inverse=True, return_counts=True)
         found, times = np.unique(doc[(count[which] > 1) & (counted == 0)], return_counts=True)
+        # Counts go on to the bucket of their document; only a document's own row has a size and a mark.
+        own = [unpack(table, f, "i8") for f in names[3:]]
+        counts = found, np.full(len(found), -1), np.zeros(len(found), np.int64), times.astype(np.int64)
+        joined = dict(zip(names[3:], map(np.concatenate, zip(own, counts))))
+        return pa.Table.from_batches([pack(joined["own"] % buckets, joined)])
+
+    def total(table: pa.Table) -> pa.Table:
         own, size, mark, met = (unpack(table, f, "i8") for f in names[3:])
-        none = pa.nulls(len(found), pa.int64())
-        return pa.table(
-            {"id": np.concatenate((own, found)), "n": pa.chunked_array([size, none]), "mark": pa.chunked_array([mark, none]), "shared": np.concatenate((met, times))}
-        )
+        ids, which = np.unique(own, return_inverse=True)
+        sums, facts = np.zeros(len(ids), np.int64), np.zeros((2, len(ids)), np.int64)
+        np.add.at(sums, which, met)
+        facts[:, which[size >= 0]] = size[size >= 0], mark[size >= 0]
+        return pa.table({"id": ids, "n": facts[0], "mark": facts[1], "shared": sums})
 
     read = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text)
-    parts = read.mapInArrow(cut, schema(names)).groupBy("bucket").applyInArrow(meet, "id long, n long, mark long, shared long")
-    return parts.groupBy("id").agg(F.max("n").alias("n"), F.max("mark").alias("mark"), F.sum("shared").alias("shared"))
+    met = read.mapInArrow(cut, schema(names)).groupBy("bucket").applyInArrow(meet, schema(names[3:]))
+    return met.groupBy("bucket").applyInArrow(total, "id long, n long, mark long, shared long")
 
 
 def texts_of(docs: DataFrame, key: str, text: str, ids: DataFrame) -> DataFrame:
