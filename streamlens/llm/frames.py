@@ -5,7 +5,13 @@ from __future__ import annotations
 import re
 import tempfile
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: The bit map that preselects texts has 2 ** MAP_BITS words of 64 bits, 8 MB whatever the number of texts.
+MAP_BITS = 20
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +36,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions, which its owner sizes to the data."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows ``id, text`` whose id is in ``ids``, one for each id.
+
+    A bit map of fixed size over hashed ids stops most other texts before they are shuffled; the join decides.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(64 << MAP_BITS))
+    words = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {64 << MAP_BITS}) & 63 as int))")).alias("bits")).toPandas()
+    table = np.zeros(1 << MAP_BITS, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def may_be(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return texts.where(may_be(place)).groupBy("id").agg(F.min("text").alias("text")).join(ids, "id", "left_semi")

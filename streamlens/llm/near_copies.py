@@ -18,20 +18,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import components
-from streamlens.llm.frames import checkpointed, partitions
+from streamlens.llm.frames import checkpointed, partitions, texts_of
 from streamlens.llm.packed import GATHERED, pack, schema, unpack
 from streamlens.llm.words import mix, shingle_hashes, words
 
 #: Words of a shingle; near copies share PERCENT of the union of their shingles.
 SHINGLE, PERCENT = 5, 75
-#: The bit map that preselects documents has 2 ** MAP_BITS words of 64 bits, 8 MB whatever the number of documents.
-MAP_BITS = 20
 #: Shingles that the documents, and the searching ones, of one block hold together.
 BLOCK = 1 << 18
 
@@ -115,26 +112,6 @@ def shared_counts(docs: DataFrame, key: str, text: str, whole: bool = False) ->
     return met.groupBy("bucket").applyInArrow(total, "id long, n long, mark long, shared long")
 
 
-def texts_of(docs: DataFrame, key: str, text: str, ids: DataFrame) -> DataFrame:
-    """``id, text`` of the documents that ``ids`` lists, once each.
-
-    A bit map of fixed size over hashed ids stops most other texts before they are shuffled; the join decides.
-    """
-    place = F.pmod(F.xxhash64("id"), F.lit(64 << MAP_BITS))
-    words = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {64 << MAP_BITS}) & 63 as int))")).alias("bits")).toPandas()
-    table = np.zeros(1 << MAP_BITS, np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-
-    @F.pandas_udf("boolean")
-    def may_be(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
-
-    read = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    return read.where(may_be(place)).join(ids, "id", "left_semi").dropDuplicates(["id"])
-
-
 def _sets(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -236,14 +213,15 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     linked with nothing. Rows without an id are left out, and rows of one id count as one document with the text of any.
     """
     counts = checkpointed(shared_counts(docs, key, text))
+    named = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     # A near copy of n shingles may have as few as PERCENT of them, and then as few in common among the compared ones.
     enough = 1 + F.floor(F.ceil(PERCENT * F.col("n") / 100) / 10)
     passed = counts.where((F.col("n") > 0) & (F.col("shared") >= enough)).select("id", "n", "mark")
     alike = passed.groupBy("n", "mark").agg(F.min("id").alias("first"))
     member = checkpointed(passed.join(alike, ["n", "mark"]).select("id", "first"))
-    distinct = texts_of(docs, key, text, member.where("id = first").select("id"))
+    distinct = texts_of(named, member.where("id = first").select("id"))
     left = checkpointed(shared_counts(distinct, "id", "text", whole=True).where(F.col("shared") >= F.ceil(PERCENT * F.col("n") / 100)).select("id"))
-    sets = checkpointed(_sets(texts_of(docs, key, text, left)))
+    sets = checkpointed(_sets(texts_of(named, left)))
     joined = components(near_copy_links(sets))
     found = member.join(joined, F.col("first") == F.col("node"), "left").select("id", F.coalesce("component", "first").alias("component"))
     return counts.join(found, "id", "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streamlens.llm import toxicity
 from streamlens.llm.bpe import encode_and_decode
 from streamlens.llm.frames import read
+from streamlens.llm.lines import without_repeated_lines
 from streamlens.llm.mixing import mix_sources
 from streamlens.llm.near_copies import near_copy_classes
 from streamlens.llm.passages import without_repeats
@@ -104,3 +105,8 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are near copies of each other, directly or over others."""
     classes = near_copy_classes(read(spark, folder, "documents").select("doc_id", "text"))
     return classes.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts of all documents without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
+    return without_repeated_lines(read(spark, folder, "documents").select("doc_id", "text"))
