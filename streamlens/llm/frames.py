@@ -19,17 +19,23 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df``, computed once and kept in the folder of ``spark.checkpoint.dir``, which all executors share.
+def shared_folder(spark: SparkSession) -> str:
+    """This session's folder under ``spark.checkpoint.dir``, which all executors share.
 
-    What is written there outlives executors. A session of one machine without such a folder gets a
-    temporary one; a cluster without one is an error, since its machines don't see each other's disks.
+    A session of one machine without such a folder gets a temporary one; a cluster without one is an error, since its machines
+    don't see each other's disks.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         if not re.match(r"local(\[|$)", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="streamlens-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in the shared folder, where it outlives executors."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
