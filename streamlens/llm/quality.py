@@ -43,8 +43,9 @@ def _evidence(batch: pa.RecordBatch, pairs: np.ndarray, values: np.ndarray) -> n
     for row, data, offsets in text_pieces(batch.column(1)):
         if len(data) > 1:
             sums = np.concatenate(([0.0], np.cumsum(pairs[data[:-1].astype(np.int64) * 256 + data[1:]])))
-            ends = np.maximum(offsets[1:] - 1, offsets[:-1])
-            starts = np.minimum(offsets[:-1], len(sums) - 1)
+            # A text of less than two bytes has no pair; at the end of the data it has no place among the sums either.
+            starts = np.minimum(offsets[:-1], len(data) - 1)
+            ends = np.maximum(offsets[1:] - 1, starts)
             out[row : row + len(ends), 0] = (sums[ends] - sums[starts]) / np.maximum(1, ends - starts)
     for column in batch.columns[2:]:
         out[:, 1] += values[column.to_numpy()]
