@@ -19,9 +19,12 @@ DAY_MS = 86_400_000
 
 
 def window_start(ts_ms: str | Column, size_ms: int) -> Column:
-    """Start of the tumbling window of ``size_ms`` holding ``ts_ms`` (floor, also for negative times)."""
+    """Start of the tumbling window of ``size_ms`` holding ``ts_ms`` (floor, also for negative times).
+
+    A start or end beyond 64 bits is null; the reading still counts.
+    """
     t = F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms
-    return t - F.pmod(t, F.lit(size_ms))
+    return F.try_subtract(t, F.pmod(t, F.lit(size_ms)))
 
 
 def tumbling_counts(
@@ -32,7 +35,7 @@ def tumbling_counts(
         readings.where(F.col(ts).isNotNull())
         .groupBy(key, window_start(ts, size_ms).alias("window_start_ms"))
         .agg(F.count(F.lit(1)).alias("cnt"))
-        .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
+        .withColumn("window_end_ms", F.try_add("window_start_ms", F.lit(size_ms)))
     )
     if end_only:
         return counted.select(key, "window_end_ms", "cnt")
@@ -95,8 +98,8 @@ def window_stats(readings: DataFrame, size_ms: int, key: str = "id", threshold:
 
 def daily_summary(readings: DataFrame, key: str = "id", threshold: float = 50.0) -> DataFrame:
     """Per key and UTC day of ts_ms: cnt, cnt_high, min/max/avg temperature."""
-    day_no = (F.col("ts_ms") - F.pmod("ts_ms", F.lit(DAY_MS))) / F.lit(DAY_MS)
-    return readings.groupBy(key, F.date_from_unix_date(day_no.cast("int")).alias("day")).agg(
+    day_no = window_start("ts_ms", DAY_MS) / F.lit(DAY_MS)
+    return readings.groupBy(key, F.date_from_unix_date(day_no.try_cast("int")).alias("day")).agg(
         F.count(F.lit(1)).alias("cnt"),
         F.count_if(is_high("temperature", threshold)).alias("cnt_high"),
         F.min("temperature").alias("min_temperature"),

@@ -32,7 +32,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from streamlens.operators import messages as mops
 from streamlens.operators.readings import classify_lines
 from streamlens.operators.text import labelled_text, running_word_count, tokenize
-from streamlens.operators.windows import DAY_MS
+from streamlens.operators.windows import DAY_MS, window_start
 from streamlens.streaming import state as st
 from streamlens.streaming import tables
 
@@ -185,24 +185,27 @@ def arrival_window_count_stream(lines: DataFrame, output: str, quarantine: str,
 
 
 def reading_landing_stream(lines: DataFrame, landed: str, quarantine: str, checkpoint: str,
-                           trigger: dict | None = None, delay: str = "1 hour") -> StreamingQuery:
+                           trigger: dict | None = None) -> StreamingQuery:
     """Land valid reading lines into a table partitioned by event_date; quarantine the rest.
 
+    Each line lands once, however late its file arrives or is picked up again: lines that an earlier
+    micro-batch wrote to either output are left out.
+
     One scan feeds both outputs: each micro-batch is persisted, then written
     to ``landed/batch_id=<b>`` (partitioned by event_date) and
     ``quarantine/batch_id=<b>``; a replayed micro-batch that already
     committed writes nothing. Readers of ``landed`` see the partition columns
     batch_id and event_date, and filters on event_date prune folders.
     """
-    classified = classify_lines(distinct_lines(lines, delay))
+    classified = classify_lines(lines)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = tables.not_yet_written(batch, batch_id, ["file", "line_no"], [landed, quarantine]).persist()
         try:
-            day_no = (F.col("ts_ms") - F.pmod("ts_ms", F.lit(DAY_MS))) / F.lit(DAY_MS)
+            day_no = window_start("ts_ms", DAY_MS) / F.lit(DAY_MS)
             good = batch.where(F.col("reject_reason").isNull()).select(
                 "file", "line_no", "id", "ts_ms", "temperature",
-                F.date_from_unix_date(day_no.cast("int")).alias("event_date"),
+                F.date_from_unix_date(day_no.try_cast("int")).alias("event_date"),
             )
             bad = batch.where(F.col("reject_reason").isNotNull()).select(
                 "file", "line_no", "value", F.col("reject_reason").alias("reason")
@@ -366,17 +369,19 @@ def alerts_stream(records: DataFrame, sink_path: str | None, checkpoint: str, tr
 
 
 def message_landing_stream(records: DataFrame, landed: str, quarantine: str, checkpoint: str,
-                           trigger: dict | None = None, delay: str = "1 day") -> StreamingQuery:
+                           trigger: dict | None = None) -> StreamingQuery:
     """Land valid reading records into a typed table and quarantine the rest, once per record.
 
+    Records that an earlier micro-batch wrote to either output are left out; record times play no part in that.
+
     Landed: topic, partition, offset, record_time, id, ts_ms, temperature
     (folder batch_id=<b>); quarantine: position, text and outcome. A replayed
     micro-batch that already committed writes nothing, so nothing repeats.
     """
-    classified = mops.classify_messages(distinct_records(records, delay))
+    classified = mops.classify_messages(records)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = tables.not_yet_written(batch, batch_id, ["offset", "topic", "partition"], [landed, quarantine]).persist()
         try:
             good = batch.where(F.col("outcome") == "valid").select(
                 "topic", "partition", "offset", F.col("timestamp").alias("record_time"), "id", "ts_ms", "temperature"

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VERSION = "version"
 
@@ -67,6 +68,25 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
         return False
 
 
+def not_yet_written(batch: DataFrame, batch_id: int, keys: Sequence[str], outputs: Sequence[str]) -> DataFrame:
+    """One row for each key of ``batch`` that no earlier micro-batch wrote to any of ``outputs``.
+
+    Only the keys are read back, and of those only the range of the first one that the batch covers,
+    so that Parquet statistics skip most of what was written long ago.
+    """
+    batch = batch.dropDuplicates(list(keys))
+    low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
+    fields = T.StructType([*(batch.schema[k] for k in keys), T.StructField("batch_id", T.LongType())])
+    for path in outputs:
+        try:
+            written = batch.sparkSession.read.schema(fields).parquet(path)
+        except AnalysisException:  # nothing has been written there yet
+            continue
+        earlier = written.where((F.col("batch_id") < batch_id) & F.col(keys[0]).between(low, high))
+        batch = batch.join(earlier.select(*keys), list(keys), "left_anti")
+    return batch
+
+
 def write_batch_output(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's output to its own ``folder`` exactly once.
 

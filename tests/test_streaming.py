@@ -2,6 +2,7 @@
 
 import math
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -211,3 +212,37 @@ def test_stateful_jobs_run_on_the_rocksdb_state_store(spark, scratch):
         spark.conf.set(key, before)
     expected = windows.count_blocks(spark.createDataFrame(data, READINGS_SCHEMA), 3)
     assert rows(spark.read.parquet(f"{folder}/out")) == rows(expected)
+
+
+def _land(spark, steps, schema, start, scratch):
+    """Run ``start`` once after each step's rows arrive; every run after the first is a restart."""
+    for i, step in enumerate(steps):
+        spark.createDataFrame(step, schema).write.parquet(f"{scratch}/in/step-{i}")
+        start(watch_table_files(spark, f"{scratch}/in", spark.createDataFrame([], schema).schema)).awaitTermination()
+
+
+def test_landing_keeps_late_files_and_extreme_timestamps(spark, scratch):
+    line = "file string, line_no long, value string, file_mtime timestamp"
+    new, old = datetime(2026, 2, 9), datetime(2026, 2, 1)
+    steps = [
+        [("b", 1, "s,1000,1.5", new), ("b", 2, "a,9000000000000000000,1.0", new), ("b", 2, "a,9000000000000000000,1.0", new)],
+        [("a", 1, "s,2000,2.5", old), ("a", 2, "a,9223372036854775807,1.0", old), ("a", 3, "junk", old), ("b", 1, "s,1000,1.5", new)],
+        [("a", 3, "junk", old)],
+    ]
+    _land(spark, steps, line, lambda s: jobs.reading_landing_stream(s, f"{scratch}/ok", f"{scratch}/bad", f"{scratch}/chk"), scratch)
+    assert rows(spark.read.parquet(f"{scratch}/ok"), "file", "line_no") == [("a", 1), ("a", 2), ("b", 1), ("b", 2)]
+    assert rows(spark.read.parquet(f"{scratch}/bad"), "file", "line_no") == [("a", 3)]
+
+
+def test_message_landing_ignores_wrong_record_times(spark, scratch):
+    record = "topic string, partition int, offset long, timestamp timestamp, timestamp_type int, key binary, value binary"
+    row = lambda offset, year: ("t", 0, offset, datetime(year, 1, 1), 0, None, b"s,%d,1.5" % offset)
+    steps = [[row(5, 2030)], [row(1, 2026), row(2, 2026), row(2, 2026), row(5, 2030)], [row(1, 2026), row(9, 2020)]]
+    _land(spark, steps, record, lambda s: jobs.message_landing_stream(s, f"{scratch}/ok", f"{scratch}/bad", f"{scratch}/chk"), scratch)
+    assert rows(spark.read.parquet(f"{scratch}/ok"), "offset") == [(1,), (2,), (5,), (9,)]
+
+
+def test_windows_count_readings_of_extreme_timestamps(spark):
+    readings = spark.createDataFrame([("a", 9223372036854775807, 1.0), ("a", -9223372036854775808, 1.0), ("a", 5, 60.0)], "id string, ts_ms long, temperature double")
+    assert sum(r["cnt"] for r in windows.tumbling_counts(readings, 15_000, end_only=True).collect()) == 3
+    assert sum(r["cnt"] for r in windows.daily_summary(readings).collect()) == 3
