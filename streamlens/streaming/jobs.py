@@ -22,7 +22,7 @@ when one key can carry a large share of the stream.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,25 +62,75 @@ def _start_batches(df: DataFrame, fn, checkpoint: str, trigger: dict | None, mod
     return w.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
-def distinct_lines(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop repeated pick-ups of a (file, line_no); copies share their file_mtime.
+LINE = ("file", "line_no")
+RECORD = ("offset", "topic", "partition")
 
-    State is kept for ``delay`` of file arrival time, then expired.
+
+def _start_once(rows: DataFrame, keys: Sequence[str], write: Callable[[DataFrame, int], None], checkpoint: str,
+                trigger: dict | None) -> StreamingQuery:
+    """Call ``write(new rows, batch_id)`` for each micro-batch, with every key once, however late or often it arrives.
+
+    The keys taken so far are kept under ``<checkpoint>/taken``; a replayed micro-batch is compared only with earlier ones.
     """
-    return lines.withWatermark("file_mtime", delay).dropDuplicatesWithinWatermark(["file", "line_no"])
+    taken = f"{checkpoint.rstrip('/')}/taken"
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        new = tables.not_yet_written(batch, batch_id, keys, [taken]).persist()
+        try:
+            write(new, batch_id)
+            tables.write_batch_output(new.select(*keys), f"{taken}/batch_id={batch_id}")
+        finally:
+            new.unpersist()
+
+    return _start_batches(rows, commit, checkpoint, trigger)
+
+
+def _send(df: DataFrame, batch_id: int, path: str | None, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Write a micro-batch to its folder under ``path``, or to a sink without a path, such as a topic."""
+    if path is None:
+        df.write.format(fmt).options(**(options or {})).save()
+    else:
+        tables.write_batch_output(df, f"{path.rstrip('/')}/batch_id={batch_id}", fmt=fmt, options=options)
+
 
+def _count_windows(items: DataFrame, arrived: DataFrame, batch_id: int, keys: Sequence[str], size: str, delay: str, output: str, late: str,
+                   checkpoint: str) -> None:
+    """Count ``items`` per key and tumbling window of ``file_mtime``, and write each window once it closes.
 
-def distinct_records(records: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop redelivered copies of one (topic, partition, offset); copies share their timestamp."""
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    A window closes when one of the lines ``arrived`` is ``delay`` past its end. Counts of items that come after that go to ``late``, so that
+    both outputs together count every item. Output rows: window_start, window_end, keys and cnt.
+    """
+    spark, root = items.sparkSession, checkpoint.rstrip("/")
+    earlier = tables.read_batches(spark, f"{root}/arrivals", "latest long", below=batch_id)
+    before = earlier.agg(F.max("latest")).first()[0] if earlier is not None else None
+    here = arrived.agg(F.max(F.unix_micros(F.col("file_mtime").cast("timestamp")))).first()[0]
+    now = max((t for t in (before, here) if t is not None), default=None)
+    tables.write_batch_output(spark.range(1).select(F.lit(now).cast("long").alias("latest")), f"{root}/arrivals/batch_id={batch_id}")
+
+    def closed(arrival: int | None):
+        if arrival is None:
+            return F.lit(False)
+        return F.col("window_end") <= F.timestamp_micros(F.lit(arrival)) - F.expr(f"INTERVAL {delay}")
+
+    counts = items.groupBy(F.window(F.col("file_mtime").cast("timestamp"), size).alias("w"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
+    counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "cnt")
+    counts = counts.persist()
+    try:
+        _send(counts.where(closed(before)), batch_id, late)
+        _send(counts.where(~closed(before)), batch_id, f"{root}/window_counts")
+    finally:
+        counts.unpersist()
+    parts = tables.read_batches(spark, f"{root}/window_counts", counts.schema, below=batch_id + 1)
+    done = parts.where(closed(now) & ~closed(before)).groupBy("window_start", "window_end", *keys).agg(F.sum("cnt").alias("cnt"))
+    _send(done, batch_id, output)
 
 
 # ---------------------------------------------------------------- text lines
 
 
 def running_word_count_stream(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
-                              label: str = "", delay: str = "1 hour") -> StreamingQuery:
-    """Every token with its running total, in file_mtime, file, line_no, pos order.
+                              label: str = "") -> StreamingQuery:
+    """Every token with its running total, in file_mtime, file, line_no, pos order within a micro-batch.
 
     Per micro-batch, the tokens are numbered per word with the skew-safe
     prefix scan (a frequent word is split over many tasks) and offset by the
@@ -91,13 +141,12 @@ def running_word_count_stream(lines: DataFrame, output: str, checkpoint: str, tr
     nothing. Totals never expire. Output rows: file, line_no, pos, word, cnt
     and text, the total as a labelled text line.
     """
-    toks = tokenize(distinct_lines(lines, delay), keep=("file", "line_no", "file_mtime"))
     totals_path = f"{checkpoint.rstrip('/')}/word_totals"
     order = ["file_mtime", "file", "line_no", "pos"]
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = tokenize(batch, keep=("file", "line_no", "file_mtime")).persist()
         try:
             local = running_word_count(batch, order, split_source=batch.select("file_mtime"))
             prior = tables.read_version(spark, totals_path, below=batch_id)
@@ -119,69 +168,66 @@ def running_word_count_stream(lines: DataFrame, output: str, checkpoint: str, tr
         finally:
             batch.unpersist()
 
-    return _start_batches(toks, commit, checkpoint, trigger)
-
+    return _start_once(lines, LINE, commit, checkpoint, trigger)
 
-def word_totals_stream(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
-                       delay: str = "1 hour") -> StreamingQuery:
-    """Keep a table of current word totals (word, cnt), upserted after every micro-batch.
 
-    Totals are a streaming aggregation in the checkpoint; each micro-batch's
-    changed totals replace their rows in the table.
-    """
-    totals = tokenize(distinct_lines(lines, delay)).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+def word_totals_stream(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a table of current word totals (word, cnt), to which every micro-batch adds the words of its new lines."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        tables.commit(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, table, ["word"], "batch_id")
+        added = tokenize(batch).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+        prior = tables.read_version(batch.sparkSession, table, below=batch_id)
+        if prior is not None:
+            added = added.unionByName(prior.select("word", "cnt")).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+        tables.write_batch_output(added, f"{table.rstrip('/')}/{tables.VERSION}={batch_id}")
 
-    return _start_batches(totals, commit, checkpoint, trigger, mode="update")
+    return _start_once(lines, LINE, commit, checkpoint, trigger)
 
 
-def windowed_word_count_stream(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+def windowed_word_count_stream(lines: DataFrame, output: str, late: str, checkpoint: str, trigger: dict | None = None,
                                size: str = "1 hour", delay: str = "1 hour") -> StreamingQuery:
-    """Word counts per tumbling window of file arrival time, each window emitted once after it closes."""
-    toks = tokenize(distinct_lines(lines, delay), keep=("file_mtime",))
-    counts = toks.groupBy(F.window("file_mtime", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("cnt"))
-    return _start(counts.select(F.col("w.start").alias("window_start"), "word", "cnt"), output, checkpoint, trigger)
+    """Word counts per tumbling window of file arrival time (window_start, window_end, word, cnt).
+
+    Each window is written to ``output`` once, after it closes; counts of lines that come later go to ``late``.
+    """
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        _count_windows(tokenize(batch, keep=("file_mtime",)), batch, batch_id, ["word"], size, delay, output, late, checkpoint)
+
+    return _start_once(lines, LINE, commit, checkpoint, trigger)
 
 
 def line_print_stream(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
-                      label: str = "", delay: str = "1 hour", fmt: str = "parquet") -> StreamingQuery:
+                      label: str = "", fmt: str = "parquet") -> StreamingQuery:
     """Every distinct line unchanged: file, line_no, text (with an optional label in front)."""
-    out = distinct_lines(lines, delay).select("file", "line_no", labelled_text("value", label).alias("text"))
-    if fmt == "text":
-        out = out.select("text")
-    return _start(out, output, checkpoint, trigger, fmt=fmt)
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        out = batch.select("file", "line_no", labelled_text("value", label).alias("text"))
+        _send(out.select("text") if fmt == "text" else out, batch_id, output, fmt)
+
+    return _start_once(lines, LINE, commit, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- reading lines
 
 
-def arrival_window_count_stream(lines: DataFrame, output: str, quarantine: str, checkpoint: str,
+def arrival_window_count_stream(lines: DataFrame, output: str, late: str, quarantine: str, checkpoint: str,
                                 trigger: dict | None = None, size: str = "15 seconds",
-                                delay: str = "1 hour") -> list[StreamingQuery]:
-    """Valid readings per id and tumbling window of arrival time (file_mtime).
-
-    Window bounds are whole milliseconds, so truncating file_mtime to the
-    millisecond never moves a line to another window. Each window's count is
-    written once, when the watermark (``delay`` behind the latest arrival)
-    passes its end. Invalid lines go, with their reason, to ``quarantine``
-    (a second query with its own checkpoint).
+                                delay: str = "1 hour") -> StreamingQuery:
+    """Valid readings per id and tumbling window of arrival time (window_start, window_end, id, cnt).
+
+    Each window is written to ``output`` once, when an arrival is ``delay`` past its end; counts of readings that come later
+    go to ``late``. Invalid lines go, with their reason, to ``quarantine``.
     """
-    classified = classify_lines(distinct_lines(lines, delay))
-    counts = (
-        classified.where(F.col("reject_reason").isNull())
-        .groupBy("id", F.window("file_mtime", size).alias("w"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .select("id", F.unix_millis("w.end").alias("window_end_ms"), "cnt")
-    )
-    rejects = classified.where(F.col("reject_reason").isNotNull()).select(
-        "file", "line_no", "value", F.col("reject_reason").alias("reason")
-    )
-    return [
-        _start(counts, output, f"{checkpoint}/counts", trigger),
-        _start(rejects, quarantine, f"{checkpoint}/rejects", trigger),
-    ]
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        classified = classify_lines(batch)
+        rejects = classified.where(F.col("reject_reason").isNotNull())
+        _send(rejects.select("file", "line_no", "value", F.col("reject_reason").alias("reason")), batch_id, quarantine)
+        valid = classified.where(F.col("reject_reason").isNull())
+        _count_windows(valid, batch, batch_id, ["id"], size, delay, output, late, checkpoint)
+
+    return _start_once(lines, LINE, commit, checkpoint, trigger)
 
 
 def reading_landing_stream(lines: DataFrame, landed: str, quarantine: str, checkpoint: str,
@@ -335,37 +381,47 @@ def count_blocks_stream(readings: DataFrame, output: str, checkpoint: str, trigg
 
 
 def message_print_stream(records: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
-                         fmt: str = "parquet", delay: str = "1 day") -> StreamingQuery:
+                         fmt: str = "parquet") -> StreamingQuery:
     """Every record's value as text (topic, partition, offset, text); keys and timestamps are not printed."""
-    out = mops.decode_utf8_value(distinct_records(records, delay))
-    if fmt == "text":
-        out = out.select(F.coalesce("text", F.lit("null")).alias("value"))
-    return _start(out, output, checkpoint, trigger, fmt=fmt)
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        out = mops.decode_utf8_value(batch)
+        _send(out.select(F.coalesce("text", F.lit("null")).alias("value")) if fmt == "text" else out, batch_id, output, fmt)
+
+    return _start_once(records, RECORD, commit, checkpoint, trigger)
 
 
-def reformat_stream(records: DataFrame, sink_path: str | None, checkpoint: str, trigger: dict | None = None,
-                    sink_format: str = "parquet", sink_options: dict[str, str] | None = None,
-                    delay: str = "1 day") -> StreamingQuery:
+def reformat_stream(records: DataFrame, sink_path: str | None, quarantine: str, checkpoint: str, trigger: dict | None = None,
+                    sink_format: str = "parquet", sink_options: dict[str, str] | None = None) -> StreamingQuery:
     """Render valid reading records as record text and write them as keyless messages.
 
-    With ``sink_format="kafka"`` (and ``kafka.bootstrap.servers`` and
-    ``topic`` in ``sink_options``) the values go to a topic; invalid records
-    produce nothing. Delivery to a topic is at least once.
+    With ``sink_format="kafka"`` (and ``kafka.bootstrap.servers`` and ``topic`` in ``sink_options``) the values go to a topic,
+    at least once. Invalid records go to ``quarantine`` (topic, partition, offset, text, reason).
     """
-    out = mops.reformat_messages(distinct_records(records, delay))
-    if sink_format == "kafka":
-        out = out.select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"))
-    return _start(out, sink_path, checkpoint, trigger, fmt=sink_format, options=sink_options)
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        bad = mops.classify_messages(batch).where(F.col("outcome") != "valid")
+        _send(bad.select("topic", "partition", "offset", "text", F.col("outcome").alias("reason")), batch_id, quarantine)
+        out = mops.reformat_messages(batch)
+        if sink_format == "kafka":
+            out = out.select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"))
+        _send(out, batch_id, sink_path, sink_format, sink_options)
+
+    return _start_once(records, RECORD, commit, checkpoint, trigger)
 
 
 def alerts_stream(records: DataFrame, sink_path: str | None, checkpoint: str, trigger: dict | None = None,
-                  threshold: float = 50.0, sink_format: str = "parquet", sink_options: dict[str, str] | None = None,
-                  delay: str = "1 day") -> StreamingQuery:
-    """Warning messages '(id,temperature,high temp warning)' for readings above the threshold."""
-    out = mops.temperature_alerts(distinct_records(records, delay), threshold)
-    if sink_format == "kafka":
-        out = out.select(F.lit(None).cast("binary").alias("key"), F.encode("alert", "UTF-8").alias("value"))
-    return _start(out, sink_path, checkpoint, trigger, fmt=sink_format, options=sink_options)
+                  threshold: float = 50.0, sink_format: str = "parquet",
+                  sink_options: dict[str, str] | None = None) -> StreamingQuery:
+    """Warning messages '(id,temperature,high temp warning)' for readings above the threshold, at least once."""
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        out = mops.temperature_alerts(batch, threshold)
+        if sink_format == "kafka":
+            out = out.select(F.lit(None).cast("binary").alias("key"), F.encode("alert", "UTF-8").alias("value"))
+        _send(out, batch_id, sink_path, sink_format, sink_options)
+
+    return _start_once(records, RECORD, commit, checkpoint, trigger)
 
 
 def message_landing_stream(records: DataFrame, landed: str, quarantine: str, checkpoint: str,

@@ -68,6 +68,16 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
         return False
 
 
+def read_batches(spark: SparkSession, path: str, fields: T.StructType | str, below: int) -> DataFrame | None:
+    """Outputs of the micro-batches before ``below`` under ``path``, or None when nothing has been written there yet."""
+    fields = T.StructType.fromDDL(fields) if isinstance(fields, str) else fields
+    try:
+        written = spark.read.schema(T.StructType([*fields, T.StructField("batch_id", T.LongType())])).parquet(path)
+    except AnalysisException:
+        return None
+    return written.where(F.col("batch_id") < below)
+
+
 def not_yet_written(batch: DataFrame, batch_id: int, keys: Sequence[str], outputs: Sequence[str]) -> DataFrame:
     """One row for each key of ``batch`` that no earlier micro-batch wrote to any of ``outputs``.
 
@@ -76,18 +86,17 @@ def not_yet_written(batch: DataFrame, batch_id: int, keys: Sequence[str], output
     """
     batch = batch.dropDuplicates(list(keys))
     low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
-    fields = T.StructType([*(batch.schema[k] for k in keys), T.StructField("batch_id", T.LongType())])
     for path in outputs:
-        try:
-            written = batch.sparkSession.read.schema(fields).parquet(path)
-        except AnalysisException:  # nothing has been written there yet
+        written = read_batches(batch.sparkSession, path, batch.select(*keys).schema, below=batch_id)
+        if written is None:
             continue
-        earlier = written.where((F.col("batch_id") < batch_id) & F.col(keys[0]).between(low, high))
+        earlier = written.where(F.col(keys[0]).between(low, high))
         batch = batch.join(earlier.select(*keys), list(keys), "left_anti")
     return batch
 
 
-def write_batch_output(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_batch_output(df: DataFrame, folder: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
+                       options: dict[str, str] | None = None) -> None:
     """Write one micro-batch's output to its own ``folder`` exactly once.
 
     A committed folder is left as it is; otherwise the folder can only hold
@@ -95,10 +104,10 @@ def write_batch_output(df: DataFrame, folder: str, partition_by: Sequence[str] =
     """
     if is_committed(df.sparkSession, folder):
         return
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
+    writer.save(folder)
 
 
 def commit(

@@ -246,3 +246,35 @@ def test_windows_count_readings_of_extreme_timestamps(spark):
     readings = spark.createDataFrame([("a", 9223372036854775807, 1.0), ("a", -9223372036854775808, 1.0), ("a", 5, 60.0)], "id string, ts_ms long, temperature double")
     assert sum(r["cnt"] for r in windows.tumbling_counts(readings, 15_000, end_only=True).collect()) == 3
     assert sum(r["cnt"] for r in windows.daily_summary(readings).collect()) == 3
+
+
+def test_text_streams_count_late_files(spark, scratch):
+    line = "file string, line_no long, value string, file_mtime timestamp"
+    new, old = datetime(2026, 2, 9), datetime(2026, 2, 1)
+    steps = [[("b", 1, "x y", new)], [("a", 1, "x x", old), ("a", 2, "", old), ("b", 1, "x y", new)], [("a", 1, "x x", old), ("c", 1, "y", datetime(2026, 3, 1))]]
+
+    def start(lines):
+        jobs.word_totals_stream(lines, f"{scratch}/totals", f"{scratch}/chk-totals").awaitTermination()
+        jobs.line_print_stream(lines, f"{scratch}/lines", f"{scratch}/chk-lines", fmt="text").awaitTermination()
+        return jobs.windowed_word_count_stream(lines, f"{scratch}/out", f"{scratch}/late", f"{scratch}/chk")
+
+    _land(spark, steps, line, start, scratch)
+    assert rows(tables.read_version(spark, f"{scratch}/totals").select("word", "cnt")) == [("", 1), ("x", 3), ("y", 2)]
+    assert rows(spark.read.text(f"{scratch}/lines").select("value"), "value") == [("",), ("x x",), ("x y",), ("y",)]
+    columns = "window_start", "word", "cnt"
+    assert rows(spark.read.parquet(f"{scratch}/out").select(*columns)) == [(new, "x", 1), (new, "y", 1)]
+    assert rows(spark.read.parquet(f"{scratch}/late").select(*columns)) == [(old, "", 1), (old, "x", 2)]
+
+
+def test_reformatting_sets_invalid_records_aside(spark, scratch):
+    record = "topic string, partition int, offset long, timestamp timestamp, timestamp_type int, key binary, value binary"
+    row = lambda offset, year, value=b"s,1,60.5": ("t", 0, offset, datetime(year, 1, 1), 0, None, value)
+    steps = [[row(5, 2030)], [row(1, 2026), row(2, 2026, b"junk"), row(5, 2030)], [row(2, 2026, b"junk"), row(3, 2020, None)]]
+
+    def start(records):
+        jobs.alerts_stream(records, f"{scratch}/alerts", f"{scratch}/chk-alerts").awaitTermination()
+        return jobs.reformat_stream(records, f"{scratch}/ok", f"{scratch}/bad", f"{scratch}/chk")
+
+    _land(spark, steps, record, start, scratch)
+    offsets = {name: rows(spark.read.parquet(f"{scratch}/{name}").select("offset"), "offset") for name in ("ok", "bad", "alerts")}
+    assert offsets == {"ok": [(1,), (5,)], "bad": [(2,), (3,)], "alerts": [(1,), (5,)]}
