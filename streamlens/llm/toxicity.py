@@ -8,6 +8,7 @@ comparable over texts of all lengths.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -43,53 +44,108 @@ class Model:
 
 
 def _slots(part: Words) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For whole words, then for their stems: the slot of each, and whether it is the first of its slot in its text.
-
-    Only first ones count and score: a word repeated a hundred times is not a hundred pieces of evidence.
-    """
+    """For whole words, then for their stems: the slot of each, and the place of the one before it of its slot and text, or -1."""
     text, found = np.repeat(np.arange(len(part.first) - 1), np.diff(part.first)), []
     for most in (0, STEM):
         slots = (part.hashes(lower=True, most=most) >> np.uint64(40)).astype(np.int64) % SLOTS
-        first = np.zeros(len(slots), bool)
-        first[np.unique(text * SLOTS + slots, return_index=True)[1]] = True
-        found.append((slots, first))
+        keys = text * SLOTS + slots
+        order = np.argsort(keys, kind="stable")
+        again = np.flatnonzero(keys[order[1:]] == keys[order[:-1]])
+        before = np.full(len(slots), -1)
+        before[order[again + 1]] = order[again]
+        found.append((slots, before))
     return found
 
 
 def word_scores(part: Words, scores: np.ndarray) -> np.ndarray:
-    """A word has the higher score of its own and its stem's."""
-    return np.maximum(*(np.where(first, scores[slots], np.minimum(scores[slots], -COST)) for slots, first in _slots(part)))
+    """For each word its score, those it has once one and both of its slots are in the segment, and where these last were.
+
+    A word has the higher score of its own and its stem's. Each counts once in a segment: a word repeated a hundred times is
+    not a hundred pieces of evidence, but a passage that comes again is a segment of its own.
+    """
+    (own, own_before), (stem, stem_before) = ((scores[slots], before) for slots, before in _slots(part))
+    own_again, stem_again = np.minimum(own, -COST), np.minimum(stem, -COST)
+    one = np.where(stem_before >= own_before, np.maximum(own, stem_again), np.maximum(own_again, stem))
+    both = np.maximum(own_again, stem_again)
+    return np.stack((np.maximum(own, stem), one, both, np.maximum(own_before, stem_before), np.minimum(own_before, stem_before)))
+
 
+class _Runs:
+    """For each word with a positive score, the highest sum of a run of words that ends with it, and where that run starts.
 
-def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal scoring segments ``(first, end, sum)`` of a sequence, in linear time.
+    A later start gains at least as much from each further word as an earlier one, since fewer words repeat in its run. So
+    a start that falls behind a later one never is the best again, and the work is nearly linear.
+    """
 
-    A segment is maximal if its sum is positive, no part of it has a higher sum, and it can't grow without losing
-    that. Candidates are kept with the running totals at their ends; a new one joins back to the last
-    candidate that starts lower and ends no higher.
+    def __init__(self, scores: np.ndarray):
+        new, one, both, last, before = scores if scores.ndim == 2 else (scores, scores, scores, *np.full((2, len(scores)), -1))
+        at = np.flatnonzero(new > 0)
+        always = new.copy()
+        always[at] = both[at]
+        self.totals = np.concatenate(([0.0], np.cumsum(always))).tolist()
+        self.at = at.tolist()
+        # What a word adds for starts behind the earlier, and further for those behind the later one of its slots.
+        self.gains = list(zip(before[at].tolist(), (one - both)[at].tolist(), last[at].tolist(), (new - one)[at].tolist()))
+        self.sums, self.starts = np.zeros(len(at)), [-1] * len(at)
+        self.scan(0, len(at))
+
+    def scan(self, first: int, end: int) -> None:
+        """Find the runs of some positive words that start at the first of them or later."""
+        starts, ahead = [], []  # starts that may be the best, and how far each is ahead of the next one
+        top = 0.0
+        for k in range(first, end):
+            at = self.at[k]
+            if self.starts[k] >= self.at[first]:
+                break  # so do all further ones
+            low = -self.totals[at]
+            if starts:
+                ahead.append(newest - low)
+            else:
+                top = low
+            starts.append(at)
+            newest = low
+            before, some, last, rest = self.gains[k]
+            for place, gain in ((at - 1, 0.0), (before, some), (last, rest)):
+                i = bisect_right(starts, place)
+                newest += gain
+                if not i:
+                    top += gain
+                    continue
+                ahead[i - 1] -= gain
+                while i and ahead[i - 1] <= 0:
+                    i -= 1
+                    behind = ahead.pop(i)
+                    del starts[i]
+                    if i:
+                        ahead[i - 1] += behind
+                    else:
+                        top -= behind
+            self.sums[k], self.starts[k] = top + self.totals[at + 1], starts[0]
+
+
+def segments(scores: np.ndarray, least: float = 0.0) -> list[tuple[int, int, float]]:
+    """All maximal scoring segments ``(first, end, sum)`` with a sum above ``least``, in order.
+
+    The segment with the highest sum is one, and so are those of the words before it and of the words after it. ``scores`` has
+    one score for each word, or the rows of ``word_scores``.
     """
-    positive = scores > 0
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], positive.view(np.int8), [0]))))
-    totals = np.concatenate(([0.0], np.cumsum(scores)))
-    kept: list[tuple[int, int, float, float, int]] = []  # first, end, total before, total after, nearest one that starts lower
-    for first, end in edges.reshape(-1, 2).tolist():
-        low, high = totals[first], totals[end]
-        while True:
-            j = len(kept) - 1
-            while j >= 0 and kept[j][2] >= low:
-                j = kept[j][4]
-            if j < 0 or kept[j][3] >= high:
-                break
-            first, low = kept[j][0], kept[j][2]
-            del kept[j:]
-        kept.append((first, end, low, high, j))
-    return [(a, b, float(high - low)) for a, b, low, high, _ in kept]
+    runs, found = _Runs(scores), []
+    parts = [(0, len(runs.at))]
+    while parts:
+        low, high = parts.pop()
+        if low >= high:
+            continue
+        k = low + int(np.argmax(runs.sums[low:high]))
+        if runs.sums[k] > least:
+            found.append((runs.starts[k], runs.at[k] + 1, float(runs.sums[k])))
+            parts += [(low, bisect_left(runs.at, runs.starts[k])), (k + 1, high)]
+            runs.scan(k + 1, high)
+    return sorted(found)
 
 
 def highest_sum(scores: np.ndarray) -> float:
-    """The highest sum of a run of scores, 0 for none above 0."""
-    totals = np.concatenate(([0.0], np.cumsum(scores)))
-    return float((totals - np.minimum.accumulate(totals)).max())
+    """The highest sum of a segment, 0 for none above 0."""
+    return float(_Runs(scores).sums.max(initial=0.0))
 
 
 def _counted(docs: DataFrame, key: str, text: str, ids: np.ndarray, labels: np.ndarray) -> DataFrame:
@@ -105,7 +161,8 @@ def _counted(docs: DataFrame, key: str, text: str, ids: np.ndarray, labels: np.n
             found[look_up(ids, np.arange(len(ids)), keys) % CALIBRATE == 0] = -1
             for part in words(batch.column(1), PUNCTUATION):
                 of = np.repeat(found[part.row : part.row + len(part.first) - 1], np.diff(part.first))
-                for slots, first in _slots(part):
+                for slots, before in _slots(part):
+                    first = before < 0  # a word counts once in each text
                     np.add.at(counts[0], slots[first], 1)
                     for y in (0, 1):
                         np.add.at(counts[1 + y], slots[first & (of == y)], 1)
@@ -174,14 +231,16 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                 scores = word_scores(part, model.scores)
                 for i, (a, b) in enumerate(zip(part.first[:-1].tolist(), part.first[1:].tolist())):
                     row, size = part.row + i, np.log(max(1, b - a))
-                    best = highest_sum(scores[a:b])
+                    own = scores[:, a:b]
+                    own[3:] -= a
+                    best = highest_sum(own)
                     sums[row] = model.scale * best - size
-                    if model.spread * np.exp(-sums[row]) < SIGNIFICANT:
-                        for first, end, total in segments(scores[a:b]):
+                    least = (size + np.log(model.spread / -np.log1p(-SIGNIFICANT))) / model.scale
+                    if best > least:
+                        for first, end, total in segments(own, max(0.0, least)):
                             chance = -np.expm1(-model.spread * np.exp(size - model.scale * total))
-                            if chance < SIGNIFICANT:
-                                start = part.offsets[i]
-                                passages[row].append({"first_byte": int(part.starts[a + first] - start), "end_byte": int(part.ends[a + end - 1] - start), "sum": total, "chance": float(chance)})
+                            start = part.offsets[i]
+                            passages[row].append({"first_byte": int(part.starts[a + first] - start), "end_byte": int(part.ends[a + end - 1] - start), "sum": total, "chance": float(chance)})
             chances = probability(np.clip(sums, -20, 60)[:, None] / 10, model.weights)
             kind = pa.list_(pa.struct([("first_byte", pa.int64()), ("end_byte", pa.int64()), ("sum", pa.float64()), ("chance", pa.float64())]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chances), pa.array(sums), pa.array(passages, kind)], [*batch.schema.names, *new])

@@ -152,6 +152,43 @@ def test_segments_are_the_recursive_maxima():
         assert [s[:2] for s in toxicity.segments(x)] == maxima(x.tolist(), 0, len(x))
 
 
+def test_repeated_words_count_once_in_each_segment():
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        n = int(rng.integers(1, 25))
+        word, score = rng.integers(0, 8, n), rng.normal(-0.2, 1, 8)
+        before = np.array([max((j for j in range(i) if word[j] == word[i]), default=-1) for i in range(n)])
+        new, again = score[word], np.minimum(score[word], -toxicity.COST)
+
+        value = lambda i, j: sum(again[k] if before[k] >= i and new[k] > 0 else new[k] for k in range(i, j))
+        found = toxicity.segments(np.stack((new, again, again, before, before)), 1e-9)
+        parts = [(0, n, found)]
+        while parts:
+            a, b, inside = parts.pop()
+            best = max((value(i, j) for i in range(a, b) for j in range(i + 1, b + 1)), default=0)
+            if not inside:
+                assert best <= 1e-9
+                continue
+            i, j, total = max(inside, key=lambda s: s[2])
+            assert a <= i < j <= b and total == pytest.approx(best) == pytest.approx(value(i, j))
+            parts += [(a, i, [s for s in inside if s[1] <= i]), (j, b, [s for s in inside if s[0] >= j])]
+            assert len(parts[-1][2]) + len(parts[-2][2]) == len(inside) - 1
+
+
+def test_toxic_passages_are_found_again(spark):
+    rng = random.Random(8)
+    plain = lambda n: [rng.choice("river stone cloud garden window paper".split()) + rng.choice("abcdef") for _ in range(n)]
+    insults = ["grumbler", "nitwit", "oaf", "dunce", "lout", "clod"]  # made up for the test
+    rows = [(i, " ".join(plain(30) + (insults if i % 4 == 0 else []) + plain(30))) for i in range(800)]
+    scattered = [w for insult in insults for w in [insult, *plain(150)]]
+    rows += [(800, " ".join(plain(40) + insults + plain(40) + insults + plain(40))), (801, " ".join(scattered + insults + plain(40)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int")
+    scored = {r["doc_id"]: r for r in toxicity.score(docs, toxicity.fit(docs, labels)).where("doc_id >= 800").collect()}
+    found = {i: [r["text"][p["first_byte"] : p["end_byte"]] for p in r["toxic_passages"]] for i, r in scored.items()}
+    assert found[800] == [" ".join(insults)] * 2 and found[801][-1] == " ".join(insults) and scored[801]["toxicity"] >= 0.5
+
+
 def test_classifiers_tell_held_out_rows_apart(spark):
     rng = random.Random(1)
     rows, labels = [], []
