@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that repeat an earlier one, if anything is left of them; ``n_chars`` follows the text."""
-    emptied = (F.col("removed_lines") > 0) & (F.trim("text") == "")
+    emptied = (F.col("removed_lines") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
     rest = without_repeated_lines(docs).where(~F.coalesce(emptied, F.lit(False))).select(*docs.columns)
     return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_repeated_lines
 from streamlens.llm import toxicity
 from streamlens.llm.bpe import WordBpe, encode_and_decode
 from streamlens.llm.components import components
@@ -220,3 +221,10 @@ def test_top_k_equals_brute_force(spark):
         expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert sorted(map(tuple, top_k(table, F.col("vec_id") % 50 == 0, 10).collect())) == expected
+
+
+def test_documents_emptied_of_lines_are_dropped(spark):
+    text = "The first paragraph of a letter\n\n\nand the second one\r\n\r\n\t\nwith its end"
+    rows = [(1, text, len(text)), (2, text, len(text)), (3, "\n\n", 2), (4, None, None)]
+    rest = drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
+    assert sorted(r["doc_id"] for r in rest.collect()) == [1, 3, 4]
