@@ -1,6 +1,7 @@
 """Winnowing fingerprints: of every window of k-gram hashes the smallest is kept, with its position.
 
 Two texts that share a passage of at least ``GRAM + WINDOW - 1`` bytes share a window, and so at least one hash.
+That is short enough for texts of 40 bytes that have half of their text in common.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from streamlens.llm.words import gram_hashes, text_pieces
 
 #: Bytes of a k-gram, and k-grams of a window (a power of two).
-GRAM, WINDOW = 24, 64
+GRAM, WINDOW = 12, 8
 #: A value holds a hash in its upper bits and its distance from the piece's end in the lower ones, so that the
 #: smallest value is the smallest hash, and the rightmost among equal ones.
 PLACE_BITS = 31

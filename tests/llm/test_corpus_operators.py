@@ -141,6 +141,15 @@ def test_fingerprints_find_shared_passages(spark):
     assert 0 < found[0][0] < 1 and [f[0] for f in found[1:]] == [1, 1, 1] and found[2][1] == 0
 
 
+def test_half_edited_short_texts_share_fingerprints(spark):
+    rng = random.Random(6)
+    noise = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    texts = [noise(n) for n in range(40, 201)]
+    rows = [(t, t[: len(t) - len(t) // 2] + noise(len(t) // 2)) for t in texts]
+    marked = fingerprints(spark.createDataFrame(rows, "a string, b string"), {"a": "one", "b": "two"})
+    assert marked.where(likeness("one", "two") == 0).count() == 0
+
+
 def test_segments_are_the_recursive_maxima():
     def maxima(x, a, b):
         sums = [(sum(x[i:j]), -i, -j) for i in range(a, b) for j in range(i + 1, b + 1)]
