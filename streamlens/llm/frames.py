@@ -44,20 +44,25 @@ def partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows ``id, text`` whose id is in ``ids``, one for each id.
-
-    A bit map of fixed size over hashed ids stops most other texts before they are shuffled; the join decides.
-    """
+def may_be_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``ids``, and a few others: a bit map of fixed size over hashed ids decides."""
     place = F.pmod(F.xxhash64("id"), F.lit(64 << MAP_BITS))
     words = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {64 << MAP_BITS}) & 63 as int))")).alias("bits")).toPandas()
     table = np.zeros(1 << MAP_BITS, np.int64)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    shared = texts.sparkSession.sparkContext.broadcast(table)
+    shared = rows.sparkSession.sparkContext.broadcast(table)
 
     @F.pandas_udf("boolean")
     def may_be(places: pd.Series) -> pd.Series:
         at = places.to_numpy()
         return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
 
-    return texts.where(may_be(place)).groupBy("id").agg(F.min("text").alias("text")).join(ids, "id", "left_semi")
+    return rows.where(may_be(place))
+
+
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows ``id, text`` whose id is in ``ids``, one for each id.
+
+    Most other texts are stopped before they are shuffled; the join decides.
+    """
+    return may_be_in(texts, ids).groupBy("id").agg(F.min("text").alias("text")).join(ids, "id", "left_semi")

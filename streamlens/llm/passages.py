@@ -3,11 +3,13 @@
 The runs of ``SPAN`` words are the edges of a De Bruijn graph. An edge goes to the bucket of its smallest inner word group, so
 that neighbouring edges mostly meet in one bucket, and there the first occurrence of each edge, by document and position, is its source.
 Neighbouring edges of a document whose sources are neighbours too form a path without branches and become one span with
-the coordinates of its source; spans of one document from several buckets meet in a join with its text.
+the coordinates of its source; spans of one document from several buckets meet in a join with its text. Edges are compared by
+hash, so a span only counts once its words are found at those coordinates.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,14 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamlens.llm.frames import partitions
+from streamlens.llm.frames import checkpointed, may_be_in, partitions
 from streamlens.llm.packed import GATHERED, pack, schema, unpack
-from streamlens.llm.words import run_hashes, words
+from streamlens.llm.words import mix, run_hashes, words
 
 #: Words of an edge, and of the groups whose smallest hash names its bucket: SPAN - GROUP + 1 is a power of two.
 SPAN, GROUP = 20, 5
 
-EDGE = {"group": "u8", "edge": "u4", "doc": "i8", "at": "i4"}
+#: Edges around a frequent phrase share their group, so an edge's own hash has to tell them apart.
+EDGE = {"group": "u4", "edge": "u8", "doc": "i8", "at": "i4"}
 REPEAT = ["doc", "at", "source", "source_at"]
 SPANS = "doc_id long, first_word int, end_word int, source_id long, source_word int"
 
@@ -38,7 +41,7 @@ def _edges(column: pa.Array, ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]
         while step < SPAN - GROUP + 1:
             least = np.minimum(least[:-step], least[step:])
             step *= 2
-        whole = (run_hashes(hashes, SPAN) >> np.uint64(32)).astype(np.uint32)
+        least, whole = (least >> np.uint64(32)).astype(np.uint32), run_hashes(hashes, SPAN)
         text = np.repeat(np.arange(len(part.first) - 1), np.diff(part.first))
         at = np.flatnonzero(text[: len(text) - SPAN + 1] == text[SPAN - 1 :])
         yield least[at], whole[at], ids[part.row + text[at]], (at - part.first[text[at]]).astype(np.int32)
@@ -89,7 +92,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             order, source = _sources(edges)
             repeats = _repeats(edges, order, source)
             first = np.sort(order[source == np.arange(len(order))])
-            to = (edges[0] % np.uint64(buckets)).astype(np.int64)
+            # The smallest of several hashes has few high bits, so they are spread anew.
+            to = (mix(edges[0].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
             packed = pack(to[first], dict(zip(EDGE, (e[first] for e in edges))))
             # Repeats found here need no bucket of their own: they ride with any.
             ride = pack(repeats[0] % buckets, dict(zip(REPEAT, repeats)))
@@ -123,15 +127,37 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return docs.select(key, text).mapInArrow(cut, schema(names[1:])).groupBy("bucket").applyInArrow(meet, SPANS)
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every row with ``kept_text``, its words outside repeated spans joined by single spaces, ``n_words`` and ``n_removed``.
+def _digest(own: list[bytes]) -> bytes:
+    return hashlib.sha256(b" ".join(own)).digest()
 
-    Null texts have no words. Rows of one id count as one document in order of position. Columns that bear the new names
-    are replaced.
-    """
+
+def _sourced(spans: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``_id`` and ``_spans`` of each document with spans: their words, and a digest of the words at their sources."""
+    length = F.col("end_word") - F.col("first_word")
+    asked = checkpointed(spans.groupBy(F.col("source_id").alias("id")).agg(F.collect_set(F.struct("source_word", length.alias("length"))).alias("places")))
+    texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))).alias("id"), F.col(text).alias("text"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for id, text, places in zip(batch.column("id").to_pylist(), batch.column("text").cast(pa.binary()), batch.column("places")):
+                own = (text.as_py() or b"").split()
+                for place in places.as_py():
+                    at, length = place["source_word"], place["length"]
+                    found.append((id, at, length, _digest(own[at : at + length])))
+            if found:
+                kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*found), kinds)], ["source_id", "source_word", "length", "digest"])
+
+    digests = may_be_in(texts, asked).join(asked, "id").mapInArrow(read, "source_id long, source_word int, length int, digest binary")
+    sourced = spans.withColumn("length", length).join(digests.distinct(), ["source_id", "source_word", "length"])
+    return sourced.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("first_word", "end_word", "digest")).alias("_spans"))
+
+
+def without_spans(docs: DataFrame, spans: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Like ``without_repeats``, for given spans; those whose words aren't the words at their source stay."""
     kept = docs.drop("kept_text", "n_words", "n_removed")
-    spans = repeated_spans(docs, key, text).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("first_word", "end_word")).alias("_spans"))
-    joined = kept.join(spans, F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))) == F.col("_id"), "left").drop("_id")
+    joined = kept.join(_sourced(spans, docs, key, text), F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))) == F.col("_id"), "left").drop("_id")
     new = [T.StructField("kept_text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,10 +167,12 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             for part in words(batch.column(text)):
                 for i, (a, b) in enumerate(zip(part.first[:-1].tolist(), part.first[1:].tolist())):
                     stay = np.ones(b - a, bool)
-                    for span in spans[part.row + i].as_py() or ():
-                        stay[span["first_word"] : span["end_word"]] = False
                     # bytes.split() parts words at the same six bytes.
                     own = part.data[part.offsets[i] : part.offsets[i + 1]].tobytes().split()
+                    for span in spans[part.row + i].as_py() or ():
+                        first, end = span["first_word"], span["end_word"]
+                        if _digest(own[first:end]) == span["digest"]:
+                            stay[first:end] = False
                     texts.append(b" ".join(own if stay.all() else [own[j] for j in np.flatnonzero(stay)]))
                     sizes.append(b - a)
                     removed.append(b - a - int(stay.sum()))
@@ -153,3 +181,11 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     return joined.mapInArrow(run, T.StructType([*kept.schema.fields, *new]))
 
+
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every row with ``kept_text``, its words outside repeated spans joined by single spaces, ``n_words`` and ``n_removed``.
+
+    Null texts have no words. Rows of one id count as one document in order of position. Columns that bear the new names
+    are replaced.
+    """
+    return without_spans(docs, checkpointed(repeated_spans(docs, key, text)), key, text)

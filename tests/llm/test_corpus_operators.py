@@ -15,7 +15,7 @@ from streamlens.llm.components import components
 from streamlens.llm.lines import without_repeated_lines
 from streamlens.llm.mixing import mix_sources
 from streamlens.llm.near_copies import near_copy_classes, search_block
-from streamlens.llm.passages import without_repeats
+from streamlens.llm.passages import without_repeats, without_spans
 from streamlens.llm.pivot_search import top_k
 from streamlens.llm.quality import score_quality
 from streamlens.llm.queries import word_vocabulary
@@ -95,6 +95,22 @@ def test_passages(docs):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in found.collect()} == expected
 
 
+def test_windows_around_one_phrase_stay_apart(spark):
+    # Made up so that the upper halves of the two windows' hashes are equal.
+    one = [224, 460, 110, 300, 870, 351, 563, 600, 853, 310, 810, 921, 105, 358, 962, 805, 161, 208, 640, 99]
+    two = [370, 322, 308, 802, 540, 721, 829, 151, 853, 310, 810, 921, 105, 104, 787, 821, 398, 709, 59, 944]
+    rows = [(i, " ".join(f"w{k}" for k in window)) for i, window in enumerate((one, two, two))]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {0: 0, 1: 0, 2: 20}
+
+
+def test_spans_count_only_with_the_words_of_their_source(spark):
+    say = lambda a, b: " ".join(f"w{k}" for k in range(a, b))
+    docs = spark.createDataFrame([(1, say(0, 60)), (2, say(20, 50) + " " + say(100, 130))], "doc_id long, text string")
+    spans = spark.createDataFrame([(2, 0, 30, 1, 20), (2, 35, 55, 1, 5)], "doc_id long, first_word int, end_word int, source_id long, source_word int")
+    assert {r["doc_id"]: r["kept_text"] for r in without_spans(docs, spans).collect()} == {1: say(0, 60), 2: say(100, 130)}
+
+
 def test_lines(spark):
     long = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(150))
     rows = [(1, f"Hello, you there\n\n{long}\nonly here"), (2, "HELLO you there!\n--\nmine"), (3, long.replace("wordaa", "wordab", 1)), (4, None), (5, ""), (None, "Hello you there")]
