@@ -118,6 +118,12 @@ def test_lines(spark):
     assert found == {1: (rows[0][1], 0), 2: ("--\nmine", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), None: ("Hello you there", 0)}
 
 
+def test_lines_with_other_numbers_stay(spark):
+    rows = [(1, "Population: 12,431\n2020\nflour | 250 g | 1.20"), (2, "Population: 8,200\n2020\nflour | 900 g | 3.75\npopulation 12 431")]
+    found = {r["doc_id"]: r["text"] for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: rows[1][1].rsplit("\n", 1)[0]}
+
+
 def test_shards(docs):
     rows = sorted(shard_by_size(docs.withColumn("shard", F.lit("clash")), "doc_id", "size", 5).select("doc_id", "shard", "slot", "text").collect())
     assert len(rows) == docs.count() and [r.shard for r in rows] == sorted(r.shard for r in rows)
