@@ -124,6 +124,24 @@ def test_lines_with_other_numbers_stay(spark):
     assert found == {1: rows[0][1], 2: rows[1][1].rsplit("\n", 1)[0]}
 
 
+def test_near_lines_of_10_to_40_words_are_found(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randrange(2, 10)))
+    rows = []
+    for i in range(600):
+        line = [word() for _ in range(rng.randrange(10, 41))]
+        edited = list(line)
+        for at in rng.sample(range(len(line)), 1 + len(line) // 20):
+            edited[at] = word()
+        rows.append((i, " ".join(line), " ".join(edited)))
+    pairs = spark.createDataFrame(rows, "id long, one string, two string")
+    limit = F.floor(F.greatest(F.length("one"), F.length("two")) * 0.1)
+    near = {r["id"] for r in pairs.where(F.levenshtein("one", "two") <= limit).collect()}
+    lines = pairs.select("id", F.col("one").alias("text")).union(pairs.select(F.col("id") + 1000, "two"))
+    removed = {r["id"] - 1000 for r in without_repeated_lines(lines, "id").where("removed_lines > 0").collect()}
+    assert len(near) > 400 and removed <= near and len(removed) >= 0.98 * len(near)
+
+
 def test_shards(docs):
     rows = sorted(shard_by_size(docs.withColumn("shard", F.lit("clash")), "doc_id", "size", 5).select("doc_id", "shard", "slot", "text").collect())
     assert len(rows) == docs.count() and [r.shard for r in rows] == sorted(r.shard for r in rows)
