@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.llm import toxicity
+from streamlens.llm.bit_codes import nearest
 from streamlens.llm.bpe import encode_and_decode
-from streamlens.llm.frames import read
+from streamlens.llm.fill_in_middle import fill_in_middle, restore
+from streamlens.llm.filter_audit import along_orders, filter_sizes, with_repeats
+from streamlens.llm.frames import checkpointed, read
 from streamlens.llm.lines import without_repeated_lines
 from streamlens.llm.mixing import mix_sources
 from streamlens.llm.near_copies import near_copy_classes
@@ -110,3 +113,45 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Texts of all documents without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
     return without_repeated_lines(read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in each of their 120 orders, and which good or toxic documents go.
+
+    A: fewer than 50 words; B: under 65 % distinct words; C: over 5 % capitals; D: a character of ``#$%&*|``; E: the text of
+    an earlier document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, folder, "documents").select("doc_id", "source", text.alias("text"), F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)).alias("words"))
+    n_words = F.size("words")
+    failing = docs.select(
+        "doc_id",
+        "source",
+        (n_words < 50).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 65 * n_words).alias("B"),
+        (100 * F.regexp_count("text", F.lit("[A-Z]")) > 5 * F.length("text")).alias("C"),
+        F.col("text").rlike("[#$%&*|]").alias("D"),
+        F.unhex(F.sha2("text", 256)).alias("digest"),
+    )
+    labels = read(spark, folder, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    judged = with_repeats(checkpointed(failing), "digest", "E").join(labels, "doc_id", "left")
+    return along_orders(filter_sizes(judged, "ABCDE", ("good", "toxic")), "ABCDE").drop("filter", "documents")
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document as a fill-in-the-middle text, and of the text restored from that."""
+    filled = fill_in_middle(read(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    return restore(filled).select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("filled_text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(F.col("restored_text").cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the twenty other vectors with the highest inner product, for every vector whose id is divisible by 20."""
+    return nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
