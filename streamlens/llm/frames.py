@@ -47,7 +47,7 @@ def partitions(df: DataFrame) -> int:
 def may_be_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``id`` is in ``ids``, and a few others: a bit map of fixed size over hashed ids decides."""
     place = F.pmod(F.xxhash64("id"), F.lit(64 << MAP_BITS))
-    words = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {64 << MAP_BITS}) & 63 as int))")).alias("bits")).toPandas()
+    words = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {64 << MAP_BITS}) & 63 as int))")).alias("bits")).toArrow().to_pandas()
     table = np.zeros(1 << MAP_BITS, np.int64)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
     shared = rows.sparkSession.sparkContext.broadcast(table)

@@ -13,7 +13,7 @@ MOST_LABELS = 200_000
 def labelled_sample(labels: DataFrame, key: str, label: str, most: int = MOST_LABELS) -> tuple[np.ndarray, np.ndarray]:
     """Sorted ids and their 0/1 labels: all labelled rows, or the ``most`` of smallest hash. Rows without id or label are left out."""
     known = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1)).groupBy(F.col(key).cast("long").alias("id")).agg(F.max(label).cast("int").alias("y"))
-    rows = known.orderBy(F.xxhash64("id"), "id").limit(most).toPandas()
+    rows = known.orderBy(F.xxhash64("id"), "id").limit(most).toArrow().to_pandas()
     rows = rows.sort_values("id")
     return rows["id"].to_numpy(np.int64), rows["y"].to_numpy(np.int64)
 

@@ -179,7 +179,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
     Without labels of both kinds every text gets the share of label 1 among the labels.
     """
     ids, y = labelled_sample(labels, key, label, most_labels)
-    table = _counted(docs, key, text, ids, y).toPandas()  # SLOTS rows at most
+    table = _counted(docs, key, text, ids, y).toArrow().to_pandas()  # SLOTS rows at most
     counts = np.zeros((3, SLOTS))
     counts[:, table["slot"].to_numpy(np.int64)] = table[["everywhere", "clean", "toxic"]].to_numpy(float).T
     prior = PRIOR * (counts[0] + 1e-3) / (counts[0].sum() + 1e-3 * SLOTS)
@@ -195,7 +195,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
     model = Model(scores, high, 1.0, np.array([0.0, 0.0]))
 
     held = ids[::CALIBRATE]
-    rows = score(docs, model, key, text, only=held).select(key, "calibrated_sum").toPandas()  # part of the bounded sample
+    rows = score(docs, model, key, text, only=held).select(key, "calibrated_sum").toArrow().to_pandas()  # part of the bounded sample
     found, sums = look_up(ids, y, rows[key].to_numpy(np.int64)), rows["calibrated_sum"].to_numpy(float)
     if (found == 0).any():
         # The median of the law exp(-spread * exp(-x)) is log(spread / log(2)).
