@@ -2,8 +2,9 @@
 
 Vectors are assigned to cells around centres. What a vector adds to its centre is rotated at random into ``BITS`` dimensions, and only
 the signs are kept, with two scalars: its length, and how well the signs match it. These give an unbiased estimate of the inner
-product with a query and a bound on its error. A query goes to the cells that are likely to hold its neighbours; those vectors that the
-bounds can't rule out are reranked by their true inner products.
+product with a query and a bound on its error. A query goes to the cells that are likely to hold its neighbours, at first to the
+likeliest one, then to ever more at a time, so that what it has found rules out most vectors of the next ones. Those that the bounds
+can't rule out are reranked by their true inner products.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 from streamlens.llm.frames import checkpointed
 
 #: Bits of a code, and the width of error bounds in standard deviations.
-BITS, WIDTH = 512, 1.0
+BITS, WIDTH = 512, 1.25
 #: Vectors of a cell, and the most cells. Cells and the choice of cells are fitted on at most SAMPLE vectors; all vectors are indexed.
 CELL, MOST_CELLS, SAMPLE = 2048, 4096, 65536
 #: Share of a sample's neighbours that the cells searched for a query have to hold.
 COVERED = 0.98
+#: Each round searches this many times as many cells as those before it.
+WIDEN = 8
 #: Codes and queries that meet in one block.
 CODES, QUERIES = 16384, 4096
 
@@ -131,17 +134,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_id", v
             to = order[row, place]
             again = np.repeat(np.arange(len(to)), parts[to])
             part = np.arange(len(again)) - np.repeat(np.cumsum(parts[to]) - parts[to], parts[to])
-            sent = batch.take(pa.array(row[again]))
-            yield pa.RecordBatch.from_arrays([pa.array(to[again], pa.int32()), pa.array(part, pa.int32()), *sent.columns], ["cell", "part", "query_id", "q"])
-
-    asked = queries.mapInArrow(send, f"cell int, part int, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in queries.schema)}")
-    asking = {r["cell"]: r["n"] for r in asked.groupBy("cell").agg(F.count_distinct("query_id").alias("n")).collect()}
-    dealt = [(c, int(parts[c]), -(-n // QUERIES)) for c, n in asking.items()] or [(0, 1, 1)]
-    blocks = lambda: F.broadcast(spark.createDataFrame(dealt, "cell int, parts int, groups int"))
-    left = coded.join(blocks(), "cell").withColumns(
-        {"part": F.pmod(F.xxhash64("id"), "parts").cast("int"), "group": F.explode(F.sequence(F.lit(0), F.col("groups") - 1))}
-    )
-    right = asked.join(blocks(), "cell").withColumn("group", F.pmod(F.xxhash64("query_id"), "groups").cast("int"))
+            numbers = (pa.array(x, pa.int32()) for x in (place[again], to[again], part))
+            yield pa.RecordBatch.from_arrays([*numbers, batch.column("query_id").take(pa.array(row[again]))], ["place", "cell", "part", "query_id"])
+
+    asked = checkpointed(queries.mapInArrow(send, "place int, cell int, part int, query_id long"))
 
     def search(found: pa.Table, asking: pa.Table) -> pa.Table:
         out = []
@@ -154,18 +150,40 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_id", v
                 product, error = estimate(codes, length, match, q[a : a + 256], turn)
                 product += (q[a : a + 256] @ centres[cell])[:, None]
                 product[wanted[a : a + 256, None] == ids] = -np.inf
-                low = product - WIDTH * error
-                at = max(0, len(ids) - k)
-                row, place = np.nonzero((product + WIDTH * error >= np.partition(low, at, axis=1)[:, at, None]) & (product > -np.inf))
-                out.append((wanted[a + row], ids[place], low[row, place], (product + WIDTH * error)[row, place]))
+                low, high = product - WIDTH * error, product + WIDTH * error
+                least = asking.column("least").to_numpy()[a : a + 256]
+                if len(ids) > k:
+                    least = np.maximum(least, np.partition(low, -k, axis=1)[:, -k])
+                row, place = np.nonzero((high >= least[:, None]) & (product > -np.inf))
+                out.append((wanted[a + row], ids[place], low[row, place], high[row, place]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.float32)] * 2
         return pa.table(dict(zip(("query_id", "vec_id", "low", "high"), columns)))
 
     block = ["cell", "part", "group"]
-    bounded = left.groupBy(*block).cogroup(right.groupBy(*block)).applyInArrow(search, "query_id long, vec_id long, low float, high float")
-    by_low = Window.partitionBy("query_id").orderBy(F.desc("low")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    least = F.coalesce(F.nth_value("low", k).over(by_low), F.lit(float("-inf")))
-    chosen = bounded.withColumn("least", least).where("high >= least").select("query_id", "vec_id").distinct()
+    every = Window.partitionBy("query_id").orderBy(F.desc("low")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    nothing = F.lit(float("-inf")).cast("float")
+    found = spark.createDataFrame([], "query_id long, vec_id long, low float, high float, least float")
+    first, end = 0, 1
+    while first < len(centres):
+        now = asked.where(F.col("place").between(first, end - 1))
+        asking = {r["cell"]: r["n"] for r in now.groupBy("cell").agg(F.count_distinct("query_id").alias("n")).collect()}
+        first, end = end, end * WIDEN
+        if not asking:
+            continue
+        dealt = [(c, int(parts[c]), -(-n // QUERIES)) for c, n in asking.items()]
+        blocks = lambda: F.broadcast(spark.createDataFrame(dealt, "cell int, parts int, groups int"))
+        left = coded.join(blocks(), "cell").withColumns(
+            {"part": F.pmod(F.xxhash64("id"), "parts").cast("int"), "group": F.explode(F.sequence(F.lit(0), F.col("groups") - 1))}
+        )
+        # What a query has found so far tells how good a vector has to be.
+        bounds = found.groupBy("query_id").agg(F.max("least").alias("least"))
+        right = now.join(queries, "query_id").join(bounds, "query_id", "left").join(blocks(), "cell").select(
+            "cell", "part", F.pmod(F.xxhash64("query_id"), "groups").cast("int").alias("group"), "query_id", "q", F.coalesce("least", nothing).alias("least")
+        )
+        more = left.groupBy(*block).cogroup(right.groupBy(*block)).applyInArrow(search, "query_id long, vec_id long, low float, high float")
+        least = F.coalesce(F.nth_value("low", k).over(every), nothing)
+        found = checkpointed(found.drop("least").union(more).withColumn("least", least).where("high >= least"))
+    chosen = found.select("query_id", "vec_id").distinct()
     pairs = chosen.join(rows.select(F.col("id").alias("vec_id"), "v"), "vec_id").join(queries, "query_id")
     product = F.aggregate(F.zip_with("q", "v", lambda x, y: F.coalesce(x.cast("double") * y.cast("double"), F.lit(0.0))), F.lit(0.0), lambda s, x: s + x)
     scored = pairs.groupBy("query_id", "vec_id").agg(F.max(product).alias("score"))
