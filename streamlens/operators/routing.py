@@ -97,3 +97,32 @@ def threshold_crossings(
     return with_prev.where(
         is_high(temperature, threshold) & prev.isNotNull() & ~is_high("prev_temperature", threshold)
     ).select(order, key, "ts_ms", temperature, "prev_temperature")
+
+
+def high_episodes(
+    readings: DataFrame,
+    key: str = "id",
+    order: str = "seq",
+    temperature: str = "temperature",
+    threshold: float = 50.0,
+) -> DataFrame:
+    """Unbroken runs of high readings per key, in ``order``: first and last ``order``, cnt, the peak and what ended it.
+
+    Null and NaN temperatures are removed first. ``end_<order>`` is null while an episode is open. Every reading is
+    numbered by the readings so far that aren't high: the high ones of one number are an episode, and the reading that
+    raises the number ends it. A key's runs are spread over tasks by the skew-safe scan and by (key, number).
+    """
+    clean = readings.where(F.col(temperature).isNotNull() & ~F.isnan(temperature)).select(key, order, temperature)
+    high = is_high(temperature, threshold)
+    numbered = running_aggregates(clean, [key], [order], [Running("__no", "sum", F.when(high, 0).otherwise(1))])
+    own = F.when(high, F.col(order))
+    peak = F.max_by(own, F.when(high, F.struct(F.col(temperature), -F.col(order))))
+    episodes = numbered.groupBy(key, F.when(high, F.col("__no")).otherwise(F.col("__no") - 1).alias("__no")).agg(
+        F.min(own).alias(f"first_{order}"),
+        F.max(own).alias(f"last_{order}"),
+        F.count(own).alias("cnt"),
+        F.max(F.when(high, F.col(temperature))).alias(f"peak_{temperature}"),
+        peak.alias(f"peak_{order}"),
+        F.max(F.when(~high, F.col(order))).alias(f"end_{order}"),
+    )
+    return episodes.where(F.col("cnt") > 0).drop("__no")

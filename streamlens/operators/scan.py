@@ -38,7 +38,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_KINDS = ("count", "sum", "max", "min", "first", "previous")
+_KINDS = ("count", "sum", "max", "min", "first", "previous", "latest", "total")
+
+# Rows of a range of the order: more rows make more ranges, not larger ones.
+BLOCK_ROWS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,9 @@ class Running:
         (``inclusive=False`` excludes the current row);
       - ``first``: ``column`` of the key's first row in order (null allowed);
       - ``previous``: ``column`` of the row just before this one (null for the
-        key's first row).
+        key's first row);
+      - ``latest``: the last value of ``column`` so far that is not null;
+      - ``total``: the sum of ``column`` over all rows of the key, the same on each.
     """
 
     name: str
@@ -71,9 +76,9 @@ class Running:
         return F.col(c) if isinstance(c, str) else c
 
 
-def _default_blocks(df: DataFrame) -> int:
-    """One block range per core of the cluster: more blocks add no parallelism, fewer leave cores idle."""
-    return max(1, df.sparkSession.sparkContext.defaultParallelism)
+def _default_blocks(source: DataFrame) -> int:
+    """At least one range of the order per core, and as many as keep a range at BLOCK_ROWS rows or so."""
+    return max(source.sparkSession.sparkContext.defaultParallelism, -(-source.count() // BLOCK_ROWS))
 
 
 def _order_value(df: DataFrame, column: str) -> Column:
@@ -185,7 +190,7 @@ def running_aggregates(
     """
     keys = list(keys)
     order = list(order)
-    n = blocks or _default_blocks(df)
+    n = blocks or _default_blocks(df if split_source is None else split_source)
     blk, rn, nprev = "__blk", "__rn", "__nprev"
     order_cols = [F.col(c) for c in order]
     # A single order column keeps min_by/max_by on a primitive ordering, which
@@ -218,6 +223,12 @@ def running_aggregates(
         elif s.kind == "first":
             local_cols.append(F.first(s.value()).over(upto).alias(lname))
             summary_aggs.append(F.min_by(s.value(), order_struct).alias(bname))
+        elif s.kind == "latest":
+            local_cols.append(F.last(s.value(), ignorenulls=True).over(upto).alias(lname))
+            # Rows without a value have no order here, so max_by passes them over.
+            summary_aggs.append(F.max_by(s.value(), F.when(s.value().isNotNull(), order_struct)).alias(bname))
+        elif s.kind == "total":
+            summary_aggs.append(F.sum(s.value()).alias(bname))
         else:  # previous
             local_cols.append(F.lag(s.value()).over(w).alias(lname))
             summary_aggs.append(F.max_by(s.value(), order_struct).alias(bname))
@@ -237,6 +248,10 @@ def running_aggregates(
             carry_cols.append(F.min(bname).over(ws).alias(cname))
         elif s.kind == "first":
             carry_cols.append(F.first(bname).over(ws).alias(cname))
+        elif s.kind == "latest":
+            carry_cols.append(F.last(bname, ignorenulls=True).over(ws).alias(cname))
+        elif s.kind == "total":
+            carry_cols.append(F.sum(bname).over(Window.partitionBy(*keys)).alias(cname))
         else:
             carry_cols.append(F.last(bname).over(ws).alias(cname))
     carry = summary.select(*keys, blk, *carry_cols)
@@ -245,8 +260,13 @@ def running_aggregates(
 
     outputs = []
     for s in specs:
-        lcol, ccol = F.col(f"__l_{s.name}"), F.col(f"__c_{s.name}")
-        if s.kind == "count":
+        ccol = F.col(f"__c_{s.name}")
+        lcol = ccol if s.kind == "total" else F.col(f"__l_{s.name}")
+        if s.kind == "total":
+            out = ccol
+        elif s.kind == "latest":
+            out = F.coalesce(lcol, ccol)
+        elif s.kind == "count":
             out = lcol + F.coalesce(ccol, F.lit(0))
         elif s.kind == "sum":
             out = F.when(F.col(nprev) > 0, F.coalesce(lcol + ccol, ccol, lcol)).otherwise(lcol)

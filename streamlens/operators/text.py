@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import java_split, utf16_length
+from streamlens.operators.lookup import with_values_of_key
 from streamlens.operators.scan import Running, running_aggregates
 
 LINE_KEY = ("file", "line_no")
@@ -88,3 +89,14 @@ def labelled_text(text, label: str):
     """``label + '> ' + text``, or the text alone when the label is empty."""
     col = F.col(text) if isinstance(text, str) else text
     return F.concat(F.lit(f"{label}> "), col) if label else col
+
+
+def search_index(tokens: DataFrame, n_files: int, file: str = "file") -> DataFrame:
+    """For every word and file holding it: cnt, file_cnt (files holding the word) and weight, cnt * ln(files / file_cnt).
+
+    The empty token is left out. A word of every file weighs 0.
+    """
+    counts = word_count(tokens.where(F.col("word") != ""), by=[file])
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("file_cnt"))
+    weight = F.col("cnt") * F.log(F.lit(float(n_files)) / F.col("file_cnt"))
+    return with_values_of_key(counts, files, ["word"], [file]).select("word", file, "cnt", "file_cnt", weight.alias("weight"))

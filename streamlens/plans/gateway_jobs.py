@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.readings import is_high, reading_record_text
-from streamlens.operators import messages, rolling, routing, sketches, upsert, windows
+from streamlens.operators import messages, outliers, rolling, routing, sketches, upsert, windows
 from streamlens.sources.tables import gateway_readings, scan, sensor_table
 
 THRESHOLD = 50.0
@@ -150,6 +150,31 @@ SELECT id, prev_ts_ms AS gap_start_ms, ts_ms AS gap_end_ms, ts_ms - prev_ts_ms A
 WHERE ts_ms - prev_ts_ms > 600000
 """
 
+HIGH_EPISODES_SQL = """
+WITH clean AS (
+  SELECT id, seq, temperature, temperature > 50 AS high FROM gateway_readings
+  WHERE temperature IS NOT NULL AND CAST(temperature AS VARCHAR) <> 'nan'
+), numbered AS (
+  SELECT *, lead(seq) OVER (PARTITION BY id ORDER BY seq) AS next_seq,
+         row_number() OVER (PARTITION BY id ORDER BY seq) - row_number() OVER (PARTITION BY id, high ORDER BY seq) AS run
+  FROM clean
+)
+SELECT id, min(seq) AS first_seq, max(seq) AS last_seq, CAST(count(*) AS BIGINT) AS cnt, max(temperature) AS peak_temperature,
+       arg_max(seq, (temperature, -seq)) AS peak_seq, last(next_seq ORDER BY seq) AS end_seq
+FROM numbered WHERE high GROUP BY id, run
+"""
+TEMPERATURE_OUTLIERS_SQL = """
+WITH finite AS (
+  SELECT seq, id, ts_ms, temperature FROM gateway_readings
+  WHERE temperature IS NOT NULL AND CAST(temperature AS VARCHAR) NOT IN ('nan', 'inf', '-inf')
+), centred AS (
+  SELECT *, quantile_disc(temperature, 0.5) OVER (PARTITION BY id) AS median_temperature FROM finite
+), spread AS (
+  SELECT *, quantile_disc(abs(temperature - median_temperature), 0.5) OVER (PARTITION BY id) AS mad FROM centred
+)
+SELECT seq, id, ts_ms, temperature, median_temperature, mad FROM spread WHERE abs(temperature - median_temperature) > 6 * mad
+"""
+
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     return gateway_readings(spark, folder).drop("received_at")
@@ -340,3 +365,14 @@ def sensor_gap_report(spark: SparkSession, folder: str, limit_ms: int = 600_000)
     return with_prev.where(gap > F.lit(limit_ms)).select(
         "id", "gap_start_ms", F.col("ts_ms").alias("gap_end_ms"), gap.alias("gap_ms")
     )
+
+
+def high_temperature_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken stretches of high readings per sensor: id, first_seq, last_seq, cnt, peak_temperature, peak_seq, end_seq."""
+    return routing.high_episodes(gateway_readings(spark, folder), threshold=THRESHOLD)
+
+
+def sensor_outliers(spark: SparkSession, folder: str, factor: float = 6.0) -> DataFrame:
+    """Readings far outside their sensor's usual range: seq, id, ts_ms, temperature, median_temperature, mad."""
+    readings = gateway_readings(spark, folder).select("seq", "id", "ts_ms", "temperature")
+    return outliers.outliers(readings, factor).select("seq", "id", "ts_ms", "temperature", "median_temperature", "mad")

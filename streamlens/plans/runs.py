@@ -8,13 +8,17 @@ outputs hold one line per record; tables are Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators import readings as rops
 from streamlens.plans import reading_jobs, text_jobs
+from streamlens.sources.files import work_folder
 from streamlens.sources.tables import once
 
+# Folders of a search index; a lookup reads one of them.
+INDEX_SHARDS = 64
+
 
 def write_text(df: DataFrame, text: str, path: str, partition_by: tuple[str, ...] = (),
                mode: str = "errorifexists") -> None:
@@ -71,3 +75,33 @@ def run_sensor_rolling(spark: SparkSession, tables: str, out: str, keep_first_ts
     job = reading_jobs.sensor_rolling_max_job if keep_first_ts else reading_jobs.sensor_rolling_reduce_job
     write_table(rejects, f"{out}/rejects")
     write_table(job(spark, tables), f"{out}/running")
+
+
+def labelled_text_files(spark: SparkSession, tables: str, out: str | None = None, label: str = "raw") -> DataFrame:
+    """Write every reading line with ``label`` in front to a text folder; returns file, line_no and text of what was written."""
+    rows = reading_jobs.labelled_text_output(spark, tables, label)
+    write_text(rows, "text", out or work_folder(spark, "labelled-lines"))
+    return rows
+
+
+def _shard(word) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(INDEX_SHARDS)).cast("int")
+
+
+def word_search_index(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write the search index of the text files and return it: word, file, cnt, file_cnt, weight.
+
+    Words are dealt to folders by hash and lie in order within them, so that ``look_up_word`` reads one folder, and of that only
+    the row groups around the word. A word of very many files may take several files of its folder.
+    """
+    path = out or work_folder(spark, "search-index")
+    index = text_jobs.search_index(spark, tables).withColumn("shard", _shard("word"))
+    ordered = index.repartitionByRange("shard", "word", "file").sortWithinPartitions("shard", "word", "file")
+    write_table(ordered, path, partition_by=("shard",))
+    return spark.read.parquet(path).drop("shard")
+
+
+def look_up_word(spark: SparkSession, index: str, word: str) -> DataFrame:
+    """The files that hold ``word``, from a written search index."""
+    shard = spark.range(1).select(_shard(F.lit(word))).first()[0]
+    return spark.read.parquet(index).where((F.col("shard") == shard) & (F.col("word") == word)).drop("shard")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlens.operators import text as ops
-from streamlens.sources.tables import once, read_table, scan, text_lines
+from streamlens.sources.tables import scan, text_lines
 
 # DuckDB: every line once, cut at single spaces with trailing empty tokens dropped.
 _TOKENS_SQL = """
@@ -51,6 +52,14 @@ SELECT file, line_no, pos, word,
 FROM tokens
 """
 
+SEARCH_INDEX_SQL = _TOKENS_SQL + """, counts AS (
+  SELECT word, file, CAST(count(*) AS BIGINT) AS cnt FROM tokens WHERE word <> '' GROUP BY word, file
+), files AS (
+  SELECT *, CAST(count(*) OVER (PARTITION BY word) AS BIGINT) AS file_cnt FROM counts
+)
+SELECT word, file, cnt, file_cnt, cnt * ln((SELECT count(DISTINCT file) FROM text_lines) / file_cnt) AS weight FROM files
+"""
+
 LINE_UTF16_LENGTHS_SQL = """
 SELECT file, line_no,
        CAST(length(value) + length(regexp_replace(value, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) AS INTEGER) AS length
@@ -100,4 +109,10 @@ def running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_length(spark: SparkSession, folder: str) -> DataFrame:
     """Length of every text line in UTF-16 code units: file, line_no, length."""
-    return once(ops.line_lengths(read_table(spark, folder, "text_lines", ("file", "line_no"))))
+    return ops.line_lengths(text_lines(spark, folder))
+
+
+def search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """For every word the files that hold it, weighted by how distinctive it is for each: word, file, cnt, file_cnt, weight."""
+    n_files = text_lines(spark, folder, ("file",)).agg(F.count_distinct("file")).first()[0]
+    return ops.search_index(tokens(spark, folder), n_files)

@@ -11,7 +11,7 @@ from streamlens.sources.tables import (
     text_lines,
     sensor_table,
 )
-from streamlens.sources.files import read_text_files, watch_text_files, watch_table_files
+from streamlens.sources.files import read_text_files, scan_text_files, watch_text_files, watch_table_files
 from streamlens.sources.messages import decode_messages, kafka_stream
 
 __all__ = [
@@ -25,6 +25,7 @@ __all__ = [
     "text_lines",
     "sensor_table",
     "read_text_files",
+    "scan_text_files",
     "watch_text_files",
     "watch_table_files",
     "decode_messages",

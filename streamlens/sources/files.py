@@ -1,17 +1,17 @@
 """Folders of landed files, read in batch or watched as a stream.
 
-Line-oriented jobs need the path and line number of every line. Spark's
-line-by-line text reader reports neither line numbers nor a trailing ``\\r``
-(and its streaming form has no whole-file mode), so files are read with the
-``binaryFile`` source, in batch and streaming alike, and split at ``\\n``:
-each file becomes one row in one task, then one row per line. This suits landed files of bounded size
-(thousands of lines each), which is what a watched landing folder holds.
-Every line keeps its bytes exactly, including a trailing ``\\r``.
+``scan_text_files`` reads files of any size, each in as many tasks as its length asks for, but
+without line numbers. Jobs that need the number of every line read whole files with the ``binaryFile`` source, in batch and
+streaming alike, and split them at ``\\n``: each file becomes one row in one task, then one row per
+line. This suits landed files of bounded size (thousands of lines each), which is what a watched landing folder holds.
+Either way a line keeps its bytes exactly, including a trailing ``\\r``.
 """
 
 from __future__ import annotations
 
 import re
+import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,31 @@ def _lines_of_files(whole: DataFrame, root: str) -> DataFrame:
     )
 
 
+def scan_text_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """The lines of all text files under ``folder``, however large each file is: file (relative path), value.
+
+    Only a line feed ends a line. Spark cuts a large file into splits (``spark.sql.files.maxPartitionBytes``), each of which
+    reads the lines that begin in it.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).option("lineSep", "\n").text(folder)
+    # File paths come percent-encoded; url_decode would also turn "+" into a space.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return lines.select(_relative(path, folder).alias("file"), "value")
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for a job's output, under the checkpoint folder that the driver and all executors share.
+
+    A session of one machine without such a folder gets a temporary one; on a cluster that is an error.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="streamlens-"))
+    return f"{context.getCheckpointDir().rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def read_text_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Batch read every text file under ``folder``: file (relative path), line_no, value, file_mtime."""
     whole = (

@@ -76,8 +76,8 @@ def reading_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_lines(spark: SparkSession, folder: str, columns=("file", "line_no", "value", "file_mtime")) -> DataFrame:
-    """Lines of free-text files with copies removed (only ``columns`` are kept and shuffled)."""
-    return distinct_lines(read_table(spark, folder, "text_lines", LINE_KEY).select(*columns))
+    """Lines of free-text files. The table holds each line once, so that no text is shuffled before its words are counted."""
+    return scan(spark, folder, "text_lines").select(*columns)
 
 
 def gateway_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ JOBS = [
     g.threshold_crossings, g.rolling_sum, g.rolling_max, g.rolling_max_by, g.rolling_reduce, g.latest_per_key,
     g.latest_reading_by_event_time, g.tumbling_count, g.sliding_time_window, g.session_window, g.window_min,
     g.window_reduce, g.sensor_window_stats, g.sliding_count_avg, g.tumbling_count_window, g.late_reading_audit,
+    g.high_temperature_episodes, g.sensor_outliers, m.feed_comparison, t.search_index,
     g.approx_temperature_quantiles, g.approx_distinct_sensors_per_hour, g.kafka_encode, g.reading_collection_print,
     g.jdbc_upsert, g.upsert_change_report, g.sensor_gap_report,
     m.kafka_decode, m.replayed_message_dedup, m.kafka_parse_error_rate,
@@ -51,3 +52,9 @@ def test_prefix_reaches_the_scan(spark, tables_dir):
 def test_scans_read_only_needed_columns(spark, tables_dir):
     plan = _plan(g.latest_per_key(spark, tables_dir))
     assert "ReadSchema: struct<seq:bigint,id:string,temperature:double>" in plan
+
+
+def test_text_is_not_shuffled_before_its_words_are_counted(spark, tables_dir):
+    plan = _plan(t.file_word_count(spark, tables_dir))
+    assert plan.count("Exchange") == 1
+    assert "Exchange hashpartitioning(word" in plan
