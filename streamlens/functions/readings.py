@@ -19,7 +19,7 @@ from streamlens.functions.text import java_split, trim_control
 READING_REJECT_REASONS = ("too_few_fields", "bad_timestamp", "bad_temperature")
 
 TIMESTAMP_PATTERN = r"\A[+-]?[0-9]+\z"
-TEMPERATURE_PATTERN = r"\A[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
+TEMPERATURE_PATTERN = r"\A(NaN|-?Infinity|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 
 def _col(c: Column | str) -> Column:

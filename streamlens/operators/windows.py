@@ -3,7 +3,7 @@
 Time windows are epoch-aligned and half-open, ``[start, end)`` in epoch
 milliseconds; empty windows produce no row. Window bounds are computed with
 integer arithmetic on the millisecond column, so they do not depend on the
-session time zone. Grouping by (key, window) spreads a hot key over its many
+session time zone; a bound beyond 64 bits is null. Grouping by (key, window) spreads a hot key over its many
 windows, and every aggregate is combined map-side.
 """
 
@@ -52,13 +52,13 @@ def sliding_counts(readings: DataFrame, size_ms: int, slide_ms: int, key: str =
         raise ValueError("size_ms must be a multiple of slide_ms")
     copies = size_ms // slide_ms
     last = window_start(ts, slide_ms)
-    starts = F.array(*[last - F.lit(i * slide_ms) for i in range(copies)])
+    starts = F.array(*[F.try_subtract(last, F.lit(i * slide_ms)) for i in range(copies)])
     return (
         readings.where(F.col(ts).isNotNull())
         .select(key, F.explode(starts).alias("window_start_ms"))
         .groupBy(key, "window_start_ms")
         .agg(F.count(F.lit(1)).alias("cnt"))
-        .select(key, "window_start_ms", (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"), "cnt")
+        .select(key, "window_start_ms", F.try_add("window_start_ms", F.lit(size_ms)).alias("window_end_ms"), "cnt")
     )
 
 
@@ -67,7 +67,7 @@ def window_min(readings: DataFrame, size_ms: int, key: str = "id") -> DataFrame:
     return (
         readings.groupBy(key, window_start("ts_ms", size_ms).alias("ws"))
         .agg(F.min_by("ts_ms", "seq").alias("ts_ms"), F.min("temperature").alias("temperature"))
-        .select(key, (F.col("ws") + F.lit(size_ms)).alias("window_end_ms"), "ts_ms", "temperature")
+        .select(key, F.try_add("ws", F.lit(size_ms)).alias("window_end_ms"), "ts_ms", "temperature")
     )
 
 
@@ -76,7 +76,7 @@ def window_reduce(readings: DataFrame, size_ms: int, key: str = "id") -> DataFra
     return (
         readings.groupBy(key, window_start("ts_ms", size_ms).alias("ws"))
         .agg(F.max_by("ts_ms", "seq").alias("ts_ms"), F.max("temperature").alias("temperature"))
-        .select(key, (F.col("ws") + F.lit(size_ms)).alias("window_end_ms"), "ts_ms", "temperature")
+        .select(key, F.try_add("ws", F.lit(size_ms)).alias("window_end_ms"), "ts_ms", "temperature")
     )
 
 
@@ -124,14 +124,15 @@ def session_windows(readings: DataFrame, gap_ms: int, key: str = "id", ts: str =
     starts = cut_lineage(
         with_prev.withColumn(
             "__start",
-            F.when(F.col("__prev").isNull() | (F.col(ts) - F.col("__prev") > F.lit(gap_ms)), F.col(ts)),
+            # A difference beyond 64 bits is null, and longer than any gap.
+            F.when(F.col("__prev").isNull() | F.coalesce(F.try_subtract(ts, "__prev") > F.lit(gap_ms), F.lit(True)), F.col(ts)),
         )
     )
     assigned = running_aggregates(
         starts, [key], [ts], [Running("session_start_ms", "max", "__start")], split_source=timed
     )
     return assigned.groupBy(key, "session_start_ms").agg(
-        (F.max(ts) + F.lit(gap_ms)).alias("session_end_ms"), F.sum("__n").alias("cnt")
+        F.try_add(F.max(ts), F.lit(gap_ms)).alias("session_end_ms"), F.sum("__n").alias("cnt")
     )
 
 

@@ -29,7 +29,7 @@ def test_split_matches_python(spark, batch):
         assert r.c == python_split(r.v, ",")
 
 
-NUM = re.compile(r"[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)")
+NUM = re.compile(r"(NaN|-?Infinity|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)")
 
 
 def python_reason(line: str):

@@ -12,7 +12,7 @@ from streamlens.plans import text_jobs as t
 from streamlens.sources.tables import read_table
 from tests.test_functions import java_double_text
 
-NUM = re.compile(r"[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)")
+NUM = re.compile(r"(NaN|-?Infinity|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)")
 TS = re.compile(r"[+-]?[0-9]+")
 
 
