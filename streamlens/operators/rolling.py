@@ -8,7 +8,7 @@ Temperatures follow Spark's ordering, where NaN ranks above every number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.operators.scan import Running, running_aggregates
@@ -40,6 +40,13 @@ def rolling_reduce(
     return out.select(order, key, carry, F.col("__max").alias(value))
 
 
+def best_reading(order: str = "seq", value: str = "temperature", carry: str = "ts_ms") -> Column:
+    """A row's ``value`` (v), ``order`` (o) and ``carry`` (c), whose maximum is the largest value, the earliest row winning a tie."""
+    return F.struct(
+        F.col(value).alias("v"), (-F.col(order)).alias("neg_order"), F.col(order).alias("o"), F.col(carry).alias("c")
+    )
+
+
 def rolling_max_by(
     readings: DataFrame, key: str = "id", order: str = "seq", value: str = "temperature", carry: str = "ts_ms"
 ) -> DataFrame:
@@ -47,10 +54,7 @@ def rolling_max_by(
 
     Output: order, key, max_<order> (the best row's order), carry and value of the best row.
     """
-    best = F.struct(
-        F.col(value).alias("v"), (-F.col(order)).alias("neg_order"), F.col(order).alias("o"), F.col(carry).alias("c")
-    )
-    out = running_aggregates(readings, [key], [order], [Running("__best", "max", best)])
+    out = running_aggregates(readings, [key], [order], [Running("__best", "max", best_reading(order, value, carry))])
     return out.select(
         order,
         key,

@@ -61,6 +61,27 @@ def project_id_temp(readings: DataFrame, keep: Sequence[str] = ("seq",)) -> Data
     return readings.select(*keep, "id", "temperature")
 
 
+def threshold_outputs(valid: DataFrame, threshold: float = 50.0, keep: Sequence[str] = ("file", "line_no")) -> DataFrame:
+    """The rows that each reading sends to the outputs high or low, warning and union (twice), told apart by ``output``.
+
+    All are generated from one pass: output, keep..., id, ts_ms, temperature, status.
+    """
+    high = is_high("temperature", threshold)
+    null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("long")
+
+    def row(output, id_, ts, status):
+        return F.struct(output.alias("output"), id_.alias("id"), ts.alias("ts_ms"), status.alias("status"))
+
+    union = row(F.lit("union"), F.col("id"), F.col("ts_ms"), null_s)
+    rows = F.array(
+        row(branch("temperature", threshold), F.col("id"), F.col("ts_ms"), null_s),
+        row(F.lit("warning"), F.when(high, F.col("id")), null_l, F.when(high, F.lit(WARNING)).otherwise(F.lit(NORMAL))),
+        union,
+        union,
+    )
+    return valid.select(*keep, "temperature", F.inline(rows)).select("output", *keep, "id", "ts_ms", "temperature", "status")
+
+
 def branch_peak(tagged: DataFrame) -> DataFrame:
     """Per tag: the largest temperature and the seq, id, ts_ms of the earliest reading holding it.
 

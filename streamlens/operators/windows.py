@@ -138,11 +138,13 @@ def session_windows(readings: DataFrame, gap_ms: int, key: str = "id", ts: str =
 
 def count_blocks(readings: DataFrame, size: int, key: str = "id", order: str = "seq") -> DataFrame:
     """Consecutive blocks of ``size`` rows per key in ``order``; only full blocks: key, block_no, first_seq, last_seq, cnt."""
-    numbered = running_count(readings, [key], [order], "__n")
-    return (
-        numbered.groupBy(key, ((F.col("__n") - 1) / F.lit(size)).cast("long").alias("block_no"))
-        .agg(F.min(order).alias(f"first_{order}"), F.max(order).alias(f"last_{order}"), F.count(F.lit(1)).alias("cnt"))
-        .where(F.col("cnt") == F.lit(size))
+    return blocks_of_numbered(running_count(readings, [key], [order], "__n"), size, key, order).where(F.col("cnt") == F.lit(size))
+
+
+def blocks_of_numbered(numbered: DataFrame, size: int, key: str = "id", order: str = "seq") -> DataFrame:
+    """Blocks, also unfinished ones, of rows that ``__n`` numbers from 1 within their key."""
+    return numbered.groupBy(key, F.floor((F.col("__n") - 1) / F.lit(size)).alias("block_no")).agg(
+        F.min(order).alias(f"first_{order}"), F.max(order).alias(f"last_{order}"), F.count(F.lit(1)).alias("cnt")
     )
 
 
@@ -156,7 +158,13 @@ def sliding_count_avg(
     then each firing row's window is aggregated as its own small group, so
     no window function runs over a whole key.
     """
-    numbered = running_count(readings, [key], [order], "__n")
+    return averages_of_numbered(running_count(readings, [key], [order], "__n"), size, slide, key, order, value)
+
+
+def averages_of_numbered(
+    numbered: DataFrame, size: int, slide: int, key: str = "id", order: str = "seq", value: str = "temperature"
+) -> DataFrame:
+    """``sliding_count_avg`` of rows that ``__n`` numbers within their key; rows without ``order`` only lend their value."""
     m = F.col("__n")
     first_fire = ((m + F.lit(slide - 1)) / F.lit(slide)).cast("long") * F.lit(slide)
     fires = F.sequence(first_fire, m + F.lit(size - 1), F.lit(slide).cast("long"))

@@ -14,38 +14,30 @@ committed. A job stopped at
 any point and started again with the same checkpoint neither loses nor
 repeats output.
 
-Per-key Python state (``applyInPandasWithState``) handles one key's rows of
-one micro-batch in one call, so bound micro-batches at the source
-(``maxFilesPerTrigger`` for folders, ``maxOffsetsPerTrigger`` for topics)
-when one key can carry a large share of the stream.
+Running values per key continue from a small keyed table under the checkpoint: each micro-batch runs the batch operator
+on its own rows behind one row per key that stands for all earlier ones. A hot key is spread over tasks as in batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamlens.operators import messages as mops
 from streamlens.operators.readings import classify_lines
-from streamlens.operators.text import labelled_text, running_word_count, tokenize
-from streamlens.operators.windows import DAY_MS, window_start
-from streamlens.streaming import state as st
+from streamlens.operators.rolling import best_reading
+from streamlens.operators.routing import threshold_outputs
+from streamlens.operators.scan import Running, running_aggregates
+from streamlens.operators.text import labelled_text, tokenize
+from streamlens.operators.windows import DAY_MS, averages_of_numbered, blocks_of_numbered, window_start
 from streamlens.streaming import tables
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
-def _restore_nan(df: DataFrame, *columns: str) -> DataFrame:
-    """Put back the NaN values that the state functions return as ``<column>_nan`` flags."""
-    for c in columns:
-        df = df.withColumn(c, F.when(F.col(f"{c}_nan"), F.lit(float("nan"))).otherwise(F.col(c))).drop(f"{c}_nan")
-    return df
-
-
 def _start(df: DataFrame, path: str | None, checkpoint: str, trigger: dict | None, mode: str = "append",
            fmt: str = "parquet", options: dict[str, str] | None = None, partition_by: Sequence[str] = ()) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).format(fmt).option("checkpointLocation", checkpoint)
@@ -57,32 +49,32 @@ def _start(df: DataFrame, path: str | None, checkpoint: str, trigger: dict | Non
     return w.start(path) if path is not None else w.start()
 
 
-def _start_batches(df: DataFrame, fn, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
-    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
+def _start_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None,
+                   mode: str = "append") -> StreamingQuery:
+    """Call ``write(rows, batch_id)`` for each micro-batch, whose rows are computed once."""
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(commit)
     return w.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
 LINE = ("file", "line_no")
-RECORD = ("offset", "topic", "partition")
+RECORD = ("topic", "partition", "offset")
 
 
 def _start_once(rows: DataFrame, keys: Sequence[str], write: Callable[[DataFrame, int], None], checkpoint: str,
                 trigger: dict | None) -> StreamingQuery:
     """Call ``write(new rows, batch_id)`` for each micro-batch, with every key once, however late or often it arrives.
 
-    The keys taken so far are kept under ``<checkpoint>/taken``; a replayed micro-batch is compared only with earlier ones.
+    Spark keeps the keys taken so far in the query's state; choose its RocksDB state store where they are many.
     """
-    taken = f"{checkpoint.rstrip('/')}/taken"
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        new = tables.not_yet_written(batch, batch_id, keys, [taken]).persist()
-        try:
-            write(new, batch_id)
-            tables.write_batch_output(new.select(*keys), f"{taken}/batch_id={batch_id}")
-        finally:
-            new.unpersist()
-
-    return _start_batches(rows, commit, checkpoint, trigger)
+    return _start_batches(rows.dropDuplicates(list(keys)), write, checkpoint, trigger)
 
 
 def _send(df: DataFrame, batch_id: int, path: str | None, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
@@ -93,36 +85,51 @@ def _send(df: DataFrame, batch_id: int, path: str | None, fmt: str = "parquet",
         tables.write_batch_output(df, f"{path.rstrip('/')}/batch_id={batch_id}", fmt=fmt, options=options)
 
 
-def _count_windows(items: DataFrame, arrived: DataFrame, batch_id: int, keys: Sequence[str], size: str, delay: str, output: str, late: str,
-                   checkpoint: str) -> None:
-    """Count ``items`` per key and tumbling window of ``file_mtime``, and write each window once it closes.
+def _start_window_counts(items: DataFrame, keys: Sequence[str], size: str, table: str, checkpoint: str,
+                         trigger: dict | None) -> StreamingQuery:
+    """Keep a table of counts per key and tumbling window of ``file_mtime``: window_start, window_end, keys..., cnt.
 
-    A window closes when one of the lines ``arrived`` is ``delay`` past its end. Counts of items that come after that go to ``late``, so that
-    both outputs together count every item. Output rows: window_start, window_end, keys and cnt.
+    Spark keeps the counts in the query's state, and each micro-batch writes those that it changed. A window has its
+    final count once all its files have arrived, however late that is.
     """
-    spark, root = items.sparkSession, checkpoint.rstrip("/")
-    earlier = tables.read_batches(spark, f"{root}/arrivals", "latest long", below=batch_id)
-    before = earlier.agg(F.max("latest")).first()[0] if earlier is not None else None
-    here = arrived.agg(F.max(F.unix_micros(F.col("file_mtime").cast("timestamp")))).first()[0]
-    now = max((t for t in (before, here) if t is not None), default=None)
-    tables.write_batch_output(spark.range(1).select(F.lit(now).cast("long").alias("latest")), f"{root}/arrivals/batch_id={batch_id}")
-
-    def closed(arrival: int | None):
-        if arrival is None:
-            return F.lit(False)
-        return F.col("window_end") <= F.timestamp_micros(F.lit(arrival)) - F.expr(f"INTERVAL {delay}")
-
-    counts = items.groupBy(F.window(F.col("file_mtime").cast("timestamp"), size).alias("w"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
-    counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "cnt")
-    counts = counts.persist()
-    try:
-        _send(counts.where(closed(before)), batch_id, late)
-        _send(counts.where(~closed(before)), batch_id, f"{root}/window_counts")
-    finally:
-        counts.unpersist()
-    parts = tables.read_batches(spark, f"{root}/window_counts", counts.schema, below=batch_id + 1)
-    done = parts.where(closed(now) & ~closed(before)).groupBy("window_start", "window_end", *keys).agg(F.sum("cnt").alias("cnt"))
-    _send(done, batch_id, output)
+    counts = (
+        items.groupBy(F.window(F.col("file_mtime").cast("timestamp"), size).alias("w"), *keys)
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "cnt")
+    )
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        tables.commit(batch, batch_id, table, ["window_start", "window_end", *keys])
+
+    return _start_batches(counts, commit, checkpoint, trigger, mode="update")
+
+
+def _continued(rows: DataFrame, batch_id: int, state: str, key: str, order: Sequence[str],
+               values: Mapping[str, tuple[str, Column]]) -> DataFrame:
+    """``rows`` with running values that go on where the micro-batch before ended, persisted; the caller unpersists them.
+
+    ``values`` gives for each new column its kind (``count``, ``sum``, ``max`` or ``first``) and what it runs over. The table at
+    ``state`` holds one row per key with the values and the first order column of its last row. It stands before the key's new
+    rows, so that a sum goes on from the sum so far.
+    """
+    own = {f"__in_{name}": F.lit(1).cast("long") if kind == "count" else value for name, (kind, value) in values.items()}
+    staged = rows.withColumns(own).withColumn("__new", F.lit(True))
+    earlier = tables.read_version(rows.sparkSession, state, [key], below=batch_id)
+    if earlier is not None:
+        touched = earlier.join(rows.select(key).distinct(), key, "left_semi")
+        kept = [c for c in order if c in earlier.columns]
+        staged = staged.unionByName(
+            touched.select(key, *kept, *[F.col(name).alias(f"__in_{name}") for name in values], F.lit(False).alias("__new")),
+            allowMissingColumns=True,
+        )
+    specs = [Running(name, "sum" if kind == "count" else kind, f"__in_{name}") for name, (kind, _) in values.items()]
+    out = running_aggregates(staged, [key], order, specs, split_source=rows.select(order[0])).where("__new").select(*rows.columns, *values).persist()
+    # Counts and maxima only rise, and a first value never changes; a sum is that of the last row.
+    last = {name: F.max_by(name, order[0]) if kind == "sum" else F.max(name) for name, (kind, _) in values.items()}
+    carried = [F.max(order[0]).alias(order[0])] if len(order) == 1 else []
+    latest = out.groupBy(key).agg(*[value.alias(name) for name, value in last.items()], *carried)
+    tables.commit(latest, batch_id, state, [key])
+    return out
 
 
 # ---------------------------------------------------------------- text lines
@@ -132,69 +139,38 @@ def running_word_count_stream(lines: DataFrame, output: str, checkpoint: str, tr
                               label: str = "") -> StreamingQuery:
     """Every token with its running total, in file_mtime, file, line_no, pos order within a micro-batch.
 
-    Per micro-batch, the tokens are numbered per word with the skew-safe
-    prefix scan (a frequent word is split over many tasks) and offset by the
-    word's total before the batch. Totals are kept as a versioned table under
-    the checkpoint (``<checkpoint>/word_totals``); batch ``b`` reads the
-    version before ``b`` and writes version ``b``, and its output rows go to
-    ``output/batch_id=<b>``; a replayed batch that already committed writes
-    nothing. Totals never expire. Output rows: file, line_no, pos, word, cnt
+    Totals of the words so far are kept as a keyed table under the checkpoint, and a micro-batch writes those of its own words.
+    Its output rows go to ``output/batch_id=<b>``: file, line_no, pos, word, cnt
     and text, the total as a labelled text line.
     """
-    totals_path = f"{checkpoint.rstrip('/')}/word_totals"
-    order = ["file_mtime", "file", "line_no", "pos"]
+    totals = f"{checkpoint.rstrip('/')}/word_totals"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = tokenize(batch, keep=("file", "line_no", "file_mtime")).persist()
-        try:
-            local = running_word_count(batch, order, split_source=batch.select("file_mtime"))
-            prior = tables.read_version(spark, totals_path, below=batch_id)
-            if prior is not None:
-                local = local.join(prior.select("word", F.col("cnt").alias("__prior")), "word", "left").select(
-                    *[c for c in local.columns if c != "cnt"],
-                    (F.col("cnt") + F.coalesce("__prior", F.lit(0))).alias("cnt"),
-                )
-            text = labelled_text(
-                F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("cnt").cast("string"), F.lit(")")), label
-            )
-            out = local.select("file", "line_no", "pos", "word", "cnt", text.alias("text"))
-            out = out.persist()
-            tables.write_batch_output(out, f"{output.rstrip('/')}/batch_id={batch_id}")
-            totals = out.groupBy("word").agg(F.max("cnt").alias("cnt"))
-            tables.commit(totals.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, totals_path,
-                          ["word"], "batch_id")
-            out.unpersist()
-        finally:
-            batch.unpersist()
+        tokens = tokenize(batch, keep=("file", "line_no", "file_mtime")).persist()
+        counted = _continued(tokens, batch_id, totals, "word", ["file_mtime", "file", "line_no", "pos"], {"cnt": ("count", None)})
+        text = labelled_text(F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("cnt").cast("string"), F.lit(")")), label)
+        _send(counted.select("file", "line_no", "pos", "word", "cnt", text.alias("text")), batch_id, output)
+        counted.unpersist()
+        tokens.unpersist()
 
     return _start_once(lines, LINE, commit, checkpoint, trigger)
 
 
 def word_totals_stream(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep a table of current word totals (word, cnt), to which every micro-batch adds the words of its new lines."""
+    """Keep a table of current word totals (word, cnt); a micro-batch writes the totals of its own words."""
+    counts = tokenize(lines.dropDuplicates(list(LINE))).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        added = tokenize(batch).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-        prior = tables.read_version(batch.sparkSession, table, below=batch_id)
-        if prior is not None:
-            added = added.unionByName(prior.select("word", "cnt")).groupBy("word").agg(F.sum("cnt").alias("cnt"))
-        tables.write_batch_output(added, f"{table.rstrip('/')}/{tables.VERSION}={batch_id}")
-
-    return _start_once(lines, LINE, commit, checkpoint, trigger)
+        tables.commit(batch, batch_id, table, ["word"])
 
+    return _start_batches(counts, commit, checkpoint, trigger, mode="update")
 
-def windowed_word_count_stream(lines: DataFrame, output: str, late: str, checkpoint: str, trigger: dict | None = None,
-                               size: str = "1 hour", delay: str = "1 hour") -> StreamingQuery:
-    """Word counts per tumbling window of file arrival time (window_start, window_end, word, cnt).
-
-    Each window is written to ``output`` once, after it closes; counts of lines that come later go to ``late``.
-    """
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        _count_windows(tokenize(batch, keep=("file_mtime",)), batch, batch_id, ["word"], size, delay, output, late, checkpoint)
 
-    return _start_once(lines, LINE, commit, checkpoint, trigger)
+def windowed_word_count_stream(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+                               size: str = "1 hour") -> StreamingQuery:
+    """Keep word counts per tumbling window of file arrival time (window_start, window_end, word, cnt)."""
+    tokens = tokenize(lines.dropDuplicates(list(LINE)), keep=("file_mtime",))
+    return _start_window_counts(tokens, ["word"], size, table, checkpoint, trigger)
 
 
 def line_print_stream(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
@@ -211,62 +187,84 @@ def line_print_stream(lines: DataFrame, output: str, checkpoint: str, trigger: d
 # ---------------------------------------------------------------- reading lines
 
 
-def arrival_window_count_stream(lines: DataFrame, output: str, late: str, quarantine: str, checkpoint: str,
-                                trigger: dict | None = None, size: str = "15 seconds",
-                                delay: str = "1 hour") -> StreamingQuery:
-    """Valid readings per id and tumbling window of arrival time (window_start, window_end, id, cnt).
+def arrival_window_count_stream(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
+                                trigger: dict | None = None, size: str = "15 seconds") -> list[StreamingQuery]:
+    """Keep valid readings per id and tumbling window of arrival time (window_start, window_end, id, cnt).
 
-    Each window is written to ``output`` once, when an arrival is ``delay`` past its end; counts of readings that come later
-    go to ``late``. Invalid lines go, with their reason, to ``quarantine``.
+    A second query sends invalid lines, with their reason, to ``quarantine``.
     """
+    classified = classify_lines(lines)
+    valid = classified.where(F.col("reject_reason").isNull()).select(*LINE, "id", "file_mtime").dropDuplicates(list(LINE))
+    bad = classified.where(F.col("reject_reason").isNotNull()).select(*LINE, "value", F.col("reject_reason").alias("reason"))
+    return [
+        _start_window_counts(valid, ["id"], size, table, checkpoint, trigger),
+        _start_once(bad, LINE, lambda batch, batch_id: _send(batch, batch_id, quarantine), f"{checkpoint.rstrip('/')}-quarantine", trigger),
+    ]
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch)
-        rejects = classified.where(F.col("reject_reason").isNotNull())
-        _send(rejects.select("file", "line_no", "value", F.col("reject_reason").alias("reason")), batch_id, quarantine)
-        valid = classified.where(F.col("reject_reason").isNull())
-        _count_windows(valid, batch, batch_id, ["id"], size, delay, output, late, checkpoint)
 
-    return _start_once(lines, LINE, commit, checkpoint, trigger)
+def _quarantined(batch: DataFrame, batch_id: int, quarantine: str) -> DataFrame:
+    """The valid rows of classified lines; the others go to ``quarantine`` with their reason."""
+    bad = batch.where(F.col("reject_reason").isNotNull())
+    _send(bad.select(*LINE, "value", F.col("reject_reason").alias("reason")), batch_id, quarantine)
+    return batch.where(F.col("reject_reason").isNull())
 
 
 def reading_landing_stream(lines: DataFrame, landed: str, quarantine: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Land valid reading lines into a table partitioned by event_date; quarantine the rest.
 
-    Each line lands once, however late its file arrives or is picked up again: lines that an earlier
-    micro-batch wrote to either output are left out.
-
-    One scan feeds both outputs: each micro-batch is persisted, then written
-    to ``landed/batch_id=<b>`` (partitioned by event_date) and
+    Each line lands once, however late its file arrives or is picked up again. One scan feeds both
+    outputs, ``landed/batch_id=<b>`` (partitioned by event_date) and
     ``quarantine/batch_id=<b>``; a replayed micro-batch that already
     committed writes nothing. Readers of ``landed`` see the partition columns
     batch_id and event_date, and filters on event_date prune folders.
     """
-    classified = classify_lines(lines)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        batch = tables.not_yet_written(batch, batch_id, ["file", "line_no"], [landed, quarantine]).persist()
-        try:
-            day_no = window_start("ts_ms", DAY_MS) / F.lit(DAY_MS)
-            good = batch.where(F.col("reject_reason").isNull()).select(
-                "file", "line_no", "id", "ts_ms", "temperature",
-                F.date_from_unix_date(day_no.try_cast("int")).alias("event_date"),
-            )
-            bad = batch.where(F.col("reject_reason").isNotNull()).select(
-                "file", "line_no", "value", F.col("reject_reason").alias("reason")
-            )
-            tables.write_batch_output(good, f"{landed.rstrip('/')}/batch_id={batch_id}", ["event_date"])
-            tables.write_batch_output(bad, f"{quarantine.rstrip('/')}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        day_no = window_start("ts_ms", DAY_MS) / F.lit(DAY_MS)
+        good = _quarantined(batch, batch_id, quarantine).select(
+            *LINE, "id", "ts_ms", "temperature", F.date_from_unix_date(day_no.try_cast("int")).alias("event_date")
+        )
+        tables.write_batch_output(good, f"{landed.rstrip('/')}/batch_id={batch_id}", ["event_date"])
+
+    return _start_once(classify_lines(lines), LINE, commit, checkpoint, trigger)
 
-    return _start_batches(classified, commit, checkpoint, trigger)
+
+def threshold_routing_stream(lines: DataFrame, output: str, quarantine: str, checkpoint: str, trigger: dict | None = None,
+                             threshold: float = 50.0) -> StreamingQuery:
+    """Route valid readings to the outputs high and low, warning and union; invalid lines go to ``quarantine``.
+
+    Each micro-batch is parsed once and writes ``output/output=<name>/batch_id=<b>`` for every output. After a stop between two of them,
+    the replay writes only what is missing.
+    """
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        rows = threshold_outputs(_quarantined(batch, batch_id, quarantine), threshold)
+        for name in ("high", "low", "warning", "union"):
+            _send(rows.where(F.col("output") == name).drop("output"), batch_id, f"{output.rstrip('/')}/output={name}")
+
+    return _start_once(classify_lines(lines), LINE, commit, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- typed readings
 
 
+# Milliseconds of the years 1 to 9999: event times that Spark can hold as timestamps.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def _timed(readings: DataFrame) -> DataFrame:
+    """Readings whose ts_ms is a calendar time, with it as ``event_time``."""
+    # Null for other times, as timestamp_millis fails on them wherever Spark evaluates it.
+    time = F.when(F.col("ts_ms").between(FIRST_MS, LAST_MS), F.col("ts_ms"))
+    return readings.withColumn("event_time", F.timestamp_millis(time)).where(F.col("event_time").isNotNull())
+
+
+def untimed_readings_stream(readings: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Readings whose ts_ms lies outside the calendar, which the event-time jobs leave out."""
+    return _start(readings.where(~F.col("ts_ms").between(FIRST_MS, LAST_MS)), output, checkpoint, trigger)
+
+
 def event_window_count_stream(readings: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                               size: str = "15 seconds", lateness: str = "1 day",
                               slide: str | None = None) -> StreamingQuery:
@@ -275,7 +273,7 @@ def event_window_count_stream(readings: DataFrame, output: str, checkpoint: str,
     Windows are tumbling, or sliding every ``slide`` when given. Readings
     later than ``lateness`` behind the largest event time seen are dropped.
     """
-    timed = readings.where(F.col("ts_ms").isNotNull()).withColumn("event_time", F.timestamp_millis("ts_ms"))
+    timed = _timed(readings)
     counts = (
         timed.withWatermark("event_time", lateness)
         .groupBy("id", (F.window("event_time", size, slide) if slide else F.window("event_time", size)).alias("w"))
@@ -288,7 +286,7 @@ def event_window_count_stream(readings: DataFrame, output: str, checkpoint: str,
 def session_window_stream(readings: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                           gap: str = "30 seconds", lateness: str = "1 day") -> StreamingQuery:
     """Event-time sessions per id, each emitted once the watermark passes its end."""
-    timed = readings.where(F.col("ts_ms").isNotNull()).withColumn("event_time", F.timestamp_millis("ts_ms"))
+    timed = _timed(readings)
     sessions = (
         timed.withWatermark("event_time", lateness)
         .groupBy("id", F.session_window("event_time", gap).alias("s"))
@@ -314,34 +312,45 @@ def latest_per_key_stream(readings: DataFrame, table: str, checkpoint: str, trig
     return _start_batches(readings, commit, checkpoint, trigger)
 
 
+def _running_stream(readings: DataFrame, output: str, checkpoint: str, trigger: dict | None,
+                    values: Mapping[str, tuple[str, Column]], columns: Sequence[Column | str]) -> StreamingQuery:
+    """One row per reading with running values of its id, in seq order. Later micro-batches hold larger seqs."""
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        out = _continued(batch, batch_id, f"{checkpoint.rstrip('/')}/running", "id", ["seq"], values)
+        _send(out.select(*columns), batch_id, output)
+        out.unpersist()
+
+    with_value = readings.where(F.col("temperature").isNotNull()).select("seq", "id", "ts_ms", "temperature")
+    return _start_batches(with_value, commit, checkpoint, trigger)
+
+
+def rolling_sum_stream(readings: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """One row per reading with its id's running_count and running_sum."""
+    values = {"running_count": ("count", None), "running_sum": ("sum", F.col("temperature"))}
+    return _running_stream(readings, output, checkpoint, trigger, values, ["seq", "id", *values])
+
+
 def rolling_max_stream(readings: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                        keep_first_ts: bool = True) -> StreamingQuery:
     """One row per reading with its id's running maximum (first ts_ms kept, or each reading's own)."""
-    src = readings.where(F.col("temperature").isNotNull()).select("seq", "id", "ts_ms", "temperature")
-    out = src.groupBy("id").applyInPandasWithState(
-        st.running_max(keep_first_ts), st.RUNNING_MAX_OUTPUT, st.RUNNING_MAX_STATE, "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return _start(_restore_nan(out, "temperature"), output, checkpoint, trigger)
+    values = {"highest": ("max", F.col("temperature"))} | ({"first_ts": ("first", F.col("ts_ms"))} if keep_first_ts else {})
+    ts = F.col("first_ts").alias("ts_ms") if keep_first_ts else F.col("ts_ms")
+    return _running_stream(readings, output, checkpoint, trigger, values, ["seq", "id", ts, F.col("highest").alias("temperature")])
 
 
 def rolling_max_by_stream(readings: DataFrame, output: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """One row per reading with its id's best reading so far: max_seq, its ts_ms and temperature."""
-    src = readings.where(F.col("temperature").isNotNull()).select("seq", "id", "ts_ms", "temperature")
-    out = src.groupBy("id").applyInPandasWithState(
-        st.running_best, st.RUNNING_BEST_OUTPUT, st.RUNNING_BEST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return _start(_restore_nan(out, "temperature"), output, checkpoint, trigger)
+    best = [F.col("best.o").alias("max_seq"), F.col("best.c").alias("ts_ms"), F.col("best.v").alias("temperature")]
+    return _running_stream(readings, output, checkpoint, trigger, {"best": ("max", best_reading())}, ["seq", "id", *best])
 
 
 def event_window_reduce_stream(readings: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                                size: str = "10 seconds", lateness: str = "1 day") -> StreamingQuery:
     """Per id and tumbling event-time window: lowest and highest temperature, and the ts_ms of the
     window's first and last reading by seq, each window emitted once when the watermark closes it."""
-    timed = readings.where(F.col("ts_ms").isNotNull() & F.col("temperature").isNotNull()).withColumn(
-        "event_time", F.timestamp_millis("ts_ms")
-    )
+    timed = _timed(readings.where(F.col("temperature").isNotNull()))
     out = (
         timed.withWatermark("event_time", lateness)
         .groupBy("id", F.window("event_time", size).alias("w"))
@@ -359,22 +368,51 @@ def event_window_reduce_stream(readings: DataFrame, output: str, checkpoint: str
 
 def sliding_count_avg_stream(readings: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                              size: int = 10, slide: int = 3) -> StreamingQuery:
-    """On every ``slide``-th reading of an id, the mean of its last ``size`` temperatures."""
-    src = readings.where(F.col("temperature").isNotNull()).select("seq", "id", "temperature")
-    out = src.groupBy("id").applyInPandasWithState(
-        st.sliding_count_avg(size, slide), st.SLIDING_AVG_OUTPUT, st.SLIDING_AVG_STATE, "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return _start(_restore_nan(out, "avg_temperature", "last_temperature"), output, checkpoint, trigger)
+    """On every ``slide``-th reading of an id, the mean of its last ``size`` temperatures.
+
+    The last ``size - 1`` readings of every id are kept for the windows that reach back to them.
+    """
+    root = checkpoint.rstrip("/")
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        rows = _continued(batch, batch_id, f"{root}/running", "id", ["seq"], {"__n": ("count", None)})
+        slot = F.pmod("__n", F.lit(max(1, size - 1))).alias("slot")
+        kept = rows.groupBy("id", slot).agg(F.max("__n").alias("__n"), F.max_by("temperature", "__n").alias("temperature"))
+        earlier = tables.read_version(batch.sparkSession, f"{root}/tail", ["id", "slot"], below=batch_id)
+        with_tail = rows.select("id", "seq", "temperature", "__n")
+        if earlier is not None:
+            tail = earlier.join(batch.select("id").distinct(), "id", "left_semi")
+            with_tail = with_tail.unionByName(tail.select("id", "temperature", "__n"), allowMissingColumns=True)
+        _send(averages_of_numbered(with_tail, size, slide), batch_id, output)
+        tables.commit(kept, batch_id, f"{root}/tail", ["id", "slot"])
+        rows.unpersist()
+
+    return _start_batches(readings.where(F.col("temperature").isNotNull()).select("seq", "id", "temperature"), commit, checkpoint, trigger)
 
 
 def count_blocks_stream(readings: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                         size: int = 15) -> StreamingQuery:
     """A row for each block of ``size`` consecutive readings of an id, emitted as it fills."""
-    out = readings.select("seq", "id").groupBy("id").applyInPandasWithState(
-        st.count_blocks(size), st.COUNT_BLOCK_OUTPUT, st.COUNT_BLOCK_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return _start(out, output, checkpoint, trigger)
+    root = checkpoint.rstrip("/")
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        rows = _continued(batch, batch_id, f"{root}/running", "id", ["seq"], {"__n": ("count", None)})
+        blocks = blocks_of_numbered(rows, size)
+        # The block that an id had begun goes on; one filled since then is never full again.
+        earlier = tables.read_version(batch.sparkSession, f"{root}/begun", ["id"], below=batch_id)
+        if earlier is not None:
+            begun = earlier.join(batch.select("id").distinct(), "id", "left_semi")
+            blocks = blocks.unionByName(begun).groupBy("id", "block_no").agg(
+                F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"), F.sum("cnt").alias("cnt")
+            )
+        blocks = blocks.persist()
+        _send(blocks.where(F.col("cnt") == size), batch_id, output)
+        last = tables.newest(blocks.where(F.col("cnt") < size), ["id"], F.col("block_no"))
+        tables.commit(last, batch_id, f"{root}/begun", ["id"])
+        blocks.unpersist()
+        rows.unpersist()
+
+    return _start_batches(readings.select("seq", "id"), commit, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- message records
@@ -426,31 +464,40 @@ def alerts_stream(records: DataFrame, sink_path: str | None, checkpoint: str, tr
 
 def message_landing_stream(records: DataFrame, landed: str, quarantine: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Land valid reading records into a typed table and quarantine the rest, once per record.
-
-    Records that an earlier micro-batch wrote to either output are left out; record times play no part in that.
+    """Land valid reading records into a typed table and quarantine the rest, once per record, whatever its time.
 
     Landed: topic, partition, offset, record_time, id, ts_ms, temperature
     (folder batch_id=<b>); quarantine: position, text and outcome. A replayed
     micro-batch that already committed writes nothing, so nothing repeats.
     """
-    classified = mops.classify_messages(records)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        batch = tables.not_yet_written(batch, batch_id, ["offset", "topic", "partition"], [landed, quarantine]).persist()
-        try:
-            good = batch.where(F.col("outcome") == "valid").select(
-                "topic", "partition", "offset", F.col("timestamp").alias("record_time"), "id", "ts_ms", "temperature"
-            )
-            bad = batch.where(F.col("outcome") != "valid").select(
-                "topic", "partition", "offset", "text", F.col("outcome").alias("reason")
-            )
-            for df, path in ((good, landed), (bad, quarantine)):
-                tables.write_batch_output(df, f"{path.rstrip('/')}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        valid = F.col("outcome") == "valid"
+        _send(batch.where(valid).select(*RECORD, F.col("timestamp").alias("record_time"), "id", "ts_ms", "temperature"), batch_id, landed)
+        _send(batch.where(~valid).select(*RECORD, "text", F.col("outcome").alias("reason")), batch_id, quarantine)
+
+    return _start_once(mops.classify_messages(records), RECORD, commit, checkpoint, trigger)
+
+
+def keyed_topic_stream(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the current record of every topic and key, which ``current_records`` reads.
+
+    It is the one latest by timestamp, partition and offset. A deletion marker, a record with a null value, stays in the table, so that
+    an older record that arrives after it, or again, doesn't bring the key back.
+    """
+    latest = F.struct("timestamp", "partition", "offset")
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("key").isNotNull()).select("topic", "partition", "offset", "timestamp", "key", "value")
+        tables.commit(tables.newest(rows, ["topic", "key"], latest), batch_id, table, ["topic", "key"], latest)
+
+    return _start_batches(records, commit, checkpoint, trigger)
+
 
-    return _start_batches(classified, commit, checkpoint, trigger)
+def current_records(spark: SparkSession, table: str) -> DataFrame | None:
+    """The records that ``keyed_topic_stream`` keeps, without deleted keys: topic, partition, offset, timestamp, key, value."""
+    rows = tables.read_version(spark, table, ["topic", "key"])
+    return None if rows is None else rows.where(F.col("value").isNotNull())
 
 
 UPSERT_ORDER = ("timestamp", "topic", "partition", "offset")
@@ -502,8 +549,7 @@ def wall_clock_window_count_stream(records: DataFrame, table: str, checkpoint: s
     )
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        tables.commit(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, table,
-                      ["id", "window_start"], "batch_id")
+        tables.commit(batch, batch_id, table, ["id", "window_start"])
 
     return _start_batches(counts, commit, checkpoint, trigger, mode="update")
 

@@ -1,15 +1,11 @@
 """A keyed table maintained from micro-batches, with idempotent commits.
 
-The table lives under ``path`` as one Parquet folder per committed
-micro-batch, ``path/version=<batch_id>``; the current table is the highest
-version. Committing batch ``b`` reads the highest version below ``b``,
-merges the batch into it and writes ``version=b``. A micro-batch replayed
-after its version was committed writes nothing, and one replayed after an
-interrupted write replaces only that batch's own unfinished folder, so the
-table ends up the same either way. Committed versions are never deleted;
-older versions are the table's history.
-
-This serves the upsert sinks (latest value per key, word totals) when no
+Each micro-batch writes the rows of the keys that it touches to a folder of its own, ``path/version=<batch_id>``; every
+FULL-th version holds the whole table, so that a reader needs few of them. The current row of a key is the one of the highest
+version. Only versions whose write finished count. A micro-batch replayed after its version was committed writes nothing, and one
+replayed after an interrupted write replaces only that batch's own unfinished folder, so the table ends up the same either way.
+
+This serves the upsert sinks (latest value per key, running totals) when no
 transactional table format or database is at hand; with a database, use
 ``streamlens.operators.upsert.upsert_jdbc`` from ``foreachBatch`` instead.
 """
@@ -21,42 +17,36 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 VERSION = "version"
+FULL = 16
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def committed(spark: SparkSession, path: str) -> list[int]:
+    """The versions under ``path`` whose write finished, in order."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{VERSION}=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
 
 
-def read_version(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
-    """The highest committed version (below ``below`` when given), without its version column."""
-    versions = _versions(spark, path)
-    if versions is None:
-        return None
-    if below is not None:
-        versions = versions.where(F.col(VERSION) < below)
-    top = versions.agg(F.max(VERSION)).first()[0]
-    if top is None:
+def read_version(spark: SparkSession, path: str, keys: Sequence[str], below: int | None = None) -> DataFrame | None:
+    """The table as its last committed version (below ``below`` when given) left it, or None before the first one."""
+    versions = [v for v in committed(spark, path) if below is None or v < below]
+    if not versions:
         return None
-    return versions.where(F.col(VERSION) == top).drop(VERSION)
+    start = max((v for v in versions if v % FULL == 0), default=versions[0])
+    folders = [f"{path.rstrip('/')}/{VERSION}={v}" for v in versions if v >= start]
+    rows = spark.read.option("basePath", path).parquet(*folders)
+    if len(folders) == 1:
+        return rows.drop(VERSION)
+    return newest(rows, keys, F.col(VERSION)).drop(VERSION)
 
 
-def merge_by_priority(old: DataFrame, new: DataFrame, keys: Sequence[str], priority: Column | str) -> DataFrame:
-    """One row per key: the row with the highest ``priority`` among old and new rows.
-
-    Aggregated map-side; both sides hold at most one row per key.
-    """
-    cols = old.columns
-    p = F.col(priority) if isinstance(priority, str) else priority
-    both = old.select(*cols, p.alias("__p")).unionByName(new.select(*cols, p.alias("__p")))
-    value_cols = [c for c in cols if c not in keys]
-    best = F.max_by(F.struct(*value_cols), F.col("__p"))
-    return both.groupBy(*keys).agg(best.alias("__b")).select(*keys, *[F.col(f"__b.{c}").alias(c) for c in value_cols])
+def newest(rows: DataFrame, keys: Sequence[str], priority: Column) -> DataFrame:
+    """One row per key: the one with the highest ``priority``. Aggregated map-side."""
+    values = [c for c in rows.columns if c not in keys]
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), priority).alias("__b"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"__b.{c}").alias(c) for c in rows.columns])
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
@@ -68,33 +58,6 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
         return False
 
 
-def read_batches(spark: SparkSession, path: str, fields: T.StructType | str, below: int) -> DataFrame | None:
-    """Outputs of the micro-batches before ``below`` under ``path``, or None when nothing has been written there yet."""
-    fields = T.StructType.fromDDL(fields) if isinstance(fields, str) else fields
-    try:
-        written = spark.read.schema(T.StructType([*fields, T.StructField("batch_id", T.LongType())])).parquet(path)
-    except AnalysisException:
-        return None
-    return written.where(F.col("batch_id") < below)
-
-
-def not_yet_written(batch: DataFrame, batch_id: int, keys: Sequence[str], outputs: Sequence[str]) -> DataFrame:
-    """One row for each key of ``batch`` that no earlier micro-batch wrote to any of ``outputs``.
-
-    Only the keys are read back, and of those only the range of the first one that the batch covers,
-    so that Parquet statistics skip most of what was written long ago.
-    """
-    batch = batch.dropDuplicates(list(keys))
-    low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
-    for path in outputs:
-        written = read_batches(batch.sparkSession, path, batch.select(*keys).schema, below=batch_id)
-        if written is None:
-            continue
-        earlier = written.where(F.col(keys[0]).between(low, high))
-        batch = batch.join(earlier.select(*keys), list(keys), "left_anti")
-    return batch
-
-
 def write_batch_output(df: DataFrame, folder: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
                        options: dict[str, str] | None = None) -> None:
     """Write one micro-batch's output to its own ``folder`` exactly once.
@@ -115,16 +78,25 @@ def commit(
     batch_id: int,
     path: str,
     keys: Sequence[str],
-    priority: Column | str,
+    priority: Column | str | None = None,
     initial: DataFrame | None = None,
 ) -> None:
-    """Merge ``batch`` into the table at ``path`` as version ``batch_id`` (idempotent)."""
+    """Merge ``batch``, one row per key, into the table at ``path`` as version ``batch_id`` (idempotent).
+
+    Of a key's old and new row the one with the higher ``priority`` stays; without one, the new row. ``initial`` is the table
+    before the first version.
+    """
     spark = batch.sparkSession
     target = f"{path.rstrip('/')}/{VERSION}={batch_id}"
     if is_committed(spark, target):
         return
-    base = read_version(spark, path, below=batch_id)
+    base = read_version(spark, path, keys, below=batch_id)
     if base is None:
         base = initial
-    merged = batch if base is None else merge_by_priority(base.select(*batch.columns), batch, keys, priority)
-    write_batch_output(merged, target)
+    elif batch_id % FULL:
+        base = None if priority is None else base.join(batch.select(*keys), list(keys), "left_semi")
+    if base is not None:
+        both = base.select(*batch.columns).withColumn("__new", F.lit(0)).unionByName(batch.withColumn("__new", F.lit(1)))
+        p = F.col(priority or "__new") if priority is None or isinstance(priority, str) else priority
+        batch = newest(both, keys, p).drop("__new")
+    write_batch_output(batch, target)

@@ -55,6 +55,76 @@ def test_rolling_streams_equal_batch(spark, scratch):
                [tuple("NaN" if isinstance(x, float) and math.isnan(x) else x for x in r) for r in exp]
 
 
+def test_running_sums_go_on_after_a_restart(spark, scratch):
+    data = _mixed_readings()
+    folder = f"{scratch}/sums"
+    _run_in_steps(spark, _gateway_rows(spark, data), "seq", 4, folder,
+                  lambda s: jobs.rolling_sum_stream(s, f"{folder}/out", f"{folder}/chk"))
+    plain = lambda df: [tuple(str(x) for x in r) for r in rows(df, "seq", "id", "running_count", "running_sum")]
+    assert plain(spark.read.parquet(f"{folder}/out")) == plain(rolling.rolling_sum(spark.createDataFrame(data, READINGS_SCHEMA)))
+
+
+def test_a_version_holds_only_touched_keys(spark, scratch):
+    table = f"{scratch}/table"
+    expected = {}
+    for version in range(tables.FULL + 3):
+        touched = {f"k{k}": version for k in (range(20) if version == 0 else [version % 5])}
+        expected |= touched
+        tables.commit(spark.createDataFrame(list(touched.items()), "id string, v int"), version, table, ["id"], "v")
+        written = spark.read.parquet(f"{table}/version={version}").count()
+        assert written == (len(expected) if version % tables.FULL == 0 else len(touched))
+    assert dict(map(tuple, tables.read_version(spark, table, ["id"]).select("id", "v").collect())) == expected
+    # A write that didn't finish, as its missing mark shows, counts for nothing.
+    spark.createDataFrame([("k0", 99)], "id string, v int").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/version=99")
+    assert dict(map(tuple, tables.read_version(spark, table, ["id"]).select("id", "v").collect())) == expected
+
+
+def test_keyed_topics_do_not_depend_on_the_order_of_delivery(spark, scratch):
+    record = "topic string, partition int, offset long, timestamp timestamp, timestamp_type int, key binary, value binary"
+    row = lambda partition, offset, day, key, value: ("t", partition, offset, datetime(2026, 1, day), 1, key, value)
+    records = [
+        row(0, 1, 1, b"a", b"1"), row(0, 2, 2, b"a", None), row(0, 3, 1, b"b", b"junk"), row(1, 1, 1, b"b", b"2"), row(0, 9, 3, None, b"3"),
+        row(0, 4, 1, b"c", None), row(0, 5, 2, b"c", b"\xff"), row(0, 6, 4, b"d", None),
+    ]
+    for name, order in (("on-time", records), ("reversed", records[::-1]), ("replayed", records + records[:3])):
+        folder = f"{scratch}/{name}"
+        steps = [order[:3], order[3:6], order[6:]]
+        _land(spark, steps, record, lambda s: jobs.keyed_topic_stream(s, f"{folder}/table", f"{folder}/chk"), folder)
+        found = jobs.current_records(spark, f"{folder}/table").select("partition", "offset", "key", "value")
+        assert sorted((r[0], r[1], bytes(r[2]), bytes(r[3])) for r in found.collect()) == [(0, 5, b"c", b"\xff"), (1, 1, b"b", b"2")]
+
+
+def test_routing_goes_on_between_two_outputs(spark, scratch):
+    line = "file string, line_no long, value string, file_mtime timestamp"
+    at = datetime(2026, 2, 1)
+    steps = [[("b", 1, "s,1,60.0", at), ("b", 2, "junk", at)], [("a", 1, "s,2,50.0", at), ("a", 2, "t,3,NaN", at), ("b", 1, "s,1,60.0", at)]]
+    # As if an earlier attempt of the first micro-batch had stopped after its first output.
+    spark.createDataFrame([("b", 1, "s", 1, 60.0, None)], "file string, line_no long, id string, ts_ms long, temperature double, status string").write.parquet(f"{scratch}/out/output=high/batch_id=0")
+    _land(spark, steps, line, lambda s: jobs.threshold_routing_stream(s, f"{scratch}/out", f"{scratch}/bad", f"{scratch}/chk"), scratch)
+    out = spark.read.parquet(f"{scratch}/out")
+    assert rows(out.where("output <> 'warning'"), "output", "id", "ts_ms") == sorted(
+        [("high", "s", 1), ("low", "s", 2), ("low", "t", 3)] + 2 * [("union", "s", 1), ("union", "s", 2), ("union", "t", 3)])
+    assert sorted((r["id"] or "", r["status"]) for r in out.where("output = 'warning'").collect()) == [("", "normal"), ("", "normal"), ("s", "high temp warning")]
+    assert rows(spark.read.parquet(f"{scratch}/bad"), "value", "reason") == [("junk", "too_few_fields")]
+
+
+def test_event_time_streams_set_extreme_times_aside(spark, scratch):
+    data = [(1, "a", 1000, 1.0), (2, "a", 2**63 - 1, 1.0), (3, "a", -(2**63), 1.0), (4, "a", None, 1.0), (5, "b", 10**9, 1.0)]
+    readings = [(*r, None) for r in data]
+
+    def start(s):
+        jobs.untimed_readings_stream(s, f"{scratch}/untimed", f"{scratch}/chk-untimed").awaitTermination()
+        jobs.session_window_stream(s, f"{scratch}/sessions", f"{scratch}/chk-sessions", lateness="1 minute").awaitTermination()
+        jobs.event_window_reduce_stream(s, f"{scratch}/reduced", f"{scratch}/chk-reduced", lateness="1 minute").awaitTermination()
+        return jobs.event_window_count_stream(s, f"{scratch}/counts", f"{scratch}/chk", lateness="1 minute")
+
+    _land(spark, [readings], GATEWAY, start, scratch)
+    assert rows(spark.read.parquet(f"{scratch}/untimed"), "seq") == [(2,), (3,)]
+    assert rows(spark.read.parquet(f"{scratch}/counts"), "id", "cnt") == [("a", 1)]
+    assert rows(spark.read.parquet(f"{scratch}/sessions"), "id", "cnt") == [("a", 1)]
+    assert rows(spark.read.parquet(f"{scratch}/reduced"), "id", "first_ts_ms") == [("a", 1000)]
+
+
 def test_count_window_streams_equal_batch(spark, scratch):
     data = _mixed_readings()
     df = _gateway_rows(spark, data)
@@ -71,7 +141,8 @@ def test_count_window_streams_equal_batch(spark, scratch):
             a.avg_temperature, e.avg_temperature, rel_tol=1e-12)
     folder = f"{scratch}/blocks"
     _run_in_steps(spark, df, "seq", 3, folder, lambda s: jobs.count_blocks_stream(s, f"{folder}/out", f"{folder}/chk", size=4))
-    assert rows(spark.read.parquet(f"{folder}/out")) == rows(windows.count_blocks(batch_df, 4))
+    blocks = ("id", "block_no", "first_seq", "last_seq", "cnt")
+    assert rows(spark.read.parquet(f"{folder}/out"), *blocks) == rows(windows.count_blocks(batch_df, 4), *blocks)
 
 
 def test_latest_per_key_stream_is_replay_safe(spark, scratch):
@@ -79,7 +150,7 @@ def test_latest_per_key_stream_is_replay_safe(spark, scratch):
     df = _gateway_rows(spark, data)
     folder = f"{scratch}/latest"
     _run_in_steps(spark, df, "seq", 3, folder, lambda s: jobs.latest_per_key_stream(s, f"{folder}/table", f"{folder}/chk"))
-    got = tables.read_version(spark, f"{folder}/table")
+    got = tables.read_version(spark, f"{folder}/table", ["id"])
     exp = rolling.latest_per_key(spark.createDataFrame(data, READINGS_SCHEMA).where(F.col("temperature").isNotNull()))
     norm = lambda rs: [tuple("NaN" if isinstance(x, float) and math.isnan(x) else x for x in r) for r in rs]
     assert norm(rows(got, "id", "seq", "temperature")) == norm(rows(exp, "id", "seq", "temperature"))
@@ -91,7 +162,7 @@ def test_latest_per_key_stream_is_replay_safe(spark, scratch):
     ).select("id", "seq", "temperature")
     top = spark.read.parquet(f"{folder}/table").agg(F.max("version")).first()[0]
     tables.commit(batch, top, f"{folder}/table", ["id"], "seq")
-    assert norm(rows(tables.read_version(spark, f"{folder}/table"), "id", "seq", "temperature")) == norm(
+    assert norm(rows(tables.read_version(spark, f"{folder}/table", ["id"]), "id", "seq", "temperature")) == norm(
         rows(exp, "id", "seq", "temperature"))
 
 
@@ -211,7 +282,7 @@ def test_stateful_jobs_run_on_the_rocksdb_state_store(spark, scratch):
     finally:
         spark.conf.set(key, before)
     expected = windows.count_blocks(spark.createDataFrame(data, READINGS_SCHEMA), 3)
-    assert rows(spark.read.parquet(f"{folder}/out")) == rows(expected)
+    assert rows(spark.read.parquet(f"{folder}/out").drop("batch_id")) == rows(expected)
 
 
 def _land(spark, steps, schema, start, scratch):
@@ -246,6 +317,10 @@ def test_windows_count_readings_of_extreme_timestamps(spark):
     readings = spark.createDataFrame([("a", 9223372036854775807, 1.0), ("a", -9223372036854775808, 1.0), ("a", 5, 60.0)], "id string, ts_ms long, temperature double")
     assert sum(r["cnt"] for r in windows.tumbling_counts(readings, 15_000, end_only=True).collect()) == 3
     assert sum(r["cnt"] for r in windows.daily_summary(readings).collect()) == 3
+    assert sum(r["cnt"] for r in windows.session_windows(readings, 30_000).collect()) == 3
+    assert sum(r["cnt"] for r in windows.sliding_counts(readings, 10_000, 5_000).collect()) == 6
+    numbered = readings.withColumn("seq", F.monotonically_increasing_id())
+    assert windows.window_min(numbered, 10_000).count() == windows.window_reduce(numbered, 10_000).count() == 3
 
 
 def test_text_streams_count_late_files(spark, scratch):
@@ -256,14 +331,14 @@ def test_text_streams_count_late_files(spark, scratch):
     def start(lines):
         jobs.word_totals_stream(lines, f"{scratch}/totals", f"{scratch}/chk-totals").awaitTermination()
         jobs.line_print_stream(lines, f"{scratch}/lines", f"{scratch}/chk-lines", fmt="text").awaitTermination()
-        return jobs.windowed_word_count_stream(lines, f"{scratch}/out", f"{scratch}/late", f"{scratch}/chk")
+        return jobs.windowed_word_count_stream(lines, f"{scratch}/counts", f"{scratch}/chk")
 
     _land(spark, steps, line, start, scratch)
-    assert rows(tables.read_version(spark, f"{scratch}/totals").select("word", "cnt")) == [("", 1), ("x", 3), ("y", 2)]
+    assert rows(tables.read_version(spark, f"{scratch}/totals", ["word"]).select("word", "cnt")) == [("", 1), ("x", 3), ("y", 2)]
     assert rows(spark.read.text(f"{scratch}/lines").select("value"), "value") == [("",), ("x x",), ("x y",), ("y",)]
-    columns = "window_start", "word", "cnt"
-    assert rows(spark.read.parquet(f"{scratch}/out").select(*columns)) == [(new, "x", 1), (new, "y", 1)]
-    assert rows(spark.read.parquet(f"{scratch}/late").select(*columns)) == [(old, "", 1), (old, "x", 2)]
+    counts = tables.read_version(spark, f"{scratch}/counts", ["window_start", "window_end", "word"])
+    expected = [(old, "", 1), (old, "x", 2), (new, "x", 1), (new, "y", 1), (datetime(2026, 3, 1), "y", 1)]
+    assert rows(counts.select("window_start", "word", "cnt")) == expected
 
 
 def test_reformatting_sets_invalid_records_aside(spark, scratch):
