@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamlens.llm.frames import checkpointed, may_be_in, partitions
-from streamlens.llm.packed import GATHERED, pack, schema, unpack
+from streamlens.llm.packed import pack, schema, unpack
 from streamlens.llm.words import mix, run_hashes, words
 
 #: Words of an edge, and of the groups whose smallest hash names its bucket: SPAN - GROUP + 1 is a power of two.
 SPAN, GROUP = 20, 5
 
+#: Edges that a task sorts and sends at a time; it holds several copies of them.
+GATHERED = 1 << 19
+
 #: Edges around a frequent phrase share their group, so an edge's own hash has to tell them apart.
 EDGE = {"group": "u4", "edge": "u8", "doc": "i8", "at": "i4"}
 REPEAT = ["doc", "at", "source", "source_at"]

@@ -78,9 +78,12 @@ def fingerprints(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in rest), *(fingerprint_array(batch.column(c)) for c in columns)], [*rest, *columns.values()]
-            )
+            # Fingerprints take several times the room of their texts, so only few rows leave at a time.
+            for row, _, offsets in text_pieces(batch.column(next(iter(columns)))):
+                part = batch.slice(row, len(offsets) - 1)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in rest), *(fingerprint_array(part.column(c)) for c in columns)], [*rest, *columns.values()]
+                )
 
     return df.select(*rest, *columns).mapInArrow(run, schema)
 
