@@ -28,8 +28,8 @@ SPAN, GROUP = 20, 5
 #: Edges that a task sorts and sends at a time; it holds several copies of them.
 GATHERED = 1 << 19
 
-#: Edges around a frequent phrase share their group, so an edge's own hash has to tell them apart.
-EDGE = {"group": "u4", "edge": "u8", "doc": "i8", "at": "i4"}
+#: What is sent of an edge. Its own hash tells it apart, also from others around the same frequent phrase.
+EDGE = {"edge": "u8", "doc": "i8", "at": "i4"}
 REPEAT = ["doc", "at", "source", "source_at"]
 SPANS = "doc_id long, first_word int, end_word int, source_id long, source_word int"
 
@@ -51,11 +51,11 @@ def _edges(column: pa.Array, ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]
 
 
 def _sources(edges: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The order of edges by key, document and position, and for each in that order the place of its first occurrence."""
-    group, edge, doc, at = edges
-    order = np.lexsort((at, doc, edge, group))
+    """The order of edges by hash, document and position, and for each in that order the place of its first occurrence."""
+    edge, doc, at = edges
+    order = np.lexsort((at, doc, edge))
     new = np.ones(len(order), bool)
-    new[1:] = (group[order][1:] != group[order][:-1]) | (edge[order][1:] != edge[order][:-1])
+    new[1:] = edge[order][1:] != edge[order][:-1]
     return order, np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
 
 
@@ -63,7 +63,7 @@ def _repeats(edges: list[np.ndarray], order: np.ndarray, source: np.ndarray) ->
     """Document, word, source document and source word of each edge that isn't a first occurrence."""
     later = source != np.arange(len(order))
     own, first = order[later], order[source[later]]
-    doc, at = edges[2], edges[3]
+    _, doc, at = edges
     return [doc[own], at[own].astype(np.int64), doc[first], at[first].astype(np.int64)]
 
 
@@ -91,12 +91,12 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         held, size = [], 0
 
         def sent() -> list[pa.RecordBatch]:
-            edges = [np.concatenate(x) for x in zip(*held)]
+            groups, *edges = [np.concatenate(x) for x in zip(*held)]
             order, source = _sources(edges)
             repeats = _repeats(edges, order, source)
             first = np.sort(order[source == np.arange(len(order))])
             # The smallest of several hashes has few high bits, so they are spread anew.
-            to = (mix(edges[0].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            to = (mix(groups.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
             packed = pack(to[first], dict(zip(EDGE, (e[first] for e in edges))))
             # Repeats found here need no bucket of their own: they ride with any.
             ride = pack(repeats[0] % buckets, dict(zip(REPEAT, repeats)))
@@ -120,7 +120,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def meet(table: pa.Table) -> pa.Table:
         edges = [unpack(table, f, kind) for f, kind in EDGE.items()]
-        # Most groups occur once; only edges of the others can repeat.
+        # Most edges occur once; only the others need an order.
         _, which, count = np.unique(edges[0], return_inverse=True, return_counts=True)
         several = count[which] > 1
         edges = [e[several] for e in edges]
