@@ -7,7 +7,7 @@ import tempfile
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: The bit map that preselects texts has 2 ** MAP_BITS words of 64 bits, 8 MB whatever the number of texts.
@@ -44,20 +44,33 @@ def partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def may_be_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``id`` is in ``ids``, and a few others: a bit map of fixed size over hashed ids decides."""
+def may_be_among(ids: DataFrame) -> Column:
+    """Whether a row's ``id`` is in ``ids``; true for a few others too, as a bit map of fixed size over hashed ids decides."""
     place = F.pmod(F.xxhash64("id"), F.lit(64 << MAP_BITS))
     words = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {64 << MAP_BITS}) & 63 as int))")).alias("bits")).toArrow().to_pandas()
     table = np.zeros(1 << MAP_BITS, np.int64)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    shared = rows.sparkSession.sparkContext.broadcast(table)
+    shared = ids.sparkSession.sparkContext.broadcast(table)
 
     @F.pandas_udf("boolean")
     def may_be(places: pd.Series) -> pd.Series:
         at = places.to_numpy()
         return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
 
-    return rows.where(may_be(place))
+    return may_be(place)
+
+
+def may_be_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``ids``, and a few others."""
+    return rows.where(may_be_among(ids))
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """A column name like ``name`` that ``df`` doesn't have, whatever its case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
 
 
 def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:

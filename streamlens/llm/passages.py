@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamlens.llm.frames import checkpointed, may_be_in, partitions
+from streamlens.llm.frames import checkpointed, may_be_among, may_be_in, partitions, unused
 from streamlens.llm.packed import pack, schema, unpack
 from streamlens.llm.words import mix, run_hashes, words
 
@@ -135,7 +135,7 @@ def _digest(own: list[bytes]) -> bytes:
 
 
 def _sourced(spans: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``_id`` and ``_spans`` of each document with spans: their words, and a digest of the words at their sources."""
+    """``id`` and ``spans`` of each document with spans: their words, and a digest of the words at their sources."""
     length = F.col("end_word") - F.col("first_word")
     asked = checkpointed(spans.groupBy(F.col("source_id").alias("id")).agg(F.collect_set(F.struct("source_word", length.alias("length"))).alias("places")))
     texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))).alias("id"), F.col(text).alias("text"))
@@ -154,19 +154,25 @@ def _sourced(spans: DataFrame, docs: DataFrame, key: str, text: str) -> DataFram
 
     digests = may_be_in(texts, asked).join(asked, "id").mapInArrow(read, "source_id long, source_word int, length int, digest binary")
     sourced = spans.withColumn("length", length).join(digests.distinct(), ["source_id", "source_word", "length"])
-    return sourced.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("first_word", "end_word", "digest")).alias("_spans"))
+    return sourced.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("first_word", "end_word", "digest")).alias("spans"))
 
 
 def without_spans(docs: DataFrame, spans: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Like ``without_repeats``, for given spans; those whose words aren't the words at their source stay."""
     kept = docs.drop("kept_text", "n_words", "n_removed")
-    joined = kept.join(_sourced(spans, docs, key, text), F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))) == F.col("_id"), "left").drop("_id")
+    found = checkpointed(_sourced(spans, docs, key, text))
+    # Texts without spans stay where they are; only the others are shuffled to theirs.
+    row = kept.select(F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))).alias("id"), F.struct(*(F.col(f"`{c}`") for c in kept.columns)).alias("row"))
+    marked, own_spans = row.withColumn("asks", may_be_among(found)), unused(kept, "spans")
+    joined = marked.where("asks").join(found, "id", "left").select("row", "spans")
+    alone = marked.where(~F.col("asks")).select("row", F.lit(None).cast(found.schema["spans"].dataType).alias("spans"))
+    joined = joined.union(alone).select("row.*", F.col("spans").alias(own_spans))
     new = [T.StructField("kept_text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, sizes, removed = [], [], []
-            spans = batch.column("_spans")
+            spans = batch.column(own_spans)
             for part in words(batch.column(text)):
                 for i, (a, b) in enumerate(zip(part.first[:-1].tolist(), part.first[1:].tolist())):
                     stay = np.ones(b - a, bool)
@@ -179,7 +185,7 @@ def without_spans(docs: DataFrame, spans: DataFrame, key: str = "doc_id", text:
                     texts.append(b" ".join(own if stay.all() else [own[j] for j in np.flatnonzero(stay)]))
                     sizes.append(b - a)
                     removed.append(b - a - int(stay.sum()))
-            rest = batch.drop_columns(["_spans"])
+            rest = batch.drop_columns([own_spans])
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes), pa.array(removed)], [*rest.schema.names, "kept_text", "n_words", "n_removed"])
 
     return joined.mapInArrow(run, T.StructType([*kept.schema.fields, *new]))

@@ -91,7 +91,8 @@ def test_passages(docs):
             gone |= set(range(k, k + 20)) if window in seen else set()
             seen.add(window)
         expected[i] = (len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone))
-    found = without_repeats(docs.withColumn("n_words", F.lit("clash")))
+    clashing = {c: F.lit("clash") for c in ("n_words", "_id", "_spans", "spans", "id", "row", "asks")}
+    found = without_repeats(docs.withColumns(clashing))
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in found.collect()} == expected
 
 
