@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.llm.frames import checkpointed
+from streamlens.llm.frames import checkpointed, unused
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Each level cuts a bucket into 2 ** BITS; LEVELS of them leave about one document in a bucket of 10 ** 12.
@@ -105,7 +105,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     """
     kept = docs.drop("size", "source_size", "target", "copies")
     found = source_thresholds(docs, weights, most, key)
-    limits = found.select(F.col("source").alias("_source"), "source_size", "target", "rounds", "threshold")
-    joined = kept.join(_sent(limits, found.count()), F.col("source").eqNullSafe(F.col("_source")))
-    taken = F.col("rounds") + (document_hash(F.col(key), F.col("text")) < F.col("threshold")).cast("int")
+    # Columns of the join bear names that the documents don't have.
+    source, rounds, threshold = (unused(kept, c) for c in ("_source", "rounds", "threshold"))
+    limits = found.select(F.col("source").alias(source), "source_size", "target", F.col("rounds").alias(rounds), F.col("threshold").alias(threshold))
+    joined = kept.join(_sent(limits, found.count()), F.col("source").eqNullSafe(F.col(source)))
+    taken = F.col(rounds) + (document_hash(F.col(key), F.col("text")) < F.col(threshold)).cast("int")
     return joined.select(*kept.columns, word_count(F.col("text")).alias("size"), "source_size", "target", F.least(F.lit(most), taken).alias("copies"))

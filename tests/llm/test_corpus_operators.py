@@ -153,7 +153,7 @@ def test_shards(docs):
 
 
 def test_mix(docs):
-    rows = mix_sources(docs).collect()
+    rows = mix_sources(docs.withColumns({c: F.lit("clash") for c in ("_source", "rounds", "threshold", "target")})).collect()
     assert len(rows) == docs.count() and all(r["size"] == len(WORD.findall(r["text"] or "")) and 0 <= r["copies"] <= 3 for r in rows)
     assert sum({r["source"]: r["target"] for r in rows}.values()) == pytest.approx(sum(r["size"] for r in rows))
     for source in {r["source"] for r in rows}:
