@@ -19,7 +19,10 @@ from streamlens.functions.text import java_split, trim_control
 READING_REJECT_REASONS = ("too_few_fields", "bad_timestamp", "bad_temperature")
 
 TIMESTAMP_PATTERN = r"\A[+-]?[0-9]+\z"
-TEMPERATURE_PATTERN = r"\A(NaN|-?Infinity|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
+DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+TEMPERATURE_PATTERN = rf"\A(NaN|-?Infinity|{DECIMAL})\z"
+CELSIUS_PATTERN = rf"\A{DECIMAL}C\z"
+ISO_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -43,6 +46,15 @@ def temperature_field(fields: Column) -> Column:
     return F.when(raw.rlike(TEMPERATURE_PATTERN), raw.try_cast("double"))
 
 
+def repaired_fields(fields: Column) -> Column:
+    """The fields with a UTC time like ``2026-02-01T00:00:00`` in milliseconds, and a temperature like ``23.4C`` without its unit."""
+    time, temperature = F.get(fields, 1), trim_control(F.get(fields, 2))
+    moment = F.when(time.rlike(ISO_PATTERN), F.try_to_timestamp(F.concat(time, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+    fixed_time = F.coalesce(F.unix_millis(moment).cast("string"), time)
+    fixed_temperature = F.when(temperature.rlike(CELSIUS_PATTERN), F.regexp_replace(temperature, r"C\z", "")).otherwise(temperature)
+    return F.when(F.size(fields) >= 3, F.array(F.get(fields, 0), fixed_time, fixed_temperature)).otherwise(fields)
+
+
 def reading_reject_reason(fields: Column) -> Column:
     """The first failing check of a split reading line, or null when the line is valid."""
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.readings import (
     reading_fields,
     reading_record_text,
+    repaired_fields,
     temperature_field,
     timestamp_field,
 )
@@ -76,6 +77,12 @@ def reading_rejects(lines: DataFrame, value: str = "value", keep: Sequence[str]
     )
 
 
+def recovered_readings(rejects: DataFrame, value: str = "value", keep: Sequence[str] = LINE_KEY) -> DataFrame:
+    """Rejected lines that are valid readings once an ISO time or a temperature with its unit is repaired: keep..., id, ts_ms, temperature."""
+    typed = typed_fields(rejects.select(*keep, value), repaired_fields(reading_fields(value)))
+    return typed.where(F.col("reject_reason").isNull()).select(*keep, "id", "ts_ms", "temperature")
+
+
 def parse_id_temp(lines: DataFrame, value: str = "value", keep: Sequence[str] = LINE_KEY) -> DataFrame:
     """Lines with at least three fields and a numeric field 2, as keep..., id, temperature.
 

@@ -8,11 +8,12 @@ outputs hold one line per record; tables are Parquet.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators import readings as rops
-from streamlens.plans import reading_jobs, text_jobs
+from streamlens.plans import feed_jobs, reading_jobs, text_jobs
 from streamlens.sources.files import work_folder
 from streamlens.sources.tables import once
 
@@ -105,3 +106,41 @@ def look_up_word(spark: SparkSession, index: str, word: str) -> DataFrame:
     """The files that hold ``word``, from a written search index."""
     shard = spark.range(1).select(_shard(F.lit(word))).first()[0]
     return spark.read.parquet(index).where((F.col("shard") == shard) & (F.col("word") == word)).drop("shard")
+
+
+def unified_readings(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write one clean table of the readings of all feeds to ``readings``, and invalid lines and records to ``rejects``.
+
+    Every feed is parsed once, into ``parsed``, which both are taken from. Returns id, ts_ms, temperature, from_files,
+    from_messages and from_gateways.
+    """
+    path = out or work_folder(spark, "unified-readings")
+    write_table(feed_jobs.classified_feeds(spark, tables), f"{path}/parsed")
+    parsed = spark.read.parquet(f"{path}/parsed")
+    write_table(parsed.where(F.col("reason").isNotNull()).select("source", "place", "text", "reason"), f"{path}/rejects")
+    write_table(feed_jobs.settled_readings(parsed), f"{path}/readings")
+    return spark.read.parquet(f"{path}/readings")
+
+
+def recover_quarantine(spark: SparkSession, quarantine: str, recovered: str) -> DataFrame:
+    """Add those lines of a quarantine (file, line_no, value, reason) that can be repaired to the table ``recovered``.
+
+    Lines that the table holds already are passed over, so that a second run adds nothing. Returns the lines left in the quarantine, with their
+    reason: those that the table doesn't hold.
+    """
+    held = spark.read.parquet(quarantine)
+    repaired = rops.recovered_readings(held)
+    try:
+        repaired = repaired.join(spark.read.parquet(recovered).select("file", "line_no"), ["file", "line_no"], "left_anti")
+    except AnalysisException:
+        pass  # the first run makes the table
+    write_table(repaired, recovered, mode="append")
+    return held.join(spark.read.parquet(recovered), ["file", "line_no"], "left_anti")
+
+
+def quarantine_recovery(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Quarantine the invalid reading lines and recover those with an ISO time or a unit: file, line_no, id, ts_ms, temperature."""
+    path = out or work_folder(spark, "quarantine")
+    write_table(reading_jobs.reading_parse_rejects(spark, tables), f"{path}/quarantine")
+    write_table(recover_quarantine(spark, f"{path}/quarantine", f"{path}/recovered"), f"{path}/left")
+    return spark.read.parquet(f"{path}/recovered")
