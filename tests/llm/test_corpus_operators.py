@@ -123,6 +123,10 @@ def test_lines_with_other_numbers_stay(spark):
     rows = [(1, "Population: 12,431\n2020\nflour | 250 g | 1.20"), (2, "Population: 8,200\n2020\nflour | 900 g | 3.75\npopulation 12 431")]
     found = {r["doc_id"]: r["text"] for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: rows[0][1], 2: rows[1][1].rsplit("\n", 1)[0]}
+    # Made up: long lines that are alike but for one figure.
+    sales = "In the year {} our sales of tea and coffee in all shops of the region rose by a tenth over those of the year before"
+    years = spark.createDataFrame([(1, sales.format(2019), 0), (2, sales.format(2020), 0), (3, sales.format(2020) + "s", 0)], "doc_id long, text string, _drop int")
+    assert {r["doc_id"]: r["removed_lines"] for r in without_repeated_lines(years.withColumn("_doc", F.lit(1))).collect()} == {1: 0, 2: 0, 3: 1}
 
 
 def test_near_lines_of_10_to_40_words_are_found(spark):
