@@ -85,7 +85,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Spans of one document may overlap. Null and short texts have none. An edge that a task meets often is sent on once, so that a
     passage of a third of all documents doesn't pile up in its bucket.
     """
-    buckets = partitions(docs)
+    buckets = 4 * partitions(docs)  # a task holds one bucket at a time
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -119,11 +119,14 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     names = ["bucket", *EDGE, *(f"repeat_{r}" for r in REPEAT)]
 
     def meet(table: pa.Table) -> pa.Table:
-        edges = [unpack(table, f, kind) for f, kind in EDGE.items()]
-        # Most edges occur once; only the others need an order.
-        _, which, count = np.unique(edges[0], return_inverse=True, return_counts=True)
-        several = count[which] > 1
-        edges = [e[several] for e in edges]
+        edge = unpack(table, "edge", "u8")
+        # Most edges occur once; only the others are taken up whole.
+        order = np.argsort(edge)
+        same = np.diff(edge[order]) == 0
+        several = np.zeros(len(edge), bool)
+        several[order[1:][same]] = several[order[:-1][same]] = True
+        del edge, order, same
+        edges = [unpack(table, f, kind)[several] for f, kind in EDGE.items()]
         repeats = _repeats(edges, *_sources(edges))
         return _paths(*(np.concatenate((unpack(table, f"repeat_{r}", "i8"), x)) for r, x in zip(REPEAT, repeats)))
 
