@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept as a table in the shared folder, which is smaller there than a checkpoint."""
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions, which its owner sizes to the data."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -147,6 +147,27 @@ def test_near_lines_of_10_to_40_words_are_found(spark):
     assert len(near) > 400 and removed <= near and len(removed) >= 0.98 * len(near)
 
 
+def test_near_lines_with_changed_letters_are_found(spark):
+    kinds = [((4, 6), 1), ((7, 9), 1), ((10, 15), 2), ((10, 15), 4), ((16, 30), 4), ((16, 30), 8)]
+    rng = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = []
+    for words, changed in kinds:
+        wanted = len(rows) + 800
+        while len(rows) < wanted:
+            line = ["".join(rng.choice(letters) for _ in range(rng.randrange(3, 11))) for _ in range(rng.randint(*words))]
+            edited = list(line)
+            for at in rng.sample(range(len(line)), changed):
+                letter = rng.randrange(len(line[at]))
+                edited[at] = line[at][:letter] + rng.choice(letters.replace(line[at][letter], "")) + line[at][letter + 1 :]
+            if changed <= len(" ".join(line)) // 10:
+                rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(edited))]
+    removed = [r["doc_id"] for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("removed_lines > 0").collect()]
+    assert all(i % 2 for i in removed)
+    found = np.bincount(np.array(removed) // 800, minlength=len(kinds)) / 400
+    assert (found >= 0.9).all(), found
+
+
 def test_shards(docs):
     rows = sorted(shard_by_size(docs.withColumn("shard", F.lit("clash")), "doc_id", "size", 5).select("doc_id", "shard", "slot", "text").collect())
     assert len(rows) == docs.count() and [r.shard for r in rows] == sorted(r.shard for r in rows)
