@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.readings import is_high, reading_fields, reading_record_text, temperature_text
 from streamlens.operators.readings import typed_fields
+from streamlens.operators.scan import Running, running_aggregates
 from streamlens.functions.text import decode_utf8
 
 POSITION = ("topic", "partition", "offset")
@@ -104,3 +105,18 @@ def reading_id_temp(records: DataFrame) -> DataFrame:
 def decode_utf8_value(records: DataFrame) -> DataFrame:
     """Position and value text of each record: topic, partition, offset, text."""
     return records.select(*POSITION, decode_utf8("value").alias("text"))
+
+
+def offset_ranges(records: DataFrame) -> DataFrame:
+    """Longest runs of consecutive offsets: topic, partition, first_offset, last_offset, missing_before.
+
+    ``records`` has each topic, partition and offset once. Within a run, offsets and their ranks rise together.
+    """
+    placed = running_aggregates(
+        records, ["topic", "partition"], ["offset"], [Running("__rank", "count"), Running("__previous", "previous", "offset")]
+    )
+    runs = placed.groupBy("topic", "partition", (F.col("offset") - F.col("__rank")).alias("__run")).agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.min("__previous").alias("__before")
+    )
+    missing = F.when(F.col("__before") < F.col("first_offset"), F.col("first_offset") - F.col("__before") - 1)
+    return runs.select("topic", "partition", "first_offset", "last_offset", missing.alias("missing_before"))

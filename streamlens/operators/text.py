@@ -100,3 +100,25 @@ def search_index(tokens: DataFrame, n_files: int, file: str = "file") -> DataFra
     files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("file_cnt"))
     weight = F.col("cnt") * F.log(F.lit(float(n_files)) / F.col("file_cnt"))
     return with_values_of_key(counts, files, ["word"], [file]).select("word", file, "cnt", "file_cnt", weight.alias("weight"))
+
+
+def neighbours(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Every two neighbouring words of a line, empty tokens left out: first_word, second_word."""
+    split = lines.select(F.filter(java_split(value, " "), lambda word: word != "").alias("words"))
+    pairs = F.expr("transform(sequence(1, size(words) - 1), i -> struct(words[i - 1] as first_word, words[i] as second_word))")
+    return split.select(F.explode(F.when(F.size("words") > 1, pairs)).alias("pair")).select("pair.*")
+
+
+def collocations(pairs: DataFrame) -> DataFrame:
+    """How much more often two words stand together than by chance: first_word, second_word, cnt, first_cnt, second_cnt, lift.
+
+    A frequent word has many partners, so its pairs are dealt to several tasks.
+    """
+    counts = pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("cnt"))
+    total = pairs.count()
+    scored = counts
+    for word, other in (("first", "second"), ("second", "first")):
+        of_word = counts.groupBy(f"{word}_word").agg(F.sum("cnt").alias(f"{word}_cnt"))
+        scored = with_values_of_key(scored, of_word, [f"{word}_word"], [f"{other}_word"])
+    lift = F.col("cnt") * F.lit(float(total)) / (F.col("first_cnt").cast("double") * F.col("second_cnt"))
+    return scored.select("first_word", "second_word", "cnt", "first_cnt", "second_cnt", lift.alias("lift"))

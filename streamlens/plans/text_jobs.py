@@ -60,6 +60,17 @@ SEARCH_INDEX_SQL = _TOKENS_SQL + """, counts AS (
 SELECT word, file, cnt, file_cnt, cnt * ln((SELECT count(DISTINCT file) FROM text_lines) / file_cnt) AS weight FROM files
 """
 
+COLLOCATIONS_SQL = _TOKENS_SQL + """, neighbours AS (
+  SELECT word AS first_word, lead(word) OVER (PARTITION BY file, line_no ORDER BY pos) AS second_word FROM tokens WHERE word <> ''
+), counts AS (
+  SELECT first_word, second_word, CAST(count(*) AS BIGINT) AS cnt FROM neighbours WHERE second_word IS NOT NULL GROUP BY ALL
+), totals AS (
+  SELECT *, CAST(sum(cnt) OVER (PARTITION BY first_word) AS BIGINT) AS first_cnt,
+         CAST(sum(cnt) OVER (PARTITION BY second_word) AS BIGINT) AS second_cnt FROM counts
+)
+SELECT *, CAST(cnt AS DOUBLE) * (SELECT sum(cnt) FROM counts) / (CAST(first_cnt AS DOUBLE) * second_cnt) AS lift FROM totals
+"""
+
 LINE_UTF16_LENGTHS_SQL = """
 SELECT file, line_no,
        CAST(length(value) + length(regexp_replace(value, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) AS INTEGER) AS length
@@ -112,6 +123,11 @@ def line_length(spark: SparkSession, folder: str) -> DataFrame:
     return ops.line_lengths(text_lines(spark, folder))
 
 
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of neighbouring words with its counts and lift, to find names and set phrases."""
+    return ops.collocations(ops.neighbours(text_lines(spark, folder, ("file", "line_no", "value"))))
+
+
 def search_index(spark: SparkSession, folder: str) -> DataFrame:
     """For every word the files that hold it, weighted by how distinctive it is for each: word, file, cnt, file_cnt, weight."""
     n_files = text_lines(spark, folder, ("file",)).agg(F.count_distinct("file")).first()[0]
