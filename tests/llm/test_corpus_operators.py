@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ from streamlens.llm.components import components
 from streamlens.llm.lines import without_repeated_lines
 from streamlens.llm.mixing import mix_sources
 from streamlens.llm.near_copies import near_copy_classes, search_block
-from streamlens.llm.passages import without_repeats, without_spans
+from streamlens.llm.packed import unpack
+from streamlens.llm.passages import RUN, _packed, _places, without_repeats, without_spans
 from streamlens.llm.pivot_search import top_k
 from streamlens.llm.quality import score_quality
 from streamlens.llm.queries import word_vocabulary
@@ -96,6 +98,15 @@ def test_passages(docs):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in found.collect()} == expected
 
 
+def test_edges_are_sent_by_runs():
+    to, edge = np.array([3, 3, 1, 3, 3, 3]), np.arange(6, dtype=np.uint64)
+    doc, at = np.array([5, 5, 5, 5, 5, 9]), np.array([0, 1, 2, 3, 4, 5], np.int32)
+    table = pa.Table.from_batches([_packed(to, edge, doc, at)])
+    runs = [unpack(table, f, kind) for f, kind in RUN.items()]
+    assert table["bucket"].to_pylist() == [1, 3] and [r.tolist() for r in runs] == [[5, 5, 5, 9], [2, 0, 3, 5], [1, 2, 2, 1]]
+    assert [x.tolist() for x in _places(np.array([0, 2, 4, 5]), *runs)] == [[5, 5, 5, 9], [2, 1, 4, 5]]
+
+
 def test_windows_around_one_phrase_stay_apart(spark):
     # Made up so that the upper halves of the two windows' hashes are equal.
     one = [224, 460, 110, 300, 870, 351, 563, 600, 853, 310, 810, 921, 105, 358, 962, 805, 161, 208, 640, 99]
