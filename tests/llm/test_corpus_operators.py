@@ -208,6 +208,14 @@ def test_tokens_equal_the_tokenizers_library(docs):
     assert [np.frombuffer(x, "<u4").tolist() for x in WordBpe(word_vocabulary()).encode(odd)] == [library.encode(t, add_special_tokens=False).ids for t in odd]
 
 
+def test_encoder_keeps_only_words_that_come_again():
+    bpe = WordBpe(word_vocabulary())
+    once = [f"{a}{b} often" for a in "abcdefgh" for b in range(100)]
+    first = [bpe.encode([text])[0] for text in once]
+    assert "often" in bpe.known and len(bpe.ids) + len(bpe.known) < 100
+    assert bpe.encode(once) == first
+
+
 def test_fingerprints_find_shared_passages(spark):
     rng = random.Random(2)
     noise = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
