@@ -13,7 +13,7 @@ from corpus_pipeline import drop_repeated_lines
 from streamlens.llm import toxicity
 from streamlens.llm.bpe import WordBpe, encode_and_decode
 from streamlens.llm.components import components
-from streamlens.llm.lines import without_repeated_lines
+from streamlens.llm.lines import _listed, alike_lines, without_repeated_lines
 from streamlens.llm.mixing import mix_sources
 from streamlens.llm.near_copies import near_copy_classes, search_block
 from streamlens.llm.packed import unpack
@@ -158,6 +158,21 @@ def test_near_lines_of_10_to_40_words_are_found(spark):
     assert len(near) > 400 and removed <= near and len(removed) >= 0.98 * len(near)
 
 
+def test_a_large_group_of_near_lines_is_joined_without_listing_its_pairs(spark):
+    # Made up: 400 lines, each with two other changed words of one line.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randrange(3, 9)))
+    line, rows = [word() for _ in range(60)], []
+    for i in range(400):
+        edited = list(line)
+        for at in rng.sample(range(60), 2):
+            edited[at] = word()
+        rows.append((i, " ".join(edited)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert alike_lines(_listed(docs, "doc_id", "text")).count() < 20 * len(rows)
+    assert [r["doc_id"] for r in without_repeated_lines(docs).where("removed_lines = 0").collect()] == [0]
+
+
 def test_near_lines_with_changed_letters_are_found(spark):
     kinds = [((4, 6), 1), ((7, 9), 1), ((10, 15), 2), ((10, 15), 4), ((16, 30), 4), ((16, 30), 8)]
     rng = random.Random(3)

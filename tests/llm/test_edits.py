@@ -3,7 +3,7 @@ import time
 
 import numpy as np
 
-from streamlens.llm.edits import within_edits
+from streamlens.llm.edits import pair_counts, within_edits
 
 
 def _distance(one, two):
@@ -38,3 +38,11 @@ def test_long_texts_are_compared_quickly():
     began = time.process_time()
     assert within_edits([text, text], [edited, text[::-1]], np.array([100, 99])).tolist() == [True, False]
     assert time.process_time() - began < 5
+
+
+def test_counts_of_pairs_rule_out_far_texts_only():
+    rng = random.Random(2)
+    text = "".join(rng.choice("abcdefgh ") for _ in range(200))
+    texts = [text, text[:50] + "x" + text[51:120] + text[123:], "".join(rng.choice("ijklmnop ") for _ in range(200)), ""]
+    may_be = pair_counts(texts).may_be_within(np.array([0, 0, 0, 0, 3]), np.array([1, 0, 2, 3, 3]), np.array([4, 0, 20, 20, 0]))
+    assert may_be.tolist() == [True, True, False, False, True]
