@@ -130,6 +130,11 @@ def test_lines(spark):
     assert found == {1: (rows[0][1], 0), 2: ("--\nmine", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), None: ("Hello you there", 0)}
 
 
+def test_lines_may_end_in_a_word_of_one_letter(spark):
+    docs = spark.createDataFrame([(1, "this one is plan b")], "doc_id long, text string")
+    assert [(r["text"], r["removed_lines"]) for r in without_repeated_lines(docs).collect()] == [("this one is plan b", 0)]
+
+
 def test_lines_with_other_numbers_stay(spark):
     rows = [(1, "Population: 12,431\n2020\nflour | 250 g | 1.20"), (2, "Population: 8,200\n2020\nflour | 900 g | 3.75\npopulation 12 431")]
     found = {r["doc_id"]: r["text"] for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
