@@ -13,7 +13,7 @@ from corpus_pipeline import drop_repeated_lines
 from streamlens.llm import toxicity
 from streamlens.llm.bpe import WordBpe, encode_and_decode
 from streamlens.llm.components import components
-from streamlens.llm.lines import _listed, alike_lines, without_repeated_lines
+from streamlens.llm.lines import _keys, _listed, alike_lines, without_repeated_lines
 from streamlens.llm.mixing import mix_sources
 from streamlens.llm.near_copies import near_copy_classes, search_block
 from streamlens.llm.packed import unpack
@@ -178,6 +178,16 @@ def test_a_large_group_of_near_lines_is_joined_without_listing_its_pairs(spark):
     assert [r["doc_id"] for r in without_repeated_lines(docs).where("removed_lines = 0").collect()] == [0]
 
 
+def test_lines_of_unlike_sizes_share_no_key(spark):
+    # Made up: the same words once, with one letter changed, and three times.
+    line = "remember to water every flower in the garden before leaving for the station"
+    rows = [(1, line), (2, line.replace("flower", "flowar")), (3, " ".join([line] * 3))]
+    listed = _listed(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "doc_id", "text").toArrow().combine_chunks().to_batches()[0]
+    keys, at = _keys(listed)
+    one, near, long = (set(keys[listed["doc"].to_numpy()[at] == doc].tolist()) for doc in (1, 2, 3))
+    assert one & near and not one & long
+
+
 def test_near_lines_with_changed_letters_are_found(spark):
     kinds = [((4, 6), 1), ((7, 9), 1), ((10, 15), 2), ((10, 15), 4), ((16, 30), 4), ((16, 30), 8)]
     rng = random.Random(3)
